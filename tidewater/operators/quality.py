@@ -97,7 +97,7 @@ def _grouped_classification(lines: DataFrame, master: DataFrame, by: list[str],
     j = g.join(known, g["stripped_id"] == known["_known_id"], "left")
     orphan = orphan_flag(F.col("landing_date"), F.col("known_since"), first_delivery(master),
                          F.col("critical_null"))
-    return j.select(*keys, "n", F.col("critical_null"), orphan.alias("orphan"))
+    return j.select(*keys, "stripped_id", "n", F.col("critical_null"), orphan.alias("orphan"))
 
 
 def quality_counts(lines: DataFrame, master: DataFrame, columns=CRITICAL_COLUMNS) -> DataFrame:

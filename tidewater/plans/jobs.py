@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import metrics
-from tidewater.sources.tables import read_landing
+from tidewater.operators import landing, master, metrics, quality, readings, runlog
+from tidewater.sources.landing import batch_lines
+from tidewater.sources.tables import read_landing, read_run_log
 
 DEFAULT_DATE = "2025-03-22"
 DEFAULT_START = "2025-02-01"
@@ -23,3 +24,175 @@ def daily_device_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing date, device and metric: stats of valid deduplicated readings (no writes)."""
     d = read_landing(spark, folder)
     return metrics.daily_device_metrics(d.lines, d.master, d.objects)
+
+
+# -- Quality and landing checks (read-only) ----------------------------------------
+
+def _landing(spark, folder):
+    return read_landing(spark, folder)
+
+
+def null_ratio_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date: critical-null share and the 5% gate verdict."""
+    return quality.null_ratio_gate(_landing(spark, folder).lines, quality.DEFAULT_THRESHOLD)
+
+
+def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date: valid and rejected lines by reason, gate not applied."""
+    d = _landing(spark, folder)
+    return quality.quality_counts(d.lines, d.master)
+
+
+def orphan_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device ids sending readings the master does not know."""
+    d = _landing(spark, folder)
+    return quality.orphan_devices(d.lines, d.master)
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of silver's declared rules in the default date's batch."""
+    d = _landing(spark, folder)
+    return quality.check_constraints(batch_lines(d.lines, DEFAULT_DATE))
+
+
+def malformed_field_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lines whose timestamp or value cannot be typed."""
+    return quality.malformed_field_lines(_landing(spark, folder).lines)
+
+
+def collector_orphan_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector folder and date: share of lines the quality check rejects."""
+    d = _landing(spark, folder)
+    return quality.collector_orphan_rates(d.lines, d.master)
+
+
+def header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each telemetry CSV header differs from the base layout."""
+    return landing.header_drift(_landing(spark, folder).objects)
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV objects and bytes per date of the default range."""
+    return landing.landing_manifest(spark, _landing(spark, folder).objects, DEFAULT_START, DEFAULT_END)
+
+
+def landing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of the default range without CSV objects or without data lines."""
+    d = _landing(spark, folder)
+    return landing.landing_gaps(spark, d.objects, d.lines, DEFAULT_START, DEFAULT_END)
+
+
+def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV objects uploaded after their date's scheduled 04:00 run."""
+    return landing.late_uploads(_landing(spark, folder).objects)
+
+
+def landing_file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV object: data lines, repeated lines and distinct keys."""
+    d = _landing(spark, folder)
+    return landing.landing_file_line_counts(d.objects, d.lines)
+
+
+# -- Device master ---------------------------------------------------------------------
+
+def master_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute changes of each device between successive extracts."""
+    d = _landing(spark, folder)
+    return master.master_attribute_changes(d.master, d.objects)
+
+
+def master_extract_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices listed more than once in one extract."""
+    return master.master_extract_conflicts(_landing(spark, folder).master)
+
+
+def devices_dropped_from_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Current devices that their folder's latest extract no longer lists (as of the range end)."""
+    d = _landing(spark, folder)
+    return master.devices_dropped_from_extract(d.master, d.objects, DEFAULT_END)
+
+
+# -- Valid readings ----------------------------------------------------------------------
+
+def late_arrival_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines per landing date by days of lag behind the event."""
+    d = _landing(spark, folder)
+    return readings.late_arrival_lags(d.lines, d.master)
+
+
+def device_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per master device: valid lines, first and last active date, silent dates."""
+    d = _landing(spark, folder)
+    return readings.device_activity(d.lines, d.master)
+
+
+def inactive_device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings from devices marked inactive."""
+    d = _landing(spark, folder)
+    return readings.inactive_device_readings(d.lines, d.master, d.objects)
+
+
+def padded_id_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings whose device id carries surrounding white space."""
+    d = _landing(spark, folder)
+    return readings.padded_id_readings(d.lines, d.master)
+
+
+def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct devices with valid readings per landing date."""
+    d = _landing(spark, folder)
+    return readings.approx_distinct_devices_daily(d.lines, d.master)
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate value percentiles per metric and landing date."""
+    d = _landing(spark, folder)
+    return readings.approx_value_quantiles(d.lines, d.master)
+
+
+def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys sent more than once in a date with different values."""
+    d = _landing(spark, folder)
+    return readings.batch_key_conflicts(d.lines, d.master)
+
+
+# -- Run log reports -----------------------------------------------------------------------
+
+def avg_task_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.avg_task_duration(read_run_log(spark, folder))
+
+
+def rejection_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.rejection_rate_by_date(read_run_log(spark, folder))
+
+
+def failures_by_task(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.failures_by_task(read_run_log(spark, folder))
+
+
+def sla_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.sla_misses(read_run_log(spark, folder))
+
+
+def daily_deadline_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.daily_deadline_misses(read_run_log(spark, folder))
+
+
+def latest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.latest_runs(read_run_log(spark, folder), 3)
+
+
+def task_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.task_attempts(read_run_log(spark, folder))
+
+
+def error_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.error_classes(read_run_log(spark, folder))
+
+
+def pending_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.pending_dates(read_run_log(spark, folder), DEFAULT_START, DEFAULT_END)
+
+
+def approx_task_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.approx_task_duration_quantiles(read_run_log(spark, folder))
