@@ -9,9 +9,22 @@ scheduler or an analyst calls; the work itself lives in the operators and in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import landing, master, metrics, quality, readings, runlog
+from tidewater.functions.dates import as_date
+from tidewater.operators.bronze import typed_from_lines
+from tidewater.operators.master import master_versions
+from tidewater.operators import history
+from tidewater.plans import repair
+from tidewater.plans.backfill import backfill
+from tidewater.plans.daily import DailyJob
+from tidewater.plans.warehouse import Warehouse
+from tidewater.schemas import SILVER
+from tidewater.session import new_work_dir
 from tidewater.sources.landing import batch_lines
 from tidewater.sources.tables import read_landing, read_run_log
 
@@ -196,3 +209,209 @@ def pending_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_task_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.approx_task_duration_quantiles(read_run_log(spark, folder))
+
+
+# -- Warehouse jobs: each runs on a new warehouse under the session's checkpoint root --
+
+GOLD_OUT = ("device_id", "metric_name", "report_date", "avg_value", "max_value", "min_value",
+            "reading_count", "device_type", "location", "refreshed_at")
+BRONZE_OUT = ("source_file", "line_no", "device_id", "event_timestamp", "metric_name", "metric_value",
+              "unit", "firmware", "logical_date", "batch_id", "ingested_at")
+SILVER_OUT = ("device_id", "event_timestamp", "metric_name", "metric_value", "logical_date",
+              "batch_id", "processed_at")
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, "warehouse"))
+
+
+def _with_columns(df: DataFrame, names) -> DataFrame:
+    """Select ``names``; string columns a table has not gained yet read NULL."""
+    return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast("string").alias(n) for n in names])
+
+
+def _previous_day(date: str) -> dt.date:
+    return as_date(date) - dt.timedelta(days=1)
+
+
+def _backfilled(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    d = read_landing(spark, folder)
+    wh = new_warehouse(spark)
+    backfill(wh, d, start, end)
+    return wh, d
+
+
+def extract_landing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV objects of the default date's landing folder; none fails the task (logged)."""
+    d = read_landing(spark, folder)
+    _, objects = DailyJob(new_warehouse(spark), d).extract(DEFAULT_DATE)
+    return objects
+
+
+def load_device_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The current device table after upserting every extract up to the default date."""
+    d = read_landing(spark, folder)
+    wh = new_warehouse(spark)
+    DailyJob(wh, d).load_master(DEFAULT_DATE)
+    return wh.read("master").select("device_id", "device_type", "location", "owner_id", "active",
+                                    "delivered_on")
+
+
+def _bronze_day(spark, folder, lenient: bool) -> DataFrame:
+    d = read_landing(spark, folder)
+    wh = new_warehouse(spark)
+    DailyJob(wh, d).load_bronze(DEFAULT_DATE, lenient=lenient)
+    rows = wh.read("bronze").where(F.col("logical_date") == F.lit(as_date(DEFAULT_DATE)))
+    return _with_columns(rows, BRONZE_OUT)
+
+
+def load_bronze_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows of the default date after a strict load (none when a field is malformed)."""
+    return _bronze_day(spark, folder, lenient=False)
+
+
+def load_bronze_day_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows of the default date, malformed lines set aside in quarantine."""
+    return _bronze_day(spark, folder, lenient=True)
+
+
+def validate_quality_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and reason of every line of the default date's batch; none when the gate fails."""
+    d = read_landing(spark, folder)
+    job = DailyJob(new_warehouse(spark), d)
+    typed = typed_from_lines(batch_lines(d.lines, DEFAULT_DATE))
+    outcome, classified = job.validate(DEFAULT_DATE, typed)
+    if classified is None:
+        return spark.createDataFrame([], "source_file string, line_no bigint, status string, reason string")
+    return classified.select("source_file", "line_no", "status", "reason")
+
+
+def upsert_silver_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows the default date's merge writes (bronze, gate and merge run first)."""
+    d = read_landing(spark, folder)
+    job = DailyJob(new_warehouse(spark), d)
+    if job.load_bronze(DEFAULT_DATE).ok and job.validate(DEFAULT_DATE)[0].ok:
+        _, rows = job.upsert_silver(DEFAULT_DATE)
+        if rows is not None:
+            return rows.select(*SILVER_OUT)
+    return spark.createDataFrame([], SILVER).select(*SILVER_OUT)
+
+
+def refresh_gold_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of the default date, refreshed after the range up to it ran."""
+    wh, d = _backfilled(spark, folder, DEFAULT_START, DEFAULT_DATE)
+    DailyJob(wh, d).refresh_gold(DEFAULT_DATE)
+    return wh.read("gold").where(F.col("report_date") == F.lit(as_date(DEFAULT_DATE))).select(*GOLD_OUT)
+
+
+def run_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold of the default date after its daily run, on a warehouse holding the earlier dates."""
+    wh, d = _backfilled(spark, folder, DEFAULT_START, _previous_day(DEFAULT_DATE))
+    DailyJob(wh, d).run(DEFAULT_DATE)
+    return wh.read("gold").where(F.col("report_date") == F.lit(as_date(DEFAULT_DATE))).select(*GOLD_OUT)
+
+
+def backfill_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole gold table after backfilling the default range from empty tables."""
+    wh, _ = _backfilled(spark, folder)
+    return wh.read("gold").select(*GOLD_OUT)
+
+
+def backfill_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The run-log rows a backfill of the default range writes."""
+    wh, _ = _backfilled(spark, folder)
+    return wh.read("runs").select("task_id", "logical_date", "status", "rows_processed", "rows_rejected",
+                                  "run_id", "started_at", "finished_at", "duration_seconds")
+
+
+def silver_state_after_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after the default range ran in order (stored partitioned by event date)."""
+    wh, _ = _backfilled(spark, folder)
+    return wh.read("silver").select(*SILVER.fieldNames())
+
+
+def device_reading_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the gateway's temperature in the first week of March, as silver holds them."""
+    wh, _ = _backfilled(spark, folder)
+    return history.device_reading_history(wh.read("silver"), "GW-00000001", "temperature",
+                                          "2025-03-01 00:00:00", "2025-03-08 00:00:00")
+
+
+def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in bronze and silver after the default backfill."""
+    wh, _ = _backfilled(spark, folder)
+    return metrics.layer_counts(wh.read("bronze"), wh.read("silver"))
+
+
+def bronze_rows_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows per logical date after the default backfill, newest first."""
+    wh, _ = _backfilled(spark, folder)
+    return metrics.bronze_rows_per_date(wh.read("bronze"))
+
+
+def gold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view of the backfilled gold table."""
+    wh, _ = _backfilled(spark, folder)
+    return metrics.gold_report(wh.read("gold"))
+
+
+def gold_partition_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold rows per report date after the default backfill."""
+    wh, _ = _backfilled(spark, folder)
+    return metrics.gold_partition_count(wh.read("gold"))
+
+
+def location_metric_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfilled gold rolled up to location and metric."""
+    wh, _ = _backfilled(spark, folder)
+    return metrics.location_metric_daily(wh.read("gold"))
+
+
+def stale_gold_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Report dates whose stored gold differs from gold rebuilt from the final silver."""
+    wh, d = _backfilled(spark, folder)
+    return repair.stale_gold_dates(wh.read("gold"), wh.read("silver"),
+                                   master_versions(d.master, d.objects))
+
+
+def gold_rebuilt_from_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after rebuilding every stale date from the final silver (master as of the range end)."""
+    wh, d = _backfilled(spark, folder)
+    repair.rebuild_stale_gold(wh, d, DEFAULT_END)
+    return wh.read("gold").select(*GOLD_OUT[:-1])
+
+
+def moved_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings re-sent on a later date of the default backfill, with both dates and values."""
+    d = read_landing(spark, folder)
+    return repair.moved_keys_in_range(d, DEFAULT_START, DEFAULT_END)
+
+
+def evolve_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns bronze gains over the default range and the date each first arrived."""
+    d = read_landing(spark, folder)
+    return repair.evolved_columns(d, DEFAULT_START, DEFAULT_END)
+
+
+def promote_positive_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented promotion of the default date's positive readings into silver."""
+    d = read_landing(spark, folder)
+    wh = new_warehouse(spark)
+    backfill(wh, d, DEFAULT_START, _previous_day(DEFAULT_DATE))
+    return repair.promote_day(wh, d, DEFAULT_DATE)
+
+
+def rerun_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that differ after repeating the default date's run (none when re-runs are idempotent)."""
+    d = read_landing(spark, folder)
+    return repair.rerun_diff(new_warehouse(spark), d, DEFAULT_START, DEFAULT_DATE)
+
+
+def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected landing line with its reason, stored in a quarantine table."""
+    d = read_landing(spark, folder)
+    wh = new_warehouse(spark)
+    rejected = quality.rejected_lines(d.lines, d.master).withColumn("batch_id", F.lit(None).cast("string"))
+    wh.replace_partitions(rejected, "rejected")
+    return wh.read("rejected").select("source_file", "line_no", "landing_date", "device_id",
+                                      "event_timestamp", "metric_name", "metric_value", "reason")
