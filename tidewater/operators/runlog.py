@@ -114,7 +114,7 @@ def task_attempts(runs: DataFrame) -> DataFrame:
     return runs.groupBy("dag_id", "task_id", "logical_date").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("status") == "FAILED").alias("failed_attempts"),
-        F.max(F.col("status") == "SUCCESS").alias("succeeded"),
+        F.max(F.coalesce(F.col("status") == "SUCCESS", F.lit(False))).alias("succeeded"),
         F.max_by("status", F.struct("started_at", "created_at", "run_id")).alias("last_status"),
         F.min("started_at").alias("first_started"),
         F.max("finished_at").alias("last_finished"))
