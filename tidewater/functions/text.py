@@ -12,11 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Unicode white space plus the ASCII separator controls that Python's
-# str.strip() also removes.
-WHITE_SPACE = r"(?U)[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-_BLANK_PATTERN = rf"^{WHITE_SPACE}*$"
+# White space stripped from fields: the Unicode White_Space characters plus the
+# ASCII separator controls U+001C..U+001F (the set Python's str.strip() removes).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Layout of a reading time: 'yyyy-MM-dd HH:mm:ss' with a 24-hour clock.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -33,14 +35,18 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space (tabs included); NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove surrounding Unicode white space (tabs included); NULL stays NULL.
+
+    ``trim`` with an explicit character set is a plain code-point loop, much
+    cheaper per row than a Unicode regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the field is NULL, empty or only white space. Never NULL."""
     c = _col(c)
-    return c.isNull() | c.rlike(_BLANK_PATTERN)
+    return c.isNull() | (strip_ws(c) == F.lit(""))
 
 
 def empty_to_null(c: Column | str) -> Column:
@@ -58,9 +64,8 @@ def parse_timestamp(c: Column | str) -> Column:
     mode and does not depend on the session time zone.
     """
     t = strip_ws(c)
-    real_date = F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
-    ok = t.rlike(_TIMESTAMP_PATTERN) & real_date
-    return F.when(ok, F.to_timestamp_ntz(t, F.lit(TIMESTAMP_FORMAT)))
+    part = [F.substring(t, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(t.rlike(_TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*part))
 
 
 def parse_decimal(c: Column | str) -> Column:

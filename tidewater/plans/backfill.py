@@ -277,6 +277,19 @@ class Backfill:
         return self.outcomes
 
 
+PLAN_COLUMNS = ("logical_date", "csv_objects", "master_rows", "lines", "malformed", "critical",
+                "valid_lines", "rejected_lines", "extract_ok", "master_ok", "bronze_ok", "gate_ok")
+
+
+def backfill_plan_frame(bf: Backfill) -> DataFrame:
+    """The planned per-date verdicts of a backfill as a DataFrame (one row per date)."""
+    rows = [tuple(p[c] for c in PLAN_COLUMNS) for p in bf.plan]
+    schema = ("logical_date date, csv_objects bigint, master_rows bigint, lines bigint, malformed bigint, "
+              "critical bigint, valid_lines bigint, rejected_lines bigint, extract_ok boolean, "
+              "master_ok boolean, bronze_ok boolean, gate_ok boolean")
+    return bf.spark.createDataFrame(rows, schema)
+
+
 def backfill(warehouse: Warehouse, landing: LandingData, start, end,
              settings: JobSettings | None = None) -> list[TaskOutcome]:
     """Run the daily job for every date of the range, oldest first, in one pass."""

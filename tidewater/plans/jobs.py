@@ -20,7 +20,7 @@ from tidewater.operators.bronze import typed_from_lines
 from tidewater.operators.master import master_versions
 from tidewater.operators import history
 from tidewater.plans import repair
-from tidewater.plans.backfill import backfill
+from tidewater.plans.backfill import Backfill, backfill, backfill_plan_frame
 from tidewater.plans.daily import DailyJob
 from tidewater.plans.warehouse import Warehouse
 from tidewater.schemas import SILVER
@@ -415,3 +415,19 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     wh.replace_partitions(rejected, "rejected")
     return wh.read("rejected").select("source_file", "line_no", "landing_date", "device_id",
                                       "event_timestamp", "metric_name", "metric_value", "reason")
+
+
+# -- Added jobs ------------------------------------------------------------------------
+
+def device_master_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's attribute versions with the interval in which each was current."""
+    d = read_landing(spark, folder)
+    return master_versions(d.master, d.objects).select(
+        "device_id", "device_type", "location", "owner_id", "active",
+        F.col("delivered_on").alias("valid_from"), "valid_to", "source_file", "line_no")
+
+
+def backfill_date_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of a backfill of the default range: every date's task verdicts, nothing written."""
+    d = read_landing(spark, folder)
+    return backfill_plan_frame(Backfill.planner(d, DEFAULT_START, DEFAULT_END))
