@@ -36,7 +36,8 @@ from tidewater.operators import bronze as bronze_ops
 from tidewater.operators import merge as merge_ops
 from tidewater.operators.landing import objects_per_date
 from tidewater.operators.master import load_device_master, master_versions
-from tidewater.operators.quality import critical_null, quality_counts
+from tidewater.functions.text import strip_ws
+from tidewater.operators.quality import critical_null, first_delivery, known_devices, orphan_flag
 from tidewater.plans.daily import JobSettings, TaskOutcome, gold_from_silver, run_log_frame, utcnow
 from tidewater.plans.warehouse import Warehouse, literal_in
 from tidewater.schemas import MASTER, SILVER_KEY
@@ -98,14 +99,24 @@ class Backfill:
                        .select(F.col("d").alias("logical_date"), "master_rows"))
         lines = self._range_lines()
         reason = bronze_ops.malformed_reason(lines)
-        stats = lines.groupBy(F.col("landing_date").alias("logical_date")).agg(
-            F.count("*").alias("lines"),
-            F.count_if(reason.isNotNull()).alias("malformed"),
-            F.count_if(critical_null(lines, self.settings.critical_columns)).alias("critical"))
-        quality = quality_counts(lines, self.landing.master, self.settings.critical_columns) \
-            .select(F.col("landing_date").alias("logical_date"), "valid_lines", "rejected_lines")
+        # One pass over the lines: counts per (date, stripped id, critical),
+        # then the orphan lookup on those groups only.
+        grouped = lines.groupBy("landing_date", strip_ws("device_id").alias("stripped_id"),
+                                critical_null(lines, self.settings.critical_columns).alias("critical_null")) \
+            .agg(F.count("*").alias("n"), F.count_if(reason.isNotNull()).alias("bad"))
+        known = known_devices(self.landing.master).withColumnRenamed("device_id", "_kid")
+        orphan = orphan_flag(F.col("landing_date"), F.col("known_since"), first_delivery(self.landing.master),
+                             F.col("critical_null"))
+        g = grouped.join(known, grouped["stripped_id"] == known["_kid"], "left").withColumn("orphan", orphan)
+        stats = g.groupBy(F.col("landing_date").alias("logical_date")).agg(
+            F.sum("n").cast("bigint").alias("lines"),
+            F.sum("bad").cast("bigint").alias("malformed"),
+            F.sum(F.when(F.col("critical_null"), F.col("n")).otherwise(0)).cast("bigint").alias("critical"),
+            F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("n")).otherwise(0))
+             .cast("bigint").alias("valid_lines"))
+        stats = stats.withColumn("rejected_lines", F.col("lines") - F.col("valid_lines"))
         return (dates.join(objs, "logical_date", "left").join(master_rows, "logical_date", "left")
-                     .join(stats, "logical_date", "left").join(quality, "logical_date", "left")
+                     .join(stats, "logical_date", "left")
                      .fillna(0, ["csv_objects", "master_rows", "lines", "malformed", "critical",
                                  "valid_lines", "rejected_lines"]))
 
@@ -131,7 +142,7 @@ class Backfill:
 
     def _log(self, outcomes: list[TaskOutcome]) -> None:
         if outcomes:
-            self.wh.append(run_log_frame(self.spark, self.settings.dag_id, outcomes), "runs")
+            self.wh.append(run_log_frame(self.spark, self.settings.dag_id, outcomes), "runs", small=True)
             self.outcomes.extend(outcomes)
 
     def write_master(self) -> None:
@@ -142,7 +153,7 @@ class Backfill:
         batch = load_device_master(self.landing.master, self.landing.objects, last) \
             .withColumn("processed_at", F.lit(utcnow()).cast("timestamp_ntz"))
         merged = merge_ops.upsert(self.wh.read("master"), batch.select(*MASTER.fieldNames()), ("device_id",))
-        self.wh.overwrite(self.wh.stage(merged, "master"), "master")
+        self.wh.overwrite(self.wh.merge_source(merged, "master", "master"), "master")
 
     def start_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()
@@ -196,6 +207,7 @@ class Backfill:
         winners = self.wh.stage(merge_ops.day_winners(valid).select(
             "landing_date", "device_id", "event_ts", "metric_name", "value", "batch_id",
             "source_file", "line_no"), "winners")
+        had_silver = self.wh.exists("silver")
         prior = self.wh.read("silver")
         first_write = winners.groupBy(*merge_ops.TYPED_KEY).agg(F.min("landing_date").alias("_first")) \
             .withColumnRenamed("event_ts", "event_timestamp")
@@ -203,11 +215,14 @@ class Backfill:
                       .join(first_write, list(SILVER_KEY), "left")
                       .where(F.col("_first").isNull() | (F.col("_first") > F.col("logical_date")))
                       .select("device_id", "metric_name", "logical_date", "metric_value"))
-        self._carry = self.wh.stage(carry, "carry")
+        self._carry = self.wh.stage(carry, "carry") if had_silver else None
         self._winners = winners
         final = merge_ops.to_silver(merge_ops.final_winners(winners), F.lit(utcnow()))
-        merged = merge_ops.merge_silver(prior, final)
-        self.wh.replace_partitions(self.wh.stage(merged, "silver"), "silver")
+        if had_silver:
+            merged = self.wh.stage(merge_ops.merge_silver(prior, final), "silver")
+        else:
+            merged = final
+        self.wh.replace_partitions(merged, "silver")
 
     def silver_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()

@@ -93,7 +93,7 @@ class DailyJob:
     # -- bookkeeping ---------------------------------------------------------------
 
     def _log(self, outcome: TaskOutcome) -> TaskOutcome:
-        self.wh.append(run_log_frame(self.spark, self.settings.dag_id, [outcome]), "runs")
+        self.wh.append(run_log_frame(self.spark, self.settings.dag_id, [outcome]), "runs", small=True)
         self.outcomes.append(outcome)
         return outcome
 
@@ -126,7 +126,7 @@ class DailyJob:
         batch = load_device_master(self.landing.master, self.landing.objects, d) \
             .withColumn("processed_at", F.lit(utcnow()).cast("timestamp_ntz"))
         merged = merge_ops.upsert(self.wh.read("master"), batch.select(*MASTER.fieldNames()), ("device_id",))
-        self.wh.overwrite(self.wh.stage(merged, "master"), "master")
+        self.wh.overwrite(self.wh.merge_source(merged, "master", "master"), "master")
         return self._outcome("load_master_data", d, started, processed=rows_latest)
 
     def _batch(self, d: dt.date) -> DataFrame:
@@ -208,8 +208,11 @@ class DailyJob:
             return self._outcome("load_silver", d, started), None
         rows = merge_ops.to_silver(merge_ops.day_winners(valid), F.lit(utcnow()))
         staged_rows = self.wh.stage(rows, "silver-batch")
-        merged = merge_ops.merge_silver(self.wh.read("silver"), staged_rows)
-        self.wh.replace_partitions(self.wh.stage(merged, "silver"), "silver")
+        if self.wh.exists("silver"):
+            merged = self.wh.stage(merge_ops.merge_silver(self.wh.read("silver"), staged_rows), "silver")
+        else:
+            merged = staged_rows
+        self.wh.replace_partitions(merged, "silver")
         return self._outcome("load_silver", d, started, processed=n), staged_rows
 
     def refresh_gold(self, date) -> TaskOutcome:

@@ -54,12 +54,29 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(table))
 
+    def exists(self, table: str) -> bool:
+        """Whether the table has been written (a folder with data files or partitions)."""
+        try:
+            self.spark.read.parquet(self.path(table)).schema
+            return True
+        except AnalysisException:
+            return False
+
     def replace_partitions(self, df: DataFrame, table: str) -> None:
-        """Overwrite exactly the partitions that ``df`` has rows for."""
+        """Overwrite exactly the partitions that ``df`` has rows for.
+
+        The rebalance hint clusters rows by partition value before the write:
+        small partitions become one file, and adaptive execution splits a large
+        one into files of the advisory size instead of one task per partition.
+        """
         col = self.partition_column(table)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(col).parquet(self.path(table)))
 
+    def merge_source(self, df: DataFrame, table: str, tag: str) -> DataFrame:
+        """``df`` ready to overwrite ``table``: staged when it may read the table itself."""
+        return self.stage(df, tag) if self.exists(table) else df
+
     def clear_partitions(self, table: str, values) -> None:
         """Empty the named partitions (a replacement by no rows)."""
         col = self.partition_column(table)
@@ -71,9 +88,11 @@ class Warehouse:
     def overwrite(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, small: bool = False) -> None:
+        """Append rows; ``small`` batches (a few run-log rows) are written by one task."""
         col = self.partition_column(table)
-        w = df.write.mode("append")
+        src = df.coalesce(1) if small else (df.hint("rebalance", col) if col else df)
+        w = src.write.mode("append")
         if col:
             w = w.partitionBy(col)
         w.parquet(self.path(table))
