@@ -41,3 +41,11 @@ def test_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("2.345"),), (Decimal("-2.345"),), (None,)], "v decimal(38,10)")
     got = [r[0] for r in df.select(text.round_half_up(F.col("v"), 2)).collect()]
     assert got == [Decimal("2.35"), Decimal("-2.35"), None]
+
+
+def test_impossible_calendar_dates_are_rejected(spark):
+    values = ["2025-02-29 10:00:00", "2024-02-29 10:00:00", "2025-04-31 00:00:00", "2025-13-01 00:00:00",
+              "2025-12-31 23:59:59"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(text.parse_timestamp("s")).collect()]
+    assert got[:5] == [None, dt.datetime(2024, 2, 29, 10), None, None, dt.datetime(2025, 12, 31, 23, 59, 59)]

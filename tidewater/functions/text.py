@@ -64,8 +64,7 @@ def parse_timestamp(c: Column | str) -> Column:
     mode and does not depend on the session time zone.
     """
     t = strip_ws(c)
-    part = [F.substring(t, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(t.rlike(_TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*part))
+    return F.when(t.rlike(_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_decimal(c: Column | str) -> Column:
