@@ -8,6 +8,7 @@ reports and ``.csv.tmp`` leftovers are not.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,6 +64,14 @@ def header_columns(header: Column | str) -> Column:
 # -- Scanning CSV objects ---------------------------------------------------------
 
 
+def relative_to(root: str, path: Column | str) -> Column:
+    """The object path below ``root`` (scheme and authority of the URI ignored)."""
+    p = F.col(path) if isinstance(path, str) else path
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    plain = F.regexp_replace(p, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(plain.startswith(root_path), F.substring(plain, len(root_path) + 1, 1 << 30)).otherwise(plain)
+
+
 def list_landing_objects(spark: SparkSession, root: str) -> DataFrame:
     """Object listing of a landing root, in the shape of the listing table.
 
@@ -73,9 +82,8 @@ def list_landing_objects(spark: SparkSession, root: str) -> DataFrame:
              .option("recursiveFileLookup", "true")
              .load(root)
              .select("path", "length", "modificationTime"))
-    rel = F.regexp_extract("path", r"(landing/.*|master/.*)$", 1)
     return files.select(
-        rel.alias("path"),
+        relative_to(root, "path").alias("path"),
         date_folder_of("path").alias("landing_date"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
@@ -125,10 +133,9 @@ def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False) -
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     numbered = rows.join(splits.drop("_n"), ["_file", "_block"])
-    rel = F.regexp_extract("_file", r"(landing/.*)$", 1)
     extra = [c for c in rows.columns if c not in BASE_FIELDS and c not in ("_file", "_block", "_pos")]
     return numbered.select(
-        F.when(rel != "", rel).otherwise(F.col("_file")).alias("source_file"),
+        relative_to(root, "_file").alias("source_file"),
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
         date_folder_of("_file").alias("landing_date"),
         *[F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in BASE_FIELDS],
