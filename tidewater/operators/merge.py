@@ -67,13 +67,19 @@ def upsert(existing: DataFrame, incoming: DataFrame, key=SILVER_KEY) -> DataFram
     return kept.unionByName(incoming.select(*existing.columns))
 
 
-def merge_silver(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def touched_event_dates(incoming: DataFrame) -> list:
+    """Event dates a batch writes (one value per day, so a short list)."""
+    return sorted(r[0] for r in incoming.select("event_date").distinct().collect())
+
+
+def merge_silver(existing: DataFrame, incoming: DataFrame, dates: list | None = None) -> DataFrame:
     """The rewritten silver partitions: every event date the incoming rows touch.
 
-    Only those partitions are read and rewritten; untouched dates stay as stored.
+    Only those partitions are read (a literal partition filter, so the scan
+    lists and opens nothing else) and rewritten; other dates stay as stored.
     """
-    touched = incoming.select("event_date").distinct()
-    affected = existing.join(touched, "event_date", "left_semi")
+    dates = touched_event_dates(incoming) if dates is None else dates
+    affected = existing.where(F.col("event_date").isin(dates)) if dates else existing.limit(0)
     return upsert(affected, incoming.select(*SILVER.fieldNames()))
 
 
@@ -107,7 +113,9 @@ def promote_positive(bronze_day: DataFrame, silver: DataFrame, date) -> DataFram
     for keys already in silver.
     """
     src = positive_source(bronze_day).select(*SILVER_KEY, "metric_value")
-    prior = silver.select(*SILVER_KEY, F.col("logical_date").alias("_prior_date"))
+    dates = sorted(r[0] for r in src.select(F.to_date("event_timestamp")).distinct().collect())
+    prior = (silver.where(F.col("event_date").isin(dates)) if dates else silver.limit(0)) \
+        .select(*SILVER_KEY, F.col("logical_date").alias("_prior_date"))
     j = src.join(prior, list(SILVER_KEY), "left")
     return j.select(*SILVER_KEY, "metric_value",
                     F.coalesce("_prior_date", F.lit(date).cast("date")).alias("logical_date"),
@@ -118,8 +126,8 @@ def apply_promotion(silver: DataFrame, promoted: DataFrame, batch_id: Column, pr
     """Silver partitions rewritten by a promotion: matches change only their value."""
     p = promoted.select(*SILVER_KEY, F.col("metric_value").alias("_new_value"), "was_new",
                         F.col("logical_date").alias("_new_date"))
-    touched = p.select(F.to_date("event_timestamp").alias("event_date")).distinct()
-    affected = silver.join(touched, "event_date", "left_semi")
+    dates = sorted(r[0] for r in p.select(F.to_date("event_timestamp")).distinct().collect())
+    affected = silver.where(F.col("event_date").isin(dates)) if dates else silver.limit(0)
     updated = affected.join(p.where(~F.col("was_new")), list(SILVER_KEY), "left").select(
         *SILVER_KEY, F.coalesce(F.when(F.col("_new_date").isNotNull(), F.col("_new_value")),
                                 F.col("metric_value")).alias("metric_value"),

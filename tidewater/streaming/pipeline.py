@@ -134,8 +134,8 @@ class SilverMerger:
             "source_file", "line_no", F.to_date("event_ts").alias("event_date")),
             list(STREAM_SILVER_KEY), ("logical_date", "source_file", "line_no"))
         incoming = self._stage(incoming, f"incoming-{batch_id}")
-        touched = incoming.select("event_date").distinct()
-        existing = self._read("silver", SILVER_STREAM_SCHEMA).join(touched, "event_date", "left_semi")
+        touched = sorted(r[0] for r in incoming.select("event_date").distinct().collect())
+        existing = self._read("silver", SILVER_STREAM_SCHEMA).where(F.col("event_date").isin(touched))
         replaced_dates = (existing.join(incoming.select(*STREAM_SILVER_KEY), list(STREAM_SILVER_KEY), "left_semi")
                           .select("logical_date"))
         report_dates = [r[0] for r in incoming.select("logical_date").union(replaced_dates)
