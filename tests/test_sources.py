@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tidewater.sources.landing import list_landing_objects, scan_landing_csv
+import pytest
+
+from tidewater.sources.landing import list_landing_objects, scan_daily_csv, scan_landing_csv, scan_master_csv
 
 
 def write(root, rel, text):
@@ -52,3 +54,36 @@ def test_listing_reads_metadata_only(spark, tmp_path):
     assert set(listing) >= {"landing/telemetry/2025-03-01/c-1/a.csv"}
     a = listing["landing/telemetry/2025-03-01/c-1/a.csv"]
     assert (a.landing_date, a.file_name, a.size_bytes) == (dt.date(2025, 3, 1), "a.csv", 14)
+
+
+def test_daily_scan_and_master_extracts(spark, tmp_path):
+    root = str(tmp_path / "store")
+    # Made-up objects: one telemetry file for a date and one master extract.
+    write(root, "landing/telemetry/2025-03-01/c-1/a.csv",
+          "device_id,event_timestamp,metric_name,metric_value\nM-1,2025-03-01 08:00:00,temp,1\n")
+    write(root, "master/r-1/devices_20250301.csv",
+          "device_id,device_type,location,owner_id\nM-1,thermo,\"North, Rack 2\",O-1\n")
+    day = scan_daily_csv(spark, root, "2025-03-01").collect()
+    assert [(r.source_file, r.line_no, r.landing_date) for r in day] == [
+        ("landing/telemetry/2025-03-01/c-1/a.csv", 1, dt.date(2025, 3, 1))]
+    with pytest.raises(FileNotFoundError):
+        scan_daily_csv(spark, root, "2025-03-02")
+    m = scan_master_csv(spark, root).collect()
+    assert [(r.device_id, r.location, r.active, r.delivered_on, r.source_file, r.line_no) for r in m] == [
+        ("M-1", "North, Rack 2", None, dt.date(2025, 3, 1), "master/r-1/devices_20250301.csv", 1)]
+
+
+def test_warehouse_init_is_repeatable(spark, tmp_path):
+    from tidewater.plans.warehouse import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.init()
+    wh.init()
+    assert wh.read("gold").count() == 0 and wh.exists("runs") and "event_date" in wh.read("silver").columns
+
+
+def test_listing_with_headers(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write(root, "landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id\ntemp,M-1\n")
+    write(root, "landing/telemetry/2025-03-01/c-1/_SUCCESS", "")
+    got = {r.file_name: r.header for r in list_landing_objects(spark, root, with_headers=True).collect()}
+    assert got == {"a.csv": "metric_name,device_id", "_SUCCESS": None}

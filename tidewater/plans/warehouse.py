@@ -48,12 +48,28 @@ class Warehouse:
             else:
                 reader = reader.schema(self.schema(table))
             df = reader.parquet(self.path(table))
-            if table == "bronze" and "logical_date" not in df.columns:
-                raise AnalysisException("bronze has no partitions yet")
+            col = self.partition_column(table)
+            if table == "bronze" and col not in df.columns:
+                return self.spark.createDataFrame([], self.schema(table))
             return df
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema(table))
 
+    def init(self) -> None:
+        """Create every table that does not exist yet, empty with its schema; safe to repeat."""
+        for table in TABLES:
+            if not self.exists(table):
+                col = self.partition_column(table)
+                empty = self.spark.createDataFrame([], self.schema(table))
+                if col:
+                    empty = empty.drop(col)
+                empty.coalesce(1).write.mode("errorifexists").parquet(self.path(table))
+
+    def read_partition(self, table: str, value, columns: list[str] | None = None) -> DataFrame:
+        """Named columns of one partition (a logical, event or report date)."""
+        df = self.read(table).where(F.col(self.partition_column(table)) == F.lit(value))
+        return df.select(*columns) if columns else df
+
     def exists(self, table: str) -> bool:
         """Whether the table has been written (a folder with data files or partitions)."""
         try:

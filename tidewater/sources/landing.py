@@ -72,23 +72,29 @@ def relative_to(root: str, path: Column | str) -> Column:
     return F.when(plain.startswith(root_path), F.substring(plain, len(root_path) + 1, 1 << 30)).otherwise(plain)
 
 
-def list_landing_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_landing_objects(spark: SparkSession, root: str, with_headers: bool = False) -> DataFrame:
     """Object listing of a landing root, in the shape of the listing table.
 
     Reads only file metadata (binaryFile without its content column), so no
-    object body crosses the wire.
+    object body crosses the wire. ``with_headers`` adds each CSV object's
+    header line, which costs a read of the first split of every CSV object.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .load(root)
              .select("path", "length", "modificationTime"))
-    return files.select(
+    listing = files.select(
         relative_to(root, "path").alias("path"),
         date_folder_of("path").alias("landing_date"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.col("path").alias("_uri"),
     )
+    if not with_headers:
+        return listing.withColumn("header", F.lit(None).cast("string")).drop("_uri")
+    heads = _first_lines(spark, root)
+    return listing.join(heads, listing["_uri"] == heads["file"], "left").drop("_uri", "file")
 
 
 def _first_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +147,37 @@ def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False) -
         *[F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in BASE_FIELDS],
         *[F.col(f"`{c}`") for c in extra],
     )
+
+
+def scan_daily_csv(spark: SparkSession, root: str, date, multi_line: bool = False) -> DataFrame:
+    """Lines of every CSV object under ``<root>/landing/telemetry/<date>/`` at any depth.
+
+    A date folder without any CSV object is an error, as the extract step requires.
+    """
+    folder = f"{root.rstrip('/')}/{TELEMETRY_PREFIX}{date}"
+    try:
+        lines = scan_landing_csv(spark, folder, multi_line)
+    except Exception as err:
+        raise FileNotFoundError(f"no CSV object under {TELEMETRY_PREFIX}{date}/") from err
+    rel = F.concat(F.lit(f"{TELEMETRY_PREFIX}{date}/"), F.col("source_file"))
+    return lines.withColumn("source_file", rel).withColumn("landing_date", F.lit(date).cast("date"))
+
+
+def scan_master_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Device master extracts (``master/.../devices_<YYYYMMDD>.csv``) as master lines.
+
+    Each extract is read with its own header; ``delivered_on`` comes from the
+    file name and ``line_no`` numbers the data lines of each file. A root
+    without any extract is an error.
+    """
+    folder = f"{root.rstrip('/')}/master"
+    try:
+        lines = scan_landing_csv(spark, folder)
+    except Exception as err:
+        raise FileNotFoundError(f"no device master extract under {folder}") from err
+    delivered = F.to_date(F.regexp_extract("source_file", r"devices_(\d{8})\.csv$", 1), "yyyyMMdd")
+    cols = ["device_id", "device_type", "location", "owner_id", "active"]
+    return lines.select(
+        *[F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in cols],
+        delivered.alias("delivered_on"),
+        F.concat(F.lit("master/"), F.col("source_file")).alias("source_file"), "line_no")
