@@ -86,4 +86,4 @@ def test_listing_with_headers(spark, tmp_path):
     write(root, "landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id\ntemp,M-1\n")
     write(root, "landing/telemetry/2025-03-01/c-1/_SUCCESS", "")
     got = {r.file_name: r.header for r in list_landing_objects(spark, root, with_headers=True).collect()}
-    assert got == {"a.csv": "metric_name,device_id", "_SUCCESS": None}
+    assert got == {"a.csv": "metric_name,device_id"}  # hidden markers such as _SUCCESS are not listed

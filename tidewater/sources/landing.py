@@ -76,8 +76,10 @@ def list_landing_objects(spark: SparkSession, root: str, with_headers: bool = Fa
     """Object listing of a landing root, in the shape of the listing table.
 
     Reads only file metadata (binaryFile without its content column), so no
-    object body crosses the wire. ``with_headers`` adds each CSV object's
-    header line, which costs a read of the first split of every CSV object.
+    object body crosses the wire. Like every Spark file source it skips hidden
+    names (``_SUCCESS``, ``.tmp`` files starting with a dot). ``with_headers``
+    adds each CSV object's header line, at the cost of reading the first split
+    of every CSV object.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
