@@ -179,7 +179,7 @@ class Backfill:
         extras = bronze_ops.extra_columns(lines, [h for h in headers if h] or None)
         rows = bronze_ops.to_bronze(lines, extras, stable_uuid(self.token, F.col("landing_date")),
                                     F.lit(utcnow()))
-        self.wh.replace_partitions(rows, "bronze")
+        self.wh.replace_partitions(rows, "bronze", cluster=False)
 
     def bronze_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()

@@ -161,7 +161,7 @@ class DailyJob:
                 reason.alias("reason"), F.lit(self._batch_id).alias("batch_id"), "landing_date")
             self.wh.replace_partitions(bad, "malformed")
         if stats["n"] > stats["bad"]:
-            self.wh.replace_partitions(rows, "bronze")
+            self.wh.replace_partitions(rows, "bronze", cluster=False)
         return self._outcome("load_bronze", d, started, processed=stats["n"] - stats["bad"],
                              rejected=stats["bad"])
 

@@ -78,16 +78,19 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def replace_partitions(self, df: DataFrame, table: str) -> None:
+    def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True) -> None:
         """Overwrite exactly the partitions that ``df`` has rows for.
 
-        The rebalance hint clusters rows by partition value before the write:
-        small partitions become one file, and adaptive execution splits a large
-        one into files of the advisory size instead of one task per partition.
+        With ``cluster`` a rebalance hint groups rows by partition value before
+        the write: small partitions become one file, and adaptive execution
+        splits a large one into files of the advisory size. Rows that arrive
+        already grouped by partition (landing lines read by date folder) skip
+        that shuffle.
         """
         col = self.partition_column(table)
-        (df.hint("rebalance", col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(col).parquet(self.path(table)))
+        src = df.hint("rebalance", col) if cluster else df
+        (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(col).parquet(self.path(table)))
 
     def merge_source(self, df: DataFrame, table: str, tag: str) -> DataFrame:
         """``df`` ready to overwrite ``table``: staged when it may read the table itself."""
