@@ -64,3 +64,22 @@ def test_hourly_metrics_drop_lines_behind_the_watermark(spark, tmp_path):
     assert got[("M-1", "temp", dt.datetime(2025, 3, 1, 9))] == 3
     late = sum(r.dropped_lines for r in sp.read_late_lines(spark, root).collect())
     assert late == 0
+
+
+def test_hourly_metrics_count_a_late_line_as_dropped(spark, tmp_path):
+    landing = edge_landing(spark)
+    # A made-up reading sent on day two for a time 60 hours before day one's latest reading.
+    late = spark.createDataFrame(
+        [("landing/telemetry/2025-03-02/c-1/c.csv", 1, D2, "M-1", "2025-02-26 21:00:00", "temp", "7", None, None,
+          None)], landing.lines.schema)
+    landing = type(landing)(lines=landing.lines.unionByName(late), objects=landing.objects, master=landing.master)
+    root = str(tmp_path / "late")
+    src = f"{root}/input"
+    for n, day in enumerate((D1, D2)):
+        landing.lines.where(F.col("landing_date") == day).coalesce(1).write.parquet(f"{src}/wave-{n}")
+        stream = sp.read_line_stream(spark, f"{src}/*", landing.lines.schema, max_files_per_trigger=1)
+        sp.start_hourly_metrics(stream, root, landing.master).awaitTermination()
+    dropped = {r.landing_date: r.dropped_lines for r in sp.read_late_lines(spark, root).collect()}
+    assert dropped == {D1: 0, D2: 1}
+    hours = {r.event_hour for r in sp.read_hourly_metrics_result(spark, root).collect()}
+    assert dt.datetime(2025, 2, 26, 21) not in hours
