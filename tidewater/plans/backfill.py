@@ -40,7 +40,7 @@ from tidewater.functions.text import strip_ws
 from tidewater.operators.quality import critical_null, first_delivery, known_devices, orphan_flag
 from tidewater.plans.daily import JobSettings, TaskOutcome, gold_from_silver, run_log_frame, utcnow
 from tidewater.plans.warehouse import Warehouse, literal_in
-from tidewater.schemas import MASTER, SILVER_KEY
+from tidewater.schemas import MASTER, SILVER_KEY, SILVER_SORT
 from tidewater.sources.landing import csv_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -222,7 +222,7 @@ class Backfill:
             merged = self.wh.stage(merge_ops.merge_silver(prior, final), "silver")
         else:
             merged = final
-        self.wh.replace_partitions(merged, "silver")
+        self.wh.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
 
     def silver_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()

@@ -29,7 +29,7 @@ from tidewater.operators.master import join_master_as_of, load_device_master, ma
 from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import CRITICAL_COLUMNS, DEFAULT_THRESHOLD
 from tidewater.plans.warehouse import Warehouse
-from tidewater.schemas import GOLD, MASTER, RUN_LOG
+from tidewater.schemas import GOLD, MASTER, RUN_LOG, SILVER_SORT
 from tidewater.sources.landing import batch_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -212,7 +212,7 @@ class DailyJob:
             merged = self.wh.stage(merge_ops.merge_silver(self.wh.read("silver"), staged_rows), "silver")
         else:
             merged = staged_rows
-        self.wh.replace_partitions(merged, "silver")
+        self.wh.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
         return self._outcome("load_silver", d, started, processed=n), staged_rows
 
     def refresh_gold(self, date) -> TaskOutcome:

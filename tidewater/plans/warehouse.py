@@ -78,17 +78,22 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True) -> None:
+    def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True,
+                           sort_by: tuple = ()) -> None:
         """Overwrite exactly the partitions that ``df`` has rows for.
 
         With ``cluster`` a rebalance hint groups rows by partition value before
         the write: small partitions become one file, and adaptive execution
         splits a large one into files of the advisory size. Rows that arrive
         already grouped by partition (landing lines read by date folder) skip
-        that shuffle.
+        that shuffle. ``sort_by`` orders rows inside each file, so Parquet
+        row-group statistics can skip data when later reads filter on those
+        columns (silver is read by logical date, not by its partition column).
         """
         col = self.partition_column(table)
         src = df.hint("rebalance", col) if cluster else df
+        if sort_by:
+            src = src.sortWithinPartitions(col, *sort_by)
         (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(col).parquet(self.path(table)))
 

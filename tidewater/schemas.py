@@ -38,6 +38,8 @@ SILVER = _schema(
     ("processed_at", TimestampNTZType()), ("event_date", DateType()),
 )
 SILVER_KEY = ("device_id", "event_timestamp", "metric_name")
+# Order of rows inside silver files: reads by logical date then skip row groups.
+SILVER_SORT = ("logical_date", "device_id")
 
 MASTER = _schema(
     ("device_id", StringType()), ("device_type", StringType()), ("location", StringType()),
