@@ -144,7 +144,10 @@ class SilverMerger:
                            ("logical_date", "source_file", "line_no"))
         staged = self._stage(merged, f"silver-{batch_id}")
         if staged.take(1):
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Rows sorted by logical date inside each file let the gold refresh,
+            # which reads by logical date, skip row groups.
+            (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "logical_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date").parquet(self.p["silver"]))
         if self.with_gold and report_dates:
             self.refresh_gold(report_dates)
@@ -157,8 +160,8 @@ class SilverMerger:
         staged = self._stage(gold, "gold")
         present = {r[0] for r in staged.select("report_date").distinct().collect()}
         if present:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("report_date").parquet(self.p["gold"]))
+            (staged.hint("rebalance", "report_date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(self.p["gold"]))
         for d in dates:
             if d not in present:
                 empty = staged.limit(0).drop("report_date")
