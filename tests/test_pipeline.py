@@ -147,7 +147,7 @@ def test_resume_after_a_stop_matches_an_uninterrupted_run(spark):
     bf = Backfill(stopped, landing, D1, D2, settings)
     bf.make_plan()
     bf.write_master()
-    bf._log(bf.start_outcomes(dt.datetime(2025, 3, 3)))
+    bf.log_outcomes(bf.start_outcomes(dt.datetime(2025, 3, 3)))
     bf.write_bronze()
     bf.write_silver()  # stopped after the silver write, before its run-log rows
     resume_backfill(stopped, landing, D1, D2, settings)

@@ -140,7 +140,8 @@ class Backfill:
 
     # -- stages ---------------------------------------------------------------------------
 
-    def _log(self, outcomes: list[TaskOutcome]) -> None:
+    def log_outcomes(self, outcomes: list[TaskOutcome]) -> None:
+        """Append the outcomes of one stage to the run log."""
         if outcomes:
             self.wh.append(run_log_frame(self.spark, self.settings.dag_id, outcomes), "runs", small=True)
             self.outcomes.extend(outcomes)
@@ -279,16 +280,16 @@ class Backfill:
         t = utcnow()
         self.make_plan()
         self.write_master()
-        self._log(self.start_outcomes(t))
+        self.log_outcomes(self.start_outcomes(t))
         t = utcnow()
         self.write_bronze()
-        self._log(self.bronze_outcomes(t))
+        self.log_outcomes(self.bronze_outcomes(t))
         t = utcnow()
         self.write_silver()
-        self._log(self.silver_outcomes(t))
+        self.log_outcomes(self.silver_outcomes(t))
         t = utcnow()
         counts = self.write_gold()
-        self._log(self.gold_outcomes(t, counts))
+        self.log_outcomes(self.gold_outcomes(t, counts))
         return self.outcomes
 
 

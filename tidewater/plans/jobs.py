@@ -172,42 +172,52 @@ def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # -- Run log reports -----------------------------------------------------------------------
 
 def avg_task_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, mean and longest duration per task."""
     return runlog.avg_task_duration(read_run_log(spark, folder))
 
 
 def rejection_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected share per job instance and date from the latest successful quality attempt."""
     return runlog.rejection_rate_by_date(read_run_log(spark, folder))
 
 
 def failures_by_task(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks ranked by failed attempts."""
     return runlog.failures_by_task(read_run_log(spark, folder))
 
 
 def sla_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Task and date pairs that missed their time budget from the scheduled start."""
     return runlog.sla_misses(read_run_log(spark, folder))
 
 
 def daily_deadline_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates whose gold was not published by 06:00 the next morning."""
     return runlog.daily_deadline_misses(read_run_log(spark, folder))
 
 
 def latest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most recently started run-log rows."""
     return runlog.latest_runs(read_run_log(spark, folder), 3)
 
 
 def task_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, failures and final outcome per instance, task and date."""
     return runlog.task_attempts(read_run_log(spark, folder))
 
 
 def error_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed attempts grouped by the first line of their error message."""
     return runlog.error_classes(read_run_log(spark, folder))
 
 
 def pending_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of the default range without a successful gold refresh, per job instance."""
     return runlog.pending_dates(read_run_log(spark, folder), DEFAULT_START, DEFAULT_END)
 
 
 def approx_task_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of successful task durations."""
     return runlog.approx_task_duration_quantiles(read_run_log(spark, folder))
 
 
