@@ -173,3 +173,21 @@ def test_lenient_load_quarantines_malformed_lines(spark):
     assert (outcome.status, outcome.rows_processed, outcome.rows_rejected) == ("SUCCESS", 8, 2)
     reasons = sorted((r.line_no, r.reason) for r in wh.read("malformed").collect())
     assert reasons == [(1, "bad_timestamp"), (2, "bad_value")]
+
+
+def test_stale_gold_is_found_audited_and_repaired(spark):
+    from tidewater.operators.master import master_versions
+    from tidewater.plans.repair import gold_repair_audit, rebuild_stale_gold, stale_gold_dates
+
+    landing = edge_landing(spark)
+    wh = new_wh(spark)
+    backfill(wh, landing, D1, D2, JobSettings(threshold=0.125))
+    versions = master_versions(landing.master, landing.objects)
+    stale = [(r.report_date, r.stored_groups, r.rebuilt_groups, r.changed_groups)
+             for r in stale_gold_dates(wh.read("gold"), wh.read("silver"), versions).collect()]
+    assert stale == [(D1, 3, 3, 1)]
+    audit = [(r.report_date, r.device_id, r.change, r.stored_reading_count, r.rebuilt_reading_count)
+             for r in gold_repair_audit(wh.read("gold"), wh.read("silver"), versions).collect()]
+    assert audit == [(D1, "M-1", "changed", 2, 1)]
+    assert rebuild_stale_gold(wh, landing, D2) == [D1]
+    assert stale_gold_dates(wh.read("gold"), wh.read("silver"), versions).count() == 0

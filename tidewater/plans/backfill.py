@@ -18,9 +18,10 @@ date. Instead the range is planned at once:
    re-sent later counts on both dates).
 5. The run log receives one row per task and date that ran.
 
-Each stage writes its tables before its run-log rows, so a backfill stopped
-part-way can resume from the run log (:func:`resume_backfill`): every write is
-a partition replacement or a key merge, so repeating a stage adds nothing.
+Run-log rows are appended only after the writes they describe, so a backfill
+stopped part-way can resume from the run log (:func:`resume_backfill`): every
+write is a partition replacement or a key merge, so repeating a stage adds
+nothing.
 """
 
 from __future__ import annotations
@@ -276,27 +277,28 @@ class Backfill:
         return [TaskOutcome("refresh_gold", d, started, done, counts.get(d, 0)) for d in self.dates("gate_ok")]
 
     def run(self) -> list[TaskOutcome]:
-        """Plan, then bronze, silver and gold, each followed by its run-log rows."""
+        """Plan, then bronze, silver and gold; run-log rows follow the writes they describe.
+
+        Extract, master and bronze rows are appended after the bronze write,
+        quality, silver and gold rows after the gold write, so the run log never
+        shows a date as finished before its tables are.
+        """
         t = utcnow()
         self.make_plan()
         self.write_master()
-        self.log_outcomes(self.start_outcomes(t))
+        first = self.start_outcomes(t)
         t = utcnow()
         self.write_bronze()
-        self.log_outcomes(self.bronze_outcomes(t))
+        self.log_outcomes(first + self.bronze_outcomes(t))
         t = utcnow()
         self.write_silver()
-        self.log_outcomes(self.silver_outcomes(t))
+        quality = self.silver_outcomes(t)
         t = utcnow()
         counts = self.write_gold()
-        self.log_outcomes(self.gold_outcomes(t, counts))
+        self.log_outcomes(quality + self.gold_outcomes(t, counts))
         return self.outcomes
 
 
-PLAN_COLUMNS = ("logical_date", "csv_objects", "master_rows", "lines", "malformed", "critical",
-                "valid_lines", "rejected_lines", "extract_ok", "master_ok", "bronze_ok", "gate_ok")
-
-
 def backfill_plan_frame(bf: Backfill) -> DataFrame:
     """The planned per-date verdicts of a backfill as a DataFrame (one row per date)."""
     rows = [tuple(p[c] for c in PLAN_COLUMNS) for p in bf.plan]

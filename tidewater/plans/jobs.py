@@ -441,3 +441,9 @@ def backfill_date_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of a backfill of the default range: every date's task verdicts, nothing written."""
     d = read_landing(spark, folder)
     return backfill_plan_frame(Backfill.planner(d, DEFAULT_START, DEFAULT_END))
+
+
+def gold_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """After the default backfill: every gold group a repair from the final silver would change."""
+    wh, d = _backfilled(spark, folder)
+    return repair.gold_repair_audit(wh.read("gold"), wh.read("silver"), master_versions(d.master, d.objects))
