@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Each job with expected-result SQL returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_job_matches_reference_sql(spark, folder, duck, sql_file):
+def test_job_matches_expected_sql(spark, folder, duck, sql_file):
     job = getattr(jobs, sql_file.stem)
     df = job(spark, folder)
     got = [tuple(canon(v) for v in r) for r in df.collect()]

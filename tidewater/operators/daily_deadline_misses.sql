@@ -1,5 +1,5 @@
 -- Dates whose gold was not published by 06:00 the next day
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH pairs AS (SELECT DISTINCT dag_id, logical_date FROM run_log),
 g AS (SELECT dag_id, logical_date, min(finished_at) AS gold_done FROM run_log

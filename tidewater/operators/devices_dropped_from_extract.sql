@@ -1,5 +1,5 @@
 -- Current devices their folder's latest extract no longer lists
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH versions AS (
     SELECT m.*, lead(delivered_on) OVER (PARTITION BY device_id ORDER BY delivered_on) AS valid_to

@@ -1,5 +1,5 @@
 -- Failed attempts grouped by the first line of their message
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH f AS (
     SELECT *, regexp_replace(split_part(error_message, chr(10), 1), '^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS line1 FROM run_log WHERE status = 'FAILED'

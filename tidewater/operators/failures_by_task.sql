@@ -1,5 +1,5 @@
 -- Tasks ranked by failed attempts
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH t AS (
     SELECT task_id, count(*) AS attempts, count_if(coalesce(status = 'FAILED', false)) AS failed_attempts,

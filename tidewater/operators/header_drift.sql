@@ -1,5 +1,5 @@
 -- Header differences of each telemetry CSV object
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH o AS (
     SELECT path, landing_date, string_split(header, ',') AS h FROM landing_files

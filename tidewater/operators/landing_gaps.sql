@@ -1,5 +1,5 @@
 -- Dates without CSV objects or without data lines
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH dates AS (SELECT CAST(d AS DATE) AS landing_date FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2025-04-01', INTERVAL 1 DAY) t(d)),
 o AS (SELECT landing_date, count(*) AS n FROM landing_files WHERE prefix(path, 'landing/telemetry/') AND suffix(path, '.csv') GROUP BY landing_date),

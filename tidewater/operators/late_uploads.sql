@@ -1,5 +1,5 @@
 -- CSV objects uploaded after the scheduled 04:00 run
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH o AS (
     SELECT path, landing_date, uploaded_at, CAST(landing_date AS TIMESTAMP) + INTERVAL 28 HOUR AS run_start

@@ -1,5 +1,5 @@
 -- Rejected share of the latest successful quality attempt
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 SELECT dag_id, logical_date, rows_processed, rows_rejected,
        CASE WHEN rows_processed + rows_rejected <> 0

@@ -1,5 +1,5 @@
 -- Task-date pairs that missed their time budget
--- Reference SQL (DuckDB) over the raw tables, used to check the DataFrame job.
+-- The expected result stated in SQL (DuckDB) over the raw tables, used to check the DataFrame job.
 -- White space: Unicode separators, ASCII controls \t..\r, \x1c-\x1f and \x85.
 WITH pairs AS (SELECT DISTINCT dag_id, logical_date FROM run_log),
 budgets AS (SELECT * FROM (VALUES ('extract_s3', 60), ('load_bronze', 60), ('validate_dq', 30),
