@@ -72,18 +72,23 @@ def classify_lines(lines: DataFrame, master: DataFrame, columns=CRITICAL_COLUMNS
     """Every line with ``reason`` ('critical_null', 'orphan' or NULL) and ``status``.
 
     This is the per-line form, used where each line travels on (silver input,
-    quarantine). The lookup side holds one row per device id; adaptive
-    execution broadcasts it when small and splits skewed line partitions.
+    quarantine). Lines first reduce to distinct (date, stripped id) pairs for
+    the master lookup; only the orphan pairs, a small set, are joined back to
+    the lines, so a device sending a third of all lines never meets a join
+    partition of its own.
     """
     a = annotate_lines(lines, columns)
+    pairs = a.where(~F.col("critical_null")).select("landing_date", "stripped_id").distinct()
     known = known_devices(master).withColumnRenamed("device_id", "_known_id")
-    j = a.join(known, a["stripped_id"] == known["_known_id"], "left")
-    orphan = orphan_flag(F.col("landing_date"), F.col("known_since"), first_delivery(master),
-                         F.col("critical_null"))
+    flagged = pairs.join(known, pairs["stripped_id"] == known["_known_id"], "left")
+    orphans = flagged.where(orphan_flag(F.col("landing_date"), F.col("known_since"), first_delivery(master))) \
+        .select("landing_date", "stripped_id", F.lit(True).alias("_orphan"))
+    j = a.join(orphans, ["landing_date", "stripped_id"], "left")
+    orphan = F.coalesce(F.col("_orphan"), F.lit(False)) & ~F.col("critical_null")
     reason = F.when(F.col("critical_null"), "critical_null").when(orphan, "orphan")
     return (j.withColumn("reason", reason)
              .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("rejected"))
-             .drop("_known_id", "known_since"))
+             .drop("_orphan"))
 
 
 def _grouped_classification(lines: DataFrame, master: DataFrame, by: list[str],
