@@ -17,13 +17,15 @@ from tidewater.plans import jobs
 LIBRARY = Path(jobs.__file__).resolve().parents[1]
 SQL_FILES = sorted(LIBRARY.glob("*/*.sql"))
 ORDERED = {"gold_report", "bronze_rows_per_date", "latest_runs"}
-# SQL that states a job's result apart from its audit columns: file -> (job, columns left out).
+# SQL that states a job's result apart from its audit columns: file -> [(job, columns left out)].
 SUBSETS = {
-    "backfill_gold": ("backfill_range", ["refreshed_at"]),
-    "backfill_silver": ("silver_state_after_range", ["batch_id", "processed_at"]),
-    "bronze_day": ("load_bronze_day", ["batch_id", "ingested_at"]),
-    "bronze_day_lenient": ("load_bronze_day_lenient", ["batch_id", "ingested_at"]),
-    "silver_day_merge": ("upsert_silver_day", ["batch_id", "processed_at"]),
+    "backfill_gold": [("backfill_range", ["refreshed_at"])],
+    "backfill_silver": [("silver_state_after_range", ["batch_id", "processed_at"])],
+    "bronze_day": [("load_bronze_day", ["batch_id", "ingested_at"])],
+    "bronze_day_lenient": [("load_bronze_day_lenient", ["batch_id", "ingested_at"])],
+    "silver_day_merge": [("upsert_silver_day", ["batch_id", "processed_at"])],
+    "gold_day": [("run_day", ["refreshed_at"]), ("refresh_gold_day", ["refreshed_at"])],
+    "backfill_run_log_counts": [("backfill_run_log", ["run_id", "started_at", "finished_at", "duration_seconds"])],
 }
 TABLES = ("telemetry_raw", "device_master", "landing_files", "run_log")
 
@@ -57,12 +59,12 @@ def duck(folder):
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 def test_job_matches_expected_sql(spark, folder, duck, sql_file):
-    name, audit = SUBSETS.get(sql_file.stem, (sql_file.stem, []))
-    df = getattr(jobs, name)(spark, folder).drop(*audit)
-    got = [tuple(canon(v) for v in r) for r in df.collect()]
     rel = duck.sql(sql_file.read_text())
-    assert rel.columns == df.columns
     want = [tuple(canon(v) for v in r) for r in rel.fetchall()]
-    assert collections.Counter(got) == collections.Counter(want)
-    if sql_file.stem in ORDERED:
-        assert got == want
+    for name, audit in SUBSETS.get(sql_file.stem, [(sql_file.stem, [])]):
+        df = getattr(jobs, name)(spark, folder).drop(*audit)
+        got = [tuple(canon(v) for v in r) for r in df.collect()]
+        assert rel.columns == df.columns
+        assert collections.Counter(got) == collections.Counter(want)
+        if sql_file.stem in ORDERED:
+            assert got == want
