@@ -191,3 +191,16 @@ def test_stale_gold_is_found_audited_and_repaired(spark):
     assert audit == [(D1, "M-1", "changed", 2, 1)]
     assert rebuild_stale_gold(wh, landing, D2) == [D1]
     assert stale_gold_dates(wh.read("gold"), wh.read("silver"), versions).count() == 0
+
+
+def test_refresh_clears_a_date_whose_new_result_is_empty(spark):
+    landing = edge_landing(spark)
+    wh = new_wh(spark)
+    job = DailyJob(wh, landing, JobSettings(threshold=0.125))
+    job.run(D1)
+    assert wh.read("gold").count() == 3
+    # Made-up correction: every silver row moves to D2, so refreshing D1 must empty it.
+    moved = wh.stage(wh.read("silver").withColumn("logical_date", F.lit(D2)), "moved")
+    wh.replace_partitions(moved, "silver")
+    assert job.refresh_gold(D1).rows_processed == 0
+    assert wh.read("gold").where(F.col("report_date") == D1).count() == 0

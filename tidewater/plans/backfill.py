@@ -263,6 +263,8 @@ class Backfill:
             readings = readings.unionByName(extra)
         gold = gold_from_silver(readings, master_versions(self.landing.master, self.landing.objects),
                                 F.lit(utcnow()))
+        # Counts come from the new rows, not the table: a date whose new result
+        # is empty must be cleared even if it held rows before.
         staged = self.wh.stage(gold, "gold")
         counts = {r[0]: r[1] for r in staged.groupBy("report_date").count().collect()}
         if counts:

@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import as_date
@@ -221,11 +221,10 @@ class DailyJob:
         rows = self.wh.read("silver").where(F.col("logical_date") == F.lit(d))
         gold = gold_from_silver(rows, master_versions(self.landing.master, self.landing.objects),
                                 F.lit(utcnow()))
-        staged = self.wh.stage(gold, "gold")
-        n = staged.count()
-        if n:
-            self.wh.replace_partitions(staged, "gold")
-        else:
+        written = Observation("gold")
+        self.wh.replace_partitions(gold.observe(written, F.count(F.lit(1)).alias("rows")), "gold")
+        n = written.get["rows"]
+        if n == 0:
             self.wh.clear_partitions("gold", [d])
         return self._outcome("refresh_gold", d, started, processed=n)
 
