@@ -87,3 +87,12 @@ def test_listing_with_headers(spark, tmp_path):
     write(root, "landing/telemetry/2025-03-01/c-1/_SUCCESS", "")
     got = {r.file_name: r.header for r in list_landing_objects(spark, root, with_headers=True).collect()}
     assert got == {"a.csv": "metric_name,device_id"}  # hidden markers such as _SUCCESS are not listed
+
+
+def test_scan_with_headers_from_the_listing(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write(root, "landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id\ntemp,M-1\nhum,M-2\n")
+    listing = spark.createDataFrame([("landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id")],
+                                    "path string, header string")
+    rows = scan_landing_csv(spark, root, headers=listing).collect()
+    assert sorted((r.line_no, r.device_id, r.metric_name) for r in rows) == [(1, "M-1", "temp"), (2, "M-2", "hum")]

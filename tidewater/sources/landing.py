@@ -110,9 +110,14 @@ def _first_lines(spark: SparkSession, root: str) -> DataFrame:
     return first
 
 
-def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
+def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False,
+                     headers: DataFrame | None = None) -> DataFrame:
     """Read every CSV object under ``root`` as landing lines, all fields as text.
 
+    ``headers`` (``path`` relative to ``root`` and ``header``, as the object
+    listing holds them) spares a read of each file's first split to learn
+    its header.
+
     Objects are grouped by their own header, so columns always match by name
     even when files reorder or add columns; each group is one scan and the
     groups are unioned by name. ``line_no`` is the 1-based data line number in
@@ -120,9 +125,15 @@ def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False) -
     of split sizes) plus the row's position inside its split, so no single task
     ever has to number a whole large file.
     """
-    headers = _first_lines(spark, root).groupBy("header").agg(F.collect_list("file").alias("files"))
+    if headers is None:
+        known = _first_lines(spark, root)
+    else:
+        prefix = root.rstrip("/") + "/"
+        known = headers.where(is_csv_path("path") & F.col("header").isNotNull()).select(
+            F.concat(F.lit(prefix), F.col("path")).alias("file"), "header")
+    groups = known.groupBy("header").agg(F.collect_list("file").alias("files"))
     scans = []
-    for row in headers.collect():
+    for row in groups.collect():
         names = [n for n in row["header"].split(",")]
         df = (spark.read.option("header", "true").option("escape", '"')
               .option("multiLine", str(multi_line).lower())
