@@ -33,7 +33,6 @@ from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import known_devices, orphan_flag
 from tidewater.sources.landing import csv_lines
 
-LINE_ORDER = ("landing_date", "source_file", "line_no")
 STREAM_SILVER_KEY = ("device_id", "event_timestamp", "metric_name")
 LATE_AFTER = dt.timedelta(hours=48)
 
