@@ -59,7 +59,8 @@ def daily_device_metrics(lines: DataFrame, master: DataFrame, objects: DataFrame
     join one row per group instead of one per line.
     """
     a = annotate_lines(csv_lines(lines))
-    readings = a.where(~F.col("critical_null") & ~F.col("ts_malformed") & ~F.col("value_malformed"))
+    # A non-critical line has a reading time, so it is well formed exactly when it typed.
+    readings = a.where(~F.col("critical_null") & F.col("event_ts").isNotNull() & ~F.col("value_malformed"))
     winners = keep_last(readings.select("landing_date", "device_id", "event_ts", "metric_name", "value",
                                         "source_file", "line_no"),
                         ["landing_date", "device_id", "event_ts", "metric_name"])
