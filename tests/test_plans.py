@@ -16,7 +16,7 @@ READ_ONLY = [
     "padded_id_readings", "approx_distinct_devices_daily", "approx_value_quantiles", "batch_key_conflicts",
     "avg_task_duration", "rejection_rate_by_date", "failures_by_task", "sla_misses",
     "daily_deadline_misses", "latest_runs", "task_attempts", "error_classes", "pending_dates",
-    "approx_task_duration_quantiles", "moved_keys", "device_master_history",
+    "approx_task_duration_quantiles", "moved_keys", "device_master_history", "unit_consistency",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

@@ -447,3 +447,9 @@ def gold_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """After the default backfill: every gold group a repair from the final silver would change."""
     wh, d = _backfilled(spark, folder)
     return repair.gold_repair_audit(wh.read("gold"), wh.read("silver"), master_versions(d.master, d.objects))
+
+
+def unit_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metric and unit: valid lines with that unit, date span and share of the metric."""
+    d = read_landing(spark, folder)
+    return readings.unit_consistency(d.lines, d.master)
