@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import read_table, staged, whole_text
 from tidewater.llm.decontamination import find_overlaps
 from tidewater.llm.mixing import mix_documents
+from tidewater.llm.personal_data import KINDS, find_personal_data, span_list, train_span_model
 from tidewater.llm.quality import MEASURES, judge_documents, measure_documents, quality_limits
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.simhash import near_duplicates
@@ -66,3 +67,13 @@ def find_benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = find_overlaps(docs, read_table(spark, folder, "benchmark"))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("score").alias("score"))
+
+
+def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_span_model(spark))
+    counts = [F.size(F.filter("strict_spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+              for n, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("strict_spans")), 256).alias("base_sha256"),
+                        span_list(F.col("all_spans")).alias("spans"))
