@@ -16,6 +16,7 @@ from tidewater.llm.decontamination import find_overlaps
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.personal_data import KINDS, find_personal_data, span_list, train_span_model
 from tidewater.llm.quality import MEASURES, judge_documents, measure_documents, quality_limits
+from tidewater.llm.repeats import remove_repeats
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.simhash import near_duplicates
 from tidewater.llm.tokens import token_count
@@ -77,3 +78,11 @@ def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for n, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("strict_spans")), 256).alias("base_sha256"),
                         span_list(F.col("all_spans")).alias("spans"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without its repeated 400-byte strings."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select(
+        "doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
