@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WHITE_SPACE, WORD, let, whole_text, words
+from tidewater.llm.common import WORD, let, staged, whole_text, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -97,3 +97,20 @@ def judge_documents(measured: DataFrame, limits: DataFrame) -> DataFrame:
     for m in MEASURES:
         within = within & F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True))
     return joined.withColumn("kept", ~F.col("base_failed") & within).drop(*limits.columns)
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass every rule, unchanged.
+
+    Documents equal in id and text share one verdict if they also share
+    language and source. No documents give no documents.
+    """
+    keys = ("doc_id", "lang", "source", "text_hash")
+    measured = staged(measure_documents(docs.select("doc_id", "lang", "source", "text")).withColumn(
+        "text_hash", F.xxhash64("text")).select(*keys, "base_failed", *MEASURES), "quality-measures")
+    dropped = staged(judge_documents(measured, quality_limits(measured)).where("not kept").select(
+        *[F.col(k).alias(f"dropped_{k}") for k in keys]).distinct(), "quality-dropped")
+    same = F.xxhash64(docs["text"]) == F.col("dropped_text_hash")
+    for k in keys[:3]:
+        same = same & docs[k].eqNullSafe(F.col(f"dropped_{k}"))
+    return docs.join(dropped, same, "left_anti")

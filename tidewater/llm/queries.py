@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.chat import canonical_turns, train_role_model, write_transcripts
 from tidewater.llm.common import read_table, staged, whole_text
 from tidewater.llm.decontamination import find_overlaps
 from tidewater.llm.mixing import mix_documents
+from tidewater.llm.pages import main_text
 from tidewater.llm.personal_data import KINDS, find_personal_data, span_list, train_span_model
 from tidewater.llm.quality import MEASURES, judge_documents, measure_documents, quality_limits
 from tidewater.llm.repeats import remove_repeats
@@ -86,3 +88,16 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as canonical turns, with roles recovered where a turn has none."""
+    turns = read_table(spark, folder, "conversations")
+    parsed = write_transcripts(turns).withColumn("parsed", canonical_turns(F.col("transcript"), train_role_model(turns)))
+    return parsed.select("conv_id", "part", F.size("parsed.roles").alias("n_turns"), "parsed.roles", "parsed.rendered")
