@@ -74,7 +74,8 @@ def runs_of(text: bytes, start: int, count: int, gram: int) -> tuple[np.ndarray,
     anchors = smallest_within(grams, LENGTH - gram + 1)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     last = np.concatenate([first[1:], [count]]) - 1
-    content = mixed(strings[first] * _ODD2 + strings[last]) + (last - first).astype(np.uint64)
+    content = (mixed(strings[first] * _ODD2 + strings[last]) + (last - first).astype(np.uint64)
+               if gram < LENGTH else np.zeros(len(first), np.uint64))
     ordered = np.sort(strings)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     repeated = np.flatnonzero(np.isin(strings, twice)) if len(twice) else np.empty(0, np.int64)
@@ -116,11 +117,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         runs = staged(open_texts.select("doc_id", "text_hash", "text", "stretches").mapInPandas(find_runs(gram), RUN)
                       .withColumn("run", F.monotonically_increasing_id()), "repeat-runs")
         found = runs.where("known").select("doc_id", "text_hash", "start", "length")
-        contents = runs.where("not known").groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min("run").alias("run"))
-        contents = staged(contents, "repeat-contents")
-        equal = staged(contents.where("copies > 1").select("anchor", "content"), "repeat-equal")
-        found = found.union(runs.where("not known").join(equal, ["anchor", "content"]).select("doc_id", "text_hash", "start", "length"))
+        # In the last round a run's bucket is the string itself, so its content needs no look.
+        keys = ["anchor", "content"] if gram < LENGTH else ["anchor"]
+        contents = runs.where("not known").groupBy(*keys).agg(
+            F.count("*").alias("copies"), *[F.min("run").alias("run")] * (gram < LENGTH))
+        if gram < LENGTH:
+            contents = staged(contents, "repeat-contents")
+        equal = staged(contents.where("copies > 1").select(*keys), "repeat-equal")
+        found = found.union(runs.where("not known").join(equal, keys).select("doc_id", "text_hash", "start", "length"))
         known = found if known is None else known.union(found)
         if gram < LENGTH:
             mixed_buckets = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
