@@ -7,7 +7,8 @@ g AS (SELECT dag_id, logical_date, min(finished_at) AS gold_done FROM run_log
 f AS (SELECT dag_id, logical_date, arg_max_null(task_id, (started_at, run_id)) AS failed_task FROM run_log
       WHERE status = 'FAILED' GROUP BY ALL),
 j AS (SELECT p.*, g.gold_done, f.failed_task, CAST(p.logical_date AS TIMESTAMP) + INTERVAL 30 HOUR AS deadline
-      FROM pairs p LEFT JOIN g USING (dag_id, logical_date) LEFT JOIN f USING (dag_id, logical_date))
+      FROM pairs p LEFT JOIN g ON g.dag_id IS NOT DISTINCT FROM p.dag_id AND g.logical_date IS NOT DISTINCT FROM p.logical_date
+      LEFT JOIN f ON f.dag_id IS NOT DISTINCT FROM p.dag_id AND f.logical_date IS NOT DISTINCT FROM p.logical_date)
 SELECT dag_id, logical_date, gold_done,
        CASE WHEN gold_done IS NOT NULL THEN (epoch_us(gold_done) - epoch_us(deadline)) // 60000000 END AS minutes_late,
        failed_task

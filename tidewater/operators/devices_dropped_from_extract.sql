@@ -20,4 +20,4 @@ latest AS (SELECT f.folder, f.source_file FROM files f
 SELECT c.device_id, c.delivered_on AS last_delivered, c.active_flag AS active
 FROM cur c
 WHERE NOT EXISTS (SELECT 1 FROM latest l JOIN device_master m ON m.source_file = l.source_file
-                  WHERE l.folder = c.folder AND m.device_id = c.device_id)
+                  WHERE l.folder = c.folder AND m.device_id IS NOT DISTINCT FROM c.device_id)

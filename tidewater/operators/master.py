@@ -143,6 +143,6 @@ def devices_dropped_from_extract(master: DataFrame, objects: DataFrame, date) ->
                    .select("folder", F.col("source_file").alias("latest_file")))
     listed = master.select(F.col("source_file").alias("latest_file"), F.col("device_id").alias("_listed")).distinct()
     cur = current.join(latest, "folder", "left")
-    cond = (cur["latest_file"] == listed["latest_file"]) & (cur["device_id"] == listed["_listed"])
+    cond = (cur["latest_file"] == listed["latest_file"]) & cur["device_id"].eqNullSafe(listed["_listed"])
     dropped = cur.join(listed, cond, "left_anti")
     return dropped.select("device_id", F.col("delivered_on").alias("last_delivered"), "active")

@@ -62,8 +62,12 @@ def to_silver(winners: DataFrame, processed_at: Column, batch_id: Column | None
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, key=SILVER_KEY) -> DataFrame:
-    """Rows of ``existing`` whose key is not in ``incoming``, plus every incoming row."""
-    kept = existing.join(incoming.select(*key), list(key), "left_anti")
+    """Rows of ``existing`` whose key is not in ``incoming``, plus every incoming row; null equals null in a key."""
+    keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    same = F.lit(True)
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+    kept = existing.join(keys, same, "left_anti")
     return kept.unionByName(incoming.select(*existing.columns))
 
 

@@ -67,6 +67,15 @@ def task_pairs(runs: DataFrame) -> DataFrame:
     return runs.select("dag_id", "logical_date").distinct()
 
 
+def join_results(pairs: DataFrame, results: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which a null key meets a null key, as the same unnamed instance or date."""
+    right = results.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in results.columns if c not in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return pairs.join(right, same, "left").drop(*[f"_{k}" for k in keys])
+
+
 def sla_misses(runs: DataFrame, budgets: dict[str, int] | None = None) -> DataFrame:
     """Task and date pairs whose task had not succeeded within its budget from the run start."""
     budgets = budgets or TASK_BUDGET_MINUTES
@@ -77,7 +86,7 @@ def sla_misses(runs: DataFrame, budgets: dict[str, int] | None = None) -> DataFr
     success = (runs.where(F.col("status") == "SUCCESS")
                .groupBy("dag_id", "logical_date", "task_id")
                .agg(F.min("finished_at").alias("first_success")))
-    j = wanted.join(success, ["dag_id", "logical_date", "task_id"], "left")
+    j = join_results(wanted, success, ["dag_id", "logical_date", "task_id"])
     deadline = scheduled_start("logical_date") + F.make_interval(mins=F.col("minutes"))
     j = j.withColumn("deadline", deadline.cast("timestamp_ntz"))
     return j.where(F.col("first_success").isNull() | (F.col("first_success") > F.col("deadline"))) \
@@ -92,7 +101,8 @@ def daily_deadline_misses(runs: DataFrame) -> DataFrame:
     failed = (runs.where(F.col("status") == "FAILED")
               .groupBy("dag_id", "logical_date")
               .agg(F.max_by("task_id", F.struct("started_at", "run_id")).alias("failed_task")))
-    j = pairs.join(gold, ["dag_id", "logical_date"], "left").join(failed, ["dag_id", "logical_date"], "left")
+    keys = ["dag_id", "logical_date"]
+    j = join_results(join_results(pairs, gold, keys), failed, keys)
     deadline = scheduled_start("logical_date", DEADLINE_HOUR)
     late = F.col("gold_done").isNull() | (F.col("gold_done") > deadline)
     return j.where(late).select(

@@ -10,5 +10,5 @@ w AS (SELECT p.dag_id, p.logical_date, b.task_id,
              CAST(p.logical_date AS TIMESTAMP) + INTERVAL 28 HOUR + to_minutes(CAST(b.minutes AS BIGINT)) AS deadline
       FROM pairs p, budgets b)
 SELECT w.dag_id, w.logical_date, w.task_id, w.deadline, ok.first_success
-FROM w LEFT JOIN ok ON ok.dag_id = w.dag_id AND ok.logical_date = w.logical_date AND ok.task_id = w.task_id
+FROM w LEFT JOIN ok ON ok.dag_id IS NOT DISTINCT FROM w.dag_id AND ok.logical_date IS NOT DISTINCT FROM w.logical_date AND ok.task_id = w.task_id
 WHERE ok.first_success IS NULL OR ok.first_success > w.deadline

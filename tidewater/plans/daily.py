@@ -160,11 +160,20 @@ class DailyJob:
                 "source_file", "line_no", "device_id", "event_timestamp", "metric_name", "metric_value",
                 reason.alias("reason"), F.lit(self._batch_id).alias("batch_id"), "landing_date")
             self.wh.replace_partitions(bad, "malformed")
+        else:
+            self._clear("malformed", d)
         if stats["n"] > stats["bad"]:
             self.wh.replace_partitions(rows, "bronze", cluster=False)
+        else:
+            self._clear("bronze", d)
         return self._outcome("load_bronze", d, started, processed=stats["n"] - stats["bad"],
                              rejected=stats["bad"])
 
+    def _clear(self, table: str, d: dt.date) -> None:
+        """Empty the date's partition if an earlier run left rows there."""
+        if not self.wh.read_partition(table, d).isEmpty():
+            self.wh.clear_partitions(table, [d])
+
     def classify(self, date) -> DataFrame:
         """The date's bronze rows with status and reason against the master as of the date."""
         d = as_date(date)
@@ -179,6 +188,8 @@ class DailyJob:
         """
         d, started = as_date(date), utcnow()
         if typed is None:
+            if self._batch(d).isEmpty():  # bronze may still hold the date's earlier load
+                return self._outcome("validate_dq", d, started, error=f"quality: empty batch for {d}"), None
             classified = self.classify(d)
         else:
             master = self.landing.master.where(F.col("delivered_on") <= F.lit(d))

@@ -337,7 +337,8 @@ def backfill_run_log(spark: SparkSession, folder: str) -> DataFrame:
 def silver_state_after_range(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after the default range ran in order (stored partitioned by event date)."""
     wh, _ = _backfilled(spark, folder)
-    return wh.read("silver").select(*SILVER.fieldNames())
+    return wh.read("silver").select("device_id", "event_timestamp", "metric_name", "metric_value", "logical_date",
+                                    "event_date", "batch_id", "processed_at")
 
 
 def device_reading_history(spark: SparkSession, folder: str) -> DataFrame:

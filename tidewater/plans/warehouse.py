@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TABLES
+from tidewater.sources.tables import is_absent
 
 
 class Warehouse:
@@ -52,7 +53,9 @@ class Warehouse:
             if table == "bronze" and col not in df.columns:
                 return self.spark.createDataFrame([], self.schema(table))
             return df
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return self.spark.createDataFrame([], self.schema(table))
 
     def init(self) -> None:
@@ -75,7 +78,9 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return False
 
     def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LINES_TABLE = "telemetry_raw"
@@ -35,6 +36,11 @@ class LandingData:
     master: DataFrame
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed because the table has not been written yet; any other failure must stop the job."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

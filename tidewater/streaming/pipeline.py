@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,7 @@ from tidewater.operators.master import join_master_as_of, master_versions
 from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import known_devices, orphan_flag
 from tidewater.sources.landing import csv_lines
+from tidewater.sources.tables import is_absent
 
 STREAM_SILVER_KEY = ("device_id", "event_timestamp", "metric_name")
 LATE_AFTER = dt.timedelta(hours=48)
@@ -48,7 +50,7 @@ def read_line_stream(spark: SparkSession, path: str, schema, max_files_per_trigg
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     names = ("bronze", "quarantine", "silver", "gold", "quality", "hourly_parts", "hourly_late",
-             "hourly_marks", "staging")
+             "hourly_marks", "staging", "merges")
     out = {n: f"{root}/{n}" for n in names}
     out["checkpoints"] = f"{root}/_checkpoints"
     return out
@@ -101,6 +103,10 @@ SILVER_STREAM_SCHEMA = ("device_id string, event_timestamp timestamp_ntz, metric
                         "event_date date")
 
 
+#: What a micro-batch is about to write: its staged silver rows and the report dates to refresh.
+MERGE_NOTE = "path string, report_dates array<date>"
+
+
 class SilverMerger:
     """``foreachBatch`` handler: merge a micro-batch into silver, then refresh touched gold dates."""
 
@@ -115,7 +121,9 @@ class SilverMerger:
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.p[name])
-        except Exception:
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _stage(self, df: DataFrame, tag: str) -> DataFrame:
@@ -124,6 +132,37 @@ class SilverMerger:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Plan the merge and note it down, then carry it out.
+
+        A batch that is delivered again after a stop finds its note and repeats
+        the same writes: silver from the staged rows, and gold for every date
+        that gains or loses a reading, which silver itself no longer shows.
+        """
+        note = f"{self.p['merges']}/batch={batch_id}"
+        try:
+            planned = self.spark.read.schema(MERGE_NOTE).parquet(note).first()
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
+            planned = None
+        if planned is None:
+            path, report_dates = self._plan(batch, batch_id)
+            (self.spark.createDataFrame([(path, report_dates)], MERGE_NOTE).coalesce(1)
+             .write.mode("overwrite").parquet(note))
+        else:
+            path, report_dates = planned
+        staged = self.spark.read.schema(SILVER_STREAM_SCHEMA).parquet(path)
+        if staged.take(1):
+            # Rows sorted by logical date inside each file let the gold refresh,
+            # which reads by logical date, skip row groups.
+            (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "logical_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date").parquet(self.p["silver"]))
+        if self.with_gold and report_dates:
+            self.refresh_gold(report_dates)
+
+    def _plan(self, batch: DataFrame, batch_id: int) -> tuple[str, list]:
+        """Stage the rewritten silver partitions; return their path and the report dates they change."""
         reason = bronze_ops.malformed_reason(batch)
         c = _classify_stream(batch.where(reason.isNull()), self.master)
         valid = c.where(~F.col("critical_null") & ~F.col("orphan"))
@@ -141,15 +180,9 @@ class SilverMerger:
                         .distinct().collect()]
         merged = keep_last(existing.unionByName(incoming), list(STREAM_SILVER_KEY),
                            ("logical_date", "source_file", "line_no"))
-        staged = self._stage(merged, f"silver-{batch_id}")
-        if staged.take(1):
-            # Rows sorted by logical date inside each file let the gold refresh,
-            # which reads by logical date, skip row groups.
-            (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "logical_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date").parquet(self.p["silver"]))
-        if self.with_gold and report_dates:
-            self.refresh_gold(report_dates)
+        path = f"{self.p['staging']}/silver-{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.select(*incoming.columns).write.parquet(path)
+        return path, report_dates
 
     def refresh_gold(self, dates: list) -> None:
         """Recompute the daily metrics of the given report dates only."""
@@ -216,11 +249,14 @@ def read_quality_monitor_result(spark: SparkSession, root: str) -> DataFrame:
 
 # -- hourly event metrics with a 48-hour lateness bound -------------------------------------
 
+HOURLY_MARK = "landing_date date, max_ts timestamp_ntz, batch_id long"
+
+
 class HourlyAggregator:
     """``foreachBatch`` handler for per-hour metrics that drop lines more than 48 h behind.
 
-    Each landing date is a batch in ascending order: the watermark of date d
-    is the largest reading time of all earlier dates minus 48 hours. Lines
+    The watermark of landing date d is the largest reading time of all earlier
+    dates minus 48 hours, however the dates are dealt to micro-batches. Lines
     older than it are dropped and counted per date as a side output.
     """
 
@@ -229,12 +265,16 @@ class HourlyAggregator:
         self.p = _paths(root)
         self.master = master
 
-    def _prior_mark(self, batch_id: int):
+    def _earlier_marks(self, batch_id: int) -> dict[dt.date, dt.datetime]:
+        """Largest reading time per landing date over all earlier micro-batches."""
         try:
-            marks = self.spark.read.parquet(self.p["hourly_marks"])
-        except Exception:
-            return None
-        return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+            marks = self.spark.read.schema(HOURLY_MARK).parquet(self.p["hourly_marks"])
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
+            return {}
+        latest = marks.where(F.col("batch_id") < batch_id).groupBy("landing_date").agg(F.max("max_ts"))
+        return dict(map(tuple, latest.collect()))
 
     def _write(self, df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -245,11 +285,12 @@ class HourlyAggregator:
         c = _classify_stream(batch.where(reason.isNull()), self.master)
         lines = c.where(~F.col("critical_null") & ~F.col("orphan"))
         per_date = sorted(lines.groupBy("landing_date").agg(F.max("event_ts").alias("m")).collect())
-        running = self._prior_mark(batch_id)
-        marks = []
+        seen = self._earlier_marks(batch_id)
         for r in per_date:
-            marks.append((r["landing_date"], None if running is None else running - LATE_AFTER))
-            running = r["m"] if running is None else max(running, r["m"])
+            seen[r["landing_date"]] = max(r["m"], seen.get(r["landing_date"], r["m"]))
+        marks = [(r["landing_date"], max((m for d, m in seen.items() if d < r["landing_date"]), default=None))
+                 for r in per_date]
+        marks = [(d, m and m - LATE_AFTER) for d, m in marks]
         wm = self.spark.createDataFrame(marks, "landing_date date, wm timestamp_ntz")
         # One row per landing date of this micro-batch: a bounded, broadcast-sized table.
         j = lines.join(F.broadcast(wm), "landing_date", "left")
@@ -263,7 +304,7 @@ class HourlyAggregator:
         dropped = j.groupBy("landing_date").agg(F.count_if(late).alias("dropped_lines"))
         self._write(parts.withColumn("batch_id", F.lit(batch_id)), "hourly_parts")
         self._write(dropped.withColumn("batch_id", F.lit(batch_id)), "hourly_late")
-        self._write(self.spark.createDataFrame([(running, batch_id)], "max_ts timestamp_ntz, batch_id long"),
+        self._write(self.spark.createDataFrame([(r["landing_date"], r["m"], batch_id) for r in per_date], HOURLY_MARK),
                     "hourly_marks")
 
 
