@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
-import pytest
-
-from tidewater.sources.landing import list_landing_objects, scan_daily_csv, scan_landing_csv, scan_master_csv
+from tidewater.plans.daily import DailyJob, JobSettings
+from tidewater.plans.warehouse import Warehouse
+from tidewater.sources.csv_objects import compare_objects, master_lines, object_lines, read_csv_objects, read_landing_root, telemetry_lines
+from tidewater.sources.landing import list_landing_objects
 
 
 def write(root, rel, text):
@@ -33,7 +35,7 @@ def test_scan_matches_columns_by_name_and_numbers_lines(spark, tmp_path):
     write(root, "landing/telemetry/2025-03-02/c-2/empty.csv", "device_id,event_timestamp,metric_name,metric_value\n")
     write(root, "landing/telemetry/2025-03-02/c-2/part.csv.tmp", "device_id\nX\n")
     write(root, "landing/telemetry/2025-03-02/c-2/_SUCCESS", "")
-    lines = scan_landing_csv(spark, root)
+    lines = telemetry_lines(read_csv_objects(spark, root))
     rows = sorted(lines.collect(), key=lambda r: (r.source_file, r.line_no))
     got = [(r.source_file.rsplit("/", 1)[-1], r.line_no, r.landing_date, r.device_id, r.event_timestamp,
             r.metric_name, r.metric_value, r.unit, r.firmware) for r in rows]
@@ -56,43 +58,75 @@ def test_listing_reads_metadata_only(spark, tmp_path):
     assert (a.landing_date, a.file_name, a.size_bytes) == (dt.date(2025, 3, 1), "a.csv", 14)
 
 
-def test_daily_scan_and_master_extracts(spark, tmp_path):
+def test_one_folder_and_master_extracts(spark, tmp_path):
     root = str(tmp_path / "store")
-    # Made-up objects: one telemetry file for a date and one master extract.
-    write(root, "landing/telemetry/2025-03-01/c-1/a.csv",
-          "device_id,event_timestamp,metric_name,metric_value\nM-1,2025-03-01 08:00:00,temp,1\n")
+    # Made-up objects: telemetry files of two dates and one master extract without the column "active".
+    for day in ("2025-03-01", "2025-03-02"):
+        write(root, f"landing/telemetry/{day}/c-1/a b.csv",
+              f"device_id,event_timestamp,metric_name,metric_value\nM-1,{day} 08:00:00,temp,1\n")
     write(root, "master/r-1/devices_20250301.csv",
           "device_id,device_type,location,owner_id\nM-1,thermo,\"North, Rack 2\",O-1\n")
-    day = scan_daily_csv(spark, root, "2025-03-01").collect()
+    day = telemetry_lines(read_csv_objects(spark, root, "landing/telemetry/2025-03-01")).collect()
     assert [(r.source_file, r.line_no, r.landing_date) for r in day] == [
-        ("landing/telemetry/2025-03-01/c-1/a.csv", 1, dt.date(2025, 3, 1))]
-    with pytest.raises(FileNotFoundError):
-        scan_daily_csv(spark, root, "2025-03-02")
-    m = scan_master_csv(spark, root).collect()
+        ("landing/telemetry/2025-03-01/c-1/a b.csv", 1, dt.date(2025, 3, 1))]
+    m = master_lines(read_csv_objects(spark, root, "master")).collect()
     assert [(r.device_id, r.location, r.active, r.delivered_on, r.source_file, r.line_no) for r in m] == [
         ("M-1", "North, Rack 2", None, dt.date(2025, 3, 1), "master/r-1/devices_20250301.csv", 1)]
 
 
+def test_odd_csv_texts(spark):
+    # Deliberately awkward text, made up for the test.
+    texts = {
+        "quoted.csv": '"a","b"\r\n"x, ""y""\nz","2"\r\n\r\n"",3',
+        "short and long.csv": "b,a\n1\n2, k ,surplus\n,,\n",
+        "stray quotes.csv": 'a,b\n5" pipe,"open\n',
+        "header only.csv": "a,b\n", "empty.csv": "", "blank.csv": "\n\r\n",
+    }
+    objects = spark.createDataFrame(list(texts.items()), "path string, content string")
+    got = sorted((r.source_file, r.line_no, r.a, r.b) for r in object_lines(objects, ["a", "b"]).collect())
+    assert got == [
+        ("quoted.csv", 1, 'x, "y"\nz', "2"), ("quoted.csv", 2, None, "3"),
+        ("short and long.csv", 1, None, "1"), ("short and long.csv", 2, " k ", "2"), ("short and long.csv", 3, None, None),
+        ("stray quotes.csv", 1, '5" pipe', '"open'),
+    ]
+
+
+def test_long_quoted_field(spark):
+    value = 'long "text", ' * 50_000
+    objects = spark.createDataFrame([("a.csv", 'a\n"' + value.replace('"', '""') + '"\n')], "path string, content string")
+    assert [r.a for r in object_lines(objects, ["a"]).collect()] == [value]
+
+
+def test_comparing_objects_with_loaded_lines(spark):
+    a, b = "landing/telemetry/2025-03-01/a.csv", "landing/telemetry/2025-03-01/b.csv"
+    objects = spark.createDataFrame([(a, "m,d\n1,x\n2,\n3,z\n"), (b, "m,d\n")], "path string, content string")
+    lines = spark.createDataFrame([(a, 1, "x", "1"), (a, 2, "", "2"), (a, 3, "z", "9"), (a, 4, "w", "4"), ("expired.csv", 1, "x", "1")],
+                                  "source_file string, line_no bigint, d string, m string")
+    got = sorted(tuple(r) for r in compare_objects(objects, lines).collect())
+    assert got == [(a, 3, 4, 2, 1, 0, 1), (b, 0, 0, 0, 0, 0, 0)]
+
+
+def test_daily_job_from_csv_files(spark, tmp_path):
+    root = str(tmp_path / "store")
+    # Made-up files under prefixes of their own.
+    write(root, "in/2025-03-01/c-1/a.csv",
+          "metric_name,device_id,event_timestamp,metric_value\n"
+          "temp,M-1,2025-03-01 08:00:00,10\ntemp,M-1,2025-03-01 08:00:00,20\ntemp,M-1,2025-03-01 09:00:00,40\n"
+          "temp,M-9,2025-03-01 09:00:00,1\n")
+    write(root, "devices/devices_20250301.csv", "device_id,device_type,location,owner_id,active\nM-1,thermo,north,O-1,true\n")
+    settings = JobSettings(landing_prefix="in/", master_prefix="devices/")
+    landing = read_landing_root(spark, root, settings.landing_prefix, settings.master_prefix)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    outcomes = DailyJob(wh, wh.stage_landing(landing), settings).run("2025-03-01")
+    assert [(o.task_id, o.status, o.rows_processed) for o in outcomes] == [
+        ("extract_s3", "SUCCESS", 1), ("load_master_data", "SUCCESS", 1), ("load_bronze", "SUCCESS", 4),
+        ("validate_dq", "SUCCESS", 3), ("load_silver", "SUCCESS", 3), ("refresh_gold", "SUCCESS", 1)]
+    gold = wh.read("gold").collect()
+    assert [(r.device_id, r.avg_value, r.reading_count, r.location) for r in gold] == [("M-1", Decimal(30), 2, "north")]
+
+
 def test_warehouse_init_is_repeatable(spark, tmp_path):
-    from tidewater.plans.warehouse import Warehouse
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.init()
     wh.init()
     assert wh.read("gold").count() == 0 and wh.exists("runs") and "event_date" in wh.read("silver").columns
-
-
-def test_listing_with_headers(spark, tmp_path):
-    root = str(tmp_path / "landing")
-    write(root, "landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id\ntemp,M-1\n")
-    write(root, "landing/telemetry/2025-03-01/c-1/_SUCCESS", "")
-    got = {r.file_name: r.header for r in list_landing_objects(spark, root, with_headers=True).collect()}
-    assert got == {"a.csv": "metric_name,device_id"}  # hidden markers such as _SUCCESS are not listed
-
-
-def test_scan_with_headers_from_the_listing(spark, tmp_path):
-    root = str(tmp_path / "landing")
-    write(root, "landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id\ntemp,M-1\nhum,M-2\n")
-    listing = spark.createDataFrame([("landing/telemetry/2025-03-01/c-1/a.csv", "metric_name,device_id")],
-                                    "path string, header string")
-    rows = scan_landing_csv(spark, root, headers=listing).collect()
-    assert sorted((r.line_no, r.device_id, r.metric_name) for r in rows) == [(1, "M-1", "temp"), (2, "M-2", "hum")]

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import date_range, scheduled_start, whole_minutes_between
-from tidewater.sources.landing import BASE_FIELDS, csv_lines, header_columns, telemetry_csv_objects
+from tidewater.sources.landing import (
+    BASE_FIELDS, TELEMETRY_PREFIX, csv_lines, header_columns, telemetry_csv_objects,
+)
 
 # Base layout of a telemetry file header; ``unit`` may follow it.
 BASE_LAYOUT = (*BASE_FIELDS, "unit")
 
 
-def extract_objects(objects: DataFrame, date) -> DataFrame:
+def extract_objects(objects: DataFrame, date, prefix: str = TELEMETRY_PREFIX) -> DataFrame:
     """CSV objects of a date's landing folder at any depth, header-only files included."""
-    return (telemetry_csv_objects(objects).where(F.col("landing_date") == F.lit(date).cast("date"))
+    return (telemetry_csv_objects(objects, prefix).where(F.col("landing_date") == F.lit(date).cast("date"))
             .select("path", "file_name", "size_bytes"))
 
 
-def objects_per_date(objects: DataFrame) -> DataFrame:
-    return telemetry_csv_objects(objects).groupBy("landing_date").agg(
+def objects_per_date(objects: DataFrame, prefix: str = TELEMETRY_PREFIX) -> DataFrame:
+    return telemetry_csv_objects(objects, prefix).groupBy("landing_date").agg(
         F.count("*").alias("csv_objects"), F.sum("size_bytes").cast("bigint").alias("csv_bytes"))
 
 

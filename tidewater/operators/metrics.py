@@ -9,7 +9,7 @@ of the non-NULL values rounded half up to 14 places (Spark's ``avg`` on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import round_half_up, strip_ws
@@ -106,3 +106,33 @@ def bronze_rows_per_date(bronze: DataFrame) -> DataFrame:
     """Rows per logical date, repeated lines included, newest date first."""
     return (bronze.groupBy("logical_date").agg(F.count("*").alias("rows"))
                   .orderBy(F.col("logical_date").desc()))
+
+
+def metric_anomalies(metrics: DataFrame, days: int = 14, least: int = 5, limit: float = 3.0) -> DataFrame:
+    """Daily averages that lie over ``limit`` standard deviations from the device's own recent days.
+
+    The baseline is the mean and sample deviation of the averages of the
+    ``days`` calendar days before, each day weighing the same; fewer than
+    ``least`` such days give no verdict. Where all of them are equal, any
+    other value is an anomaly.
+    """
+    device = Window.partitionBy("device_id", "metric_name")
+    recent = device.orderBy(F.unix_date("report_date")).rangeBetween(-days, -1)
+    # Measured from the device's own lowest value, so that a large constant offset costs no digits.
+    offset = (F.col("avg_value") - F.col("lowest")).cast("double")
+    rows = metrics.where("avg_value is not null").withColumn("lowest", F.min("avg_value").over(device)).withColumn("offset", offset)
+    compared = rows.withColumns({
+        "baseline_days": F.count("*").over(recent),
+        "baseline_offset": F.avg("offset").over(recent),
+        "spread": F.stddev_samp("offset").over(recent),
+        "recent_min": F.min("avg_value").over(recent),
+        "recent_max": F.max("avg_value").over(recent),
+    }).where(F.col("baseline_days") >= least)
+    steady = F.col("recent_min") == F.col("recent_max")
+    unusual = F.when(steady, F.col("avg_value") != F.col("recent_min")).otherwise(
+        F.abs(F.col("offset") - F.col("baseline_offset")) > limit * F.col("spread"))
+    return compared.where(unusual).select(
+        "device_id", "metric_name", "report_date", "avg_value",
+        F.when(steady, F.col("recent_min").cast("double")).otherwise(
+            F.col("lowest").cast("double") + F.col("baseline_offset")).alias("baseline_avg"),
+        F.when(steady, F.lit(0.0)).otherwise(F.col("spread")).alias("baseline_stddev"), "baseline_days")

@@ -54,15 +54,16 @@ def stable_uuid(token: str, date_col: Column) -> Column:
 
 
 class Backfill:
-    """Runs the daily job for every date of ``[start, end]`` in one pass."""
+    """Runs the daily job for every date of ``[start, end]``, or only its ``chosen`` dates, in one pass."""
 
     def __init__(self, warehouse: Warehouse | None, landing: LandingData, start, end,
-                 settings: JobSettings | None = None):
+                 settings: JobSettings | None = None, chosen: list[dt.date] | None = None):
         self.wh = warehouse
         self.spark = warehouse.spark if warehouse is not None else landing.lines.sparkSession
         self.landing = landing
         self.start, self.end = check_range(start, end)
         self.settings = settings or JobSettings()
+        self.chosen = chosen
         self.token = uuid.uuid4().hex
         self.plan: list[dict] | None = None
         self.outcomes: list[TaskOutcome] = []
@@ -79,14 +80,17 @@ class Backfill:
     # -- planning ----------------------------------------------------------------------
 
     def _range_lines(self) -> DataFrame:
-        return csv_lines(self.landing.lines).where(
+        lines = csv_lines(self.landing.lines).where(
             F.col("landing_date").between(F.lit(self.start), F.lit(self.end)))
+        return lines if self.chosen is None else lines.where(literal_in("landing_date", self.chosen))
 
     def date_table(self) -> DataFrame:
         """One row per date of the range with everything the task verdicts need."""
         spark = self.spark
         dates = date_range(spark, self.start, self.end)
-        objs = objects_per_date(self.landing.objects).withColumnRenamed("landing_date", "logical_date")
+        if self.chosen is not None:
+            dates = dates.where(literal_in("logical_date", self.chosen))
+        objs = objects_per_date(self.landing.objects, self.settings.landing_prefix).withColumnRenamed("landing_date", "logical_date")
         deliveries = self.landing.master.groupBy("delivered_on").agg(F.count("*").alias("rows"))
         # Dates and deliveries on one small timeline: the latest delivery on or
         # before each date gives the master task's row count.
@@ -164,7 +168,7 @@ class Backfill:
             d = p["logical_date"]
             out.append(TaskOutcome("extract_s3", d, started, done, p["csv_objects"], 0,
                                    "SUCCESS" if p["extract_ok"] else "FAILED",
-                                   None if p["extract_ok"] else f"extract: 0 csv objects under landing/telemetry/{d}/"))
+                                   None if p["extract_ok"] else f"extract: 0 csv objects under {self.settings.landing_prefix}{d}/"))
             out.append(TaskOutcome("load_master_data", d, started, done, p["master_rows"], 0,
                                    "SUCCESS" if p["master_ok"] else "FAILED",
                                    None if p["master_ok"] else f"master: no device extract on or before {d}"))
@@ -176,7 +180,7 @@ class Backfill:
             return
         lines = self._range_lines().where(literal_in("landing_date", dates))
         files = lines.select(F.col("source_file").alias("path")).distinct()
-        headers = [r[0] for r in telemetry_csv_objects(self.landing.objects).join(files, "path", "left_semi")
+        headers = [r[0] for r in telemetry_csv_objects(self.landing.objects, self.settings.landing_prefix).join(files, "path", "left_semi")
                    .select("header").distinct().collect()]
         extras = bronze_ops.extra_columns(lines, [h for h in headers if h] or None)
         rows = bronze_ops.to_bronze(lines, extras, stable_uuid(self.token, F.col("landing_date")),

@@ -30,7 +30,7 @@ from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import CRITICAL_COLUMNS, DEFAULT_THRESHOLD
 from tidewater.plans.warehouse import Warehouse
 from tidewater.schemas import GOLD, MASTER, RUN_LOG, SILVER_SORT
-from tidewater.sources.landing import batch_lines, telemetry_csv_objects
+from tidewater.sources.landing import MASTER_PREFIX, TELEMETRY_PREFIX, batch_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
 TASKS = ("extract_s3", "load_master_data", "load_bronze", "validate_dq", "load_silver", "refresh_gold")
@@ -38,12 +38,14 @@ TASKS = ("extract_s3", "load_master_data", "load_bronze", "validate_dq", "load_s
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Settings of the daily job."""
+    """Settings of the daily job; the prefixes are those of the objects it reads."""
 
     dag_id: str = "device_telemetry_daily"
     threshold: float = DEFAULT_THRESHOLD
     critical_columns: tuple = CRITICAL_COLUMNS
     lenient: bool = False
+    landing_prefix: str = TELEMETRY_PREFIX
+    master_prefix: str = MASTER_PREFIX
 
 
 @dataclass
@@ -107,11 +109,11 @@ class DailyJob:
     def extract(self, date) -> tuple[TaskOutcome, DataFrame]:
         """List the date's CSV objects; no object fails the task."""
         d, started = as_date(date), utcnow()
-        objects = extract_objects(self.landing.objects, d)
+        objects = extract_objects(self.landing.objects, d, self.settings.landing_prefix)
         n = objects.count()
         if n == 0:
             return self._outcome("extract_s3", d, started,
-                                 error=f"extract: 0 csv objects under landing/telemetry/{d}/"), objects
+                                 error=f"extract: 0 csv objects under {self.settings.landing_prefix}{d}/"), objects
         return self._outcome("extract_s3", d, started, processed=n), objects
 
     def load_master(self, date) -> TaskOutcome:
@@ -133,7 +135,7 @@ class DailyJob:
         return batch_lines(self.landing.lines, d)
 
     def _headers(self, d: dt.date) -> list[str] | None:
-        objs = telemetry_csv_objects(self.landing.objects).where(F.col("landing_date") == F.lit(d))
+        objs = telemetry_csv_objects(self.landing.objects, self.settings.landing_prefix).where(F.col("landing_date") == F.lit(d))
         files = self._batch(d).select(F.col("source_file").alias("path")).distinct()
         headers = objs.join(files, "path", "left_semi").select("header").distinct().collect()
         values = [r[0] for r in headers if r[0] is not None]

@@ -18,15 +18,17 @@ from tidewater.operators import landing, master, metrics, quality, readings, run
 from tidewater.functions.dates import as_date
 from tidewater.operators.bronze import typed_from_lines
 from tidewater.operators.master import master_versions
+from tidewater.operators.reconciliation import reconcile_layers
 from tidewater.operators import history
 from tidewater.plans import repair
 from tidewater.plans.backfill import Backfill, backfill, backfill_plan_frame
-from tidewater.plans.daily import DailyJob
+from tidewater.plans.daily import DailyJob, JobSettings
 from tidewater.plans.warehouse import Warehouse
 from tidewater.schemas import SILVER
 from tidewater.session import new_work_dir
 from tidewater.sources.landing import batch_lines
-from tidewater.sources.tables import read_landing, read_run_log
+from tidewater.sources.csv_objects import compare_objects, landing_from_objects
+from tidewater.sources.tables import CONTENT_TABLE, LINES_TABLE, read_landing, read_run_log, read_table
 
 DEFAULT_DATE = "2025-03-22"
 DEFAULT_START = "2025-02-01"
@@ -399,9 +401,8 @@ def moved_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evolve_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns bronze gains over the default range and the date each first arrived."""
-    d = read_landing(spark, folder)
-    return repair.evolved_columns(d, DEFAULT_START, DEFAULT_END)
+    """Columns bronze gained in a backfill of the default range and the date each first arrived."""
+    return repair.load_and_list_new_columns(new_warehouse(spark), read_landing(spark, folder), DEFAULT_START, DEFAULT_END)
 
 
 def promote_positive_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,6 +429,28 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
                                       "event_timestamp", "metric_name", "metric_value", "reason")
 
 
+# -- Stored CSV objects ---------------------------------------------------------------
+
+def csv_landing_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored telemetry CSV object: how its lines agree with the landing-line table."""
+    return compare_objects(read_table(spark, folder, CONTENT_TABLE), read_table(spark, folder, LINES_TABLE))
+
+
+def csv_backfill(spark: SparkSession, folder: str, start: str = "2025-03-10", end: str = DEFAULT_END,
+                 settings: JobSettings = JobSettings()) -> DataFrame:
+    """The gold table after a backfill that reads telemetry and device master from the stored CSV objects."""
+    wh = new_warehouse(spark)
+    d = landing_from_objects(read_table(spark, folder, CONTENT_TABLE), settings.landing_prefix, settings.master_prefix)
+    backfill(wh, wh.stage_landing(d), start, end, settings)
+    return wh.read("gold").select(*GOLD_OUT)
+
+
+def reload_corrected_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """New gold of the dates whose CSV objects were corrected after the default backfill had loaded them."""
+    wh, d = _backfilled(spark, folder)
+    return repair.reload_corrected_dates(wh, d, read_table(spark, folder, CONTENT_TABLE)).select(*GOLD_OUT)
+
+
 # -- Added jobs ------------------------------------------------------------------------
 
 def device_master_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,3 +477,14 @@ def unit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per metric and unit: valid lines with that unit, date span and share of the metric."""
     d = read_landing(spark, folder)
     return readings.unit_consistency(d.lines, d.master)
+
+
+def layer_reconciliation(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """After a backfill: per date, how many bronze rows were held, rejected, repeated, moved or kept in silver."""
+    wh, d = _backfilled(spark, folder, start, end)
+    return reconcile_layers(wh.read("bronze"), wh.read("silver"), wh.read("gold"), wh.read("runs"), d.master)
+
+
+def metric_anomalies(spark: SparkSession, folder: str, days: int = 14, least: int = 5, limit: float = 3.0) -> DataFrame:
+    """Daily device averages that depart sharply from the device's own recent days."""
+    return metrics.metric_anomalies(daily_device_metrics(spark, folder), days, least, limit)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TABLES
-from tidewater.sources.tables import is_absent
+from tidewater.sources.tables import LandingData, is_absent
 
 
 class Warehouse:
@@ -132,15 +132,15 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage_landing(self, landing: LandingData) -> LandingData:
+        """Landing inputs parsed once and stored, for jobs that read them several times."""
+        return LandingData(self.stage(landing.lines, "lines"), self.stage(landing.objects, "objects"),
+                           self.stage(landing.master, "master-lines"))
+
     def snapshot(self, table: str, tag: str) -> DataFrame:
         """A stored copy of a table as it is now."""
         return self.stage(self.read(table), f"{tag}-{table}")
 
 
-def partition_values(df: DataFrame, col: str) -> list:
-    """Distinct values of a low-cardinality partition column (dates of one run)."""
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
 def literal_in(col: str, values) -> F.Column:
     return F.col(col).isin(list(values)) if values else F.lit(False)

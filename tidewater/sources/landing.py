@@ -9,12 +9,12 @@ reports and ``.csv.tmp`` leftovers are not.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TELEMETRY_PREFIX = "landing/telemetry/"
+MASTER_PREFIX = "master/"
 BASE_FIELDS = ("device_id", "event_timestamp", "metric_name", "metric_value")
 LINE_KEYS = ("source_file", "line_no", "landing_date")
 
@@ -24,15 +24,9 @@ def is_csv_path(path: Column | str) -> Column:
     return p.endswith(".csv")
 
 
-def is_telemetry_csv_object(path: Column | str) -> Column:
-    """A telemetry CSV object: under the telemetry prefix and ending in '.csv' (case-sensitive)."""
-    p = F.col(path) if isinstance(path, str) else path
-    return p.startswith(TELEMETRY_PREFIX) & p.endswith(".csv")
-
-
-def telemetry_csv_objects(objects: DataFrame) -> DataFrame:
-    """Listing rows of telemetry CSV objects, header-only objects included."""
-    return objects.where(is_telemetry_csv_object("path"))
+def telemetry_csv_objects(objects: DataFrame, prefix: str = TELEMETRY_PREFIX) -> DataFrame:
+    """Rows of telemetry CSV objects (under ``prefix``, ending in '.csv'), header-only objects included."""
+    return objects.where(F.col("path").startswith(prefix) & is_csv_path("path"))
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +47,7 @@ def collector_of(source_file: Column | str) -> Column:
 
 def date_folder_of(path: Column | str) -> Column:
     p = F.col(path) if isinstance(path, str) else path
-    return F.to_date(F.regexp_extract(p, r"/(\d{4}-\d{2}-\d{2})/", 1))
+    return F.regexp_extract(p, r"/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
 
 
 def header_columns(header: Column | str) -> Column:
@@ -61,7 +55,7 @@ def header_columns(header: Column | str) -> Column:
     return F.split(h, ",")
 
 
-# -- Scanning CSV objects ---------------------------------------------------------
+# -- Listing objects ---------------------------------------------------------
 
 
 def relative_to(root: str, path: Column | str) -> Column:
@@ -72,125 +66,20 @@ def relative_to(root: str, path: Column | str) -> Column:
     return F.when(plain.startswith(root_path), F.substring(plain, len(root_path) + 1, 1 << 30)).otherwise(plain)
 
 
-def list_landing_objects(spark: SparkSession, root: str, with_headers: bool = False) -> DataFrame:
-    """Object listing of a landing root, in the shape of the listing table.
+def list_landing_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Object listing of a landing root, in the shape of the listing table but without headers.
 
     Reads only file metadata (binaryFile without its content column), so no
     object body crosses the wire. Like every Spark file source it skips hidden
-    names (``_SUCCESS``, ``.tmp`` files starting with a dot). ``with_headers``
-    adds each CSV object's header line, at the cost of reading the first split
-    of every CSV object.
+    names (``_SUCCESS``, ``.tmp`` files starting with a dot).
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .load(root)
              .select("path", "length", "modificationTime"))
-    listing = files.select(
+    return files.select(
         relative_to(root, "path").alias("path"),
         date_folder_of("path").alias("landing_date"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("path").alias("_uri"),
-    )
-    if not with_headers:
-        return listing.withColumn("header", F.lit(None).cast("string")).drop("_uri")
-    heads = _first_lines(spark, root)
-    return listing.join(heads, listing["_uri"] == heads["file"], "left").drop("_uri", "file")
-
-
-def _first_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Header line of every CSV object under root, read in parallel."""
-    text = (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv").text(root)
-            .select(F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("pos"), "value"))
-    first = text.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "pos").alias("header"))
-    return first
-
-
-def scan_landing_csv(spark: SparkSession, root: str, multi_line: bool = False,
-                     headers: DataFrame | None = None) -> DataFrame:
-    """Read every CSV object under ``root`` as landing lines, all fields as text.
-
-    ``headers`` (``path`` relative to ``root`` and ``header``, as the object
-    listing holds them) spares a read of each file's first split to learn
-    its header.
-
-    Objects are grouped by their own header, so columns always match by name
-    even when files reorder or add columns; each group is one scan and the
-    groups are unioned by name. ``line_no`` is the 1-based data line number in
-    its file: the offset of each file split (a prefix sum over the small table
-    of split sizes) plus the row's position inside its split, so no single task
-    ever has to number a whole large file.
-    """
-    if headers is None:
-        known = _first_lines(spark, root)
-    else:
-        prefix = root.rstrip("/") + "/"
-        known = headers.where(is_csv_path("path") & F.col("header").isNotNull()).select(
-            F.concat(F.lit(prefix), F.col("path")).alias("file"), "header")
-    groups = known.groupBy("header").agg(F.collect_list("file").alias("files"))
-    scans = []
-    for row in groups.collect():
-        names = [n for n in row["header"].split(",")]
-        df = (spark.read.option("header", "true").option("escape", '"')
-              .option("multiLine", str(multi_line).lower())
-              .option("enforceSchema", "false")
-              .schema(", ".join(f"`{n}` string" for n in names))
-              .csv(row["files"]))
-        scans.append(df.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos")))
-    if not scans:
-        raise FileNotFoundError(f"no CSV object under {root}")
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-    splits = rows.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
-    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = rows.join(splits.drop("_n"), ["_file", "_block"])
-    extra = [c for c in rows.columns if c not in BASE_FIELDS and c not in ("_file", "_block", "_pos")]
-    return numbered.select(
-        relative_to(root, "_file").alias("source_file"),
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
-        date_folder_of("_file").alias("landing_date"),
-        *[F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in BASE_FIELDS],
-        *[F.col(f"`{c}`") for c in extra],
-    )
-
-
-def scan_daily_csv(spark: SparkSession, root: str, date, multi_line: bool = False) -> DataFrame:
-    """Lines of every CSV object under ``<root>/landing/telemetry/<date>/`` at any depth.
-
-    A date folder without any CSV object is an error, as the extract step requires.
-    """
-    folder = f"{root.rstrip('/')}/{TELEMETRY_PREFIX}{date}"
-    try:
-        lines = scan_landing_csv(spark, folder, multi_line)
-    except Exception as err:
-        raise FileNotFoundError(f"no CSV object under {TELEMETRY_PREFIX}{date}/") from err
-    rel = F.concat(F.lit(f"{TELEMETRY_PREFIX}{date}/"), F.col("source_file"))
-    return lines.withColumn("source_file", rel).withColumn("landing_date", F.lit(date).cast("date"))
-
-
-def scan_master_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Device master extracts (``master/.../devices_<YYYYMMDD>.csv``) as master lines.
-
-    Each extract is read with its own header; ``delivered_on`` comes from the
-    file name and ``line_no`` numbers the data lines of each file. A root
-    without any extract is an error.
-    """
-    folder = f"{root.rstrip('/')}/master"
-    try:
-        lines = scan_landing_csv(spark, folder)
-    except Exception as err:
-        raise FileNotFoundError(f"no device master extract under {folder}") from err
-    delivered = F.to_date(F.regexp_extract("source_file", r"devices_(\d{8})\.csv$", 1), "yyyyMMdd")
-    cols = ["device_id", "device_type", "location", "owner_id", "active"]
-    return lines.select(
-        *[F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in cols],
-        delivered.alias("delivered_on"),
-        F.concat(F.lit("master/"), F.col("source_file")).alias("source_file"), "line_no")
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"))

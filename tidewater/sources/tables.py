@@ -5,7 +5,7 @@ The daily job works on four inputs, each in the shape of a Parquet table:
 * landing lines -- one row per data line of every landing object, fields as
   text: ``source_file, line_no, landing_date, device_id, event_timestamp,
   metric_name, metric_value`` plus any further header columns
-  (``unit, firmware, _relay, ...``). :func:`tidewater.sources.landing.scan_landing_csv`
+  (``unit, firmware, _relay, ...``). :func:`tidewater.sources.csv_objects.telemetry_lines`
   produces the same shape straight from CSV objects.
 * landing objects -- the object listing: ``path, landing_date, file_name,
   size_bytes, uploaded_at, header``.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 LINES_TABLE = "telemetry_raw"
 MASTER_TABLE = "device_master"
 OBJECTS_TABLE = "landing_files"
+CONTENT_TABLE = "landing_objects"
 RUN_LOG_TABLE = "run_log"
 
 
