@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fixtures import D1, D2, LINE_SCHEMA, edge_landing
 from tidewater.operators import readings, runlog
 from tidewater.operators.merge import upsert
-from tidewater.plans.daily import DailyJob
+from tidewater.plans.daily import DailyJob, JobSettings
 from tidewater.plans.warehouse import Warehouse
 from tidewater.sources.tables import LandingData
 from tidewater.streaming import pipeline as sp
@@ -74,3 +74,13 @@ def test_hourly_metrics_do_not_depend_on_micro_batches(spark, tmp_path):
             step(lines.where(F.col("line_no").isin(numbers)), batch_id)
         results.append(sorted(map(tuple, sp.read_hourly_metrics_result(spark, str(tmp_path / name)).collect())))
     assert results[0] == results[1] and len(results[0]) == 3
+
+
+def test_daily_job_honours_its_critical_columns(spark, tmp_path):
+    # Of day one's eight lines, one has a blank device id and one has no value.
+    for columns, rejected in ((("device_id",), 1), (("device_id", "metric_value"), 2)):
+        wh = Warehouse(spark, str(tmp_path / f"critical-{len(columns)}"))
+        job = DailyJob(wh, edge_landing(spark), JobSettings(threshold=0.0, critical_columns=columns))
+        job.load_bronze(D1)
+        outcome, _ = job.validate(D1)
+        assert (outcome.status, outcome.rows_rejected) == ("FAILED", rejected)

@@ -44,12 +44,6 @@ def scheduled_start(date_col: Column | str, hour: int = RUN_START_HOUR) -> Colum
                                 F.lit(hour), F.lit(0), F.lit(0)) + F.expr("INTERVAL 1 DAY")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from start to end as decimal(38,10) (microsecond precision)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return (micros.cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(38,10)")
-
-
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", start, end)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import (
     empty_to_null, is_blank, parse_decimal, parse_timestamp, strip_ws, timestamp_malformed, value_malformed,
 )
+from tidewater.operators.quality import CRITICAL_COLUMNS, critical_null
 from tidewater.sources.landing import BASE_FIELDS, LINE_KEYS
 
 MALFORMED_TIMESTAMP = "bad_timestamp"
@@ -57,14 +58,13 @@ def to_bronze(lines: DataFrame, extras: Iterable[str], batch_id: Column, ingeste
         date.cast("date").alias("logical_date"))
 
 
-def typed_from_bronze(bronze: DataFrame) -> DataFrame:
+def typed_from_bronze(bronze: DataFrame, critical_columns: Iterable[str] = CRITICAL_COLUMNS) -> DataFrame:
     """Bronze rows in the common typed-line shape used by quality and merge steps."""
-    critical = is_blank("device_id") | F.col("event_timestamp").isNull() | is_blank("metric_name")
     return bronze.select(
         "source_file", "line_no", F.col("logical_date").alias("landing_date"),
         "device_id", F.col("event_timestamp").alias("event_ts"), "metric_name",
         F.col("metric_value").alias("value"), "batch_id",
-        critical.alias("critical_null"), strip_ws("device_id").alias("stripped_id"))
+        critical_null(bronze, critical_columns).alias("critical_null"), strip_ws("device_id").alias("stripped_id"))
 
 
 def typed_from_lines(lines: DataFrame) -> DataFrame:

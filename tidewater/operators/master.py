@@ -84,13 +84,6 @@ def load_device_master(master: DataFrame, objects: DataFrame, date) -> DataFrame
         "device_id", *ATTRIBUTES, "active", "delivered_on")
 
 
-def latest_extract_rows(master: DataFrame, date) -> Column:
-    """Scalar: rows of the latest delivery on or before ``date`` (the master task's count)."""
-    d = F.lit(date).cast("date")
-    latest = master.where(F.col("delivered_on") <= d).agg(F.max("delivered_on")).scalar()
-    return master.where(F.col("delivered_on") == latest).agg(F.count("*")).scalar()
-
-
 def extract_rows(master: DataFrame, objects: DataFrame) -> DataFrame:
     """Each extract's row per device id: its last line for that id."""
     m = with_active_flag(master, objects)

@@ -208,7 +208,7 @@ class Backfill:
             self._winners = None
             return
         rows = self.wh.read("bronze").where(literal_in("logical_date", gated))
-        typed = bronze_ops.typed_from_bronze(rows)
+        typed = bronze_ops.typed_from_bronze(rows, self.settings.critical_columns)
         valid = merge_ops.valid_typed(typed, self.landing.master)
         winners = self.wh.stage(merge_ops.day_winners(valid).select(
             "landing_date", "device_id", "event_ts", "metric_name", "value", "batch_id",

@@ -181,7 +181,7 @@ class DailyJob:
         d = as_date(date)
         rows = self.wh.read("bronze").where(F.col("logical_date") == F.lit(d))
         master = self.landing.master.where(F.col("delivered_on") <= F.lit(d))
-        return merge_ops.classify_typed(bronze_ops.typed_from_bronze(rows), master)
+        return merge_ops.classify_typed(bronze_ops.typed_from_bronze(rows, self.settings.critical_columns), master)
 
     def validate(self, date, typed: DataFrame | None = None) -> tuple[TaskOutcome, DataFrame | None]:
         """Null-ratio gate and orphan check; on success the classified lines are kept.
