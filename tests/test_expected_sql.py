@@ -13,6 +13,7 @@ import duckdb
 import pytest
 
 from tidewater.plans import jobs
+from tidewater.streaming import jobs as stream_jobs
 
 LIBRARY = Path(jobs.__file__).resolve().parents[1]
 SQL_FILES = sorted(LIBRARY.glob("*/*.sql"))
@@ -62,7 +63,7 @@ def test_job_matches_expected_sql(spark, folder, duck, sql_file):
     rel = duck.sql(sql_file.read_text())
     want = [tuple(canon(v) for v in r) for r in rel.fetchall()]
     for name, audit in SUBSETS.get(sql_file.stem, [(sql_file.stem, [])]):
-        df = getattr(jobs, name)(spark, folder).drop(*audit)
+        df = getattr(stream_jobs if name.startswith("stream_") else jobs, name)(spark, folder).drop(*audit)
         got = [tuple(canon(v) for v in r) for r in df.collect()]
         assert rel.columns == df.columns
         assert collections.Counter(got) == collections.Counter(want)

@@ -52,7 +52,7 @@ def test_emptied_batch_fails_the_gate(spark, tmp_path):
 
 def test_stream_stopped_before_gold_counts_a_moved_reading_once(spark, tmp_path):
     landing = edge_landing(spark)
-    merger = sp.SilverMerger(spark, str(tmp_path / "s"), landing.master, landing.objects)
+    merger = sp.SilverMerger(spark, str(tmp_path / "s"), lambda: landing)
     merger(landing.lines.where(F.col("landing_date") == D1), 0)
     refresh, merger.refresh_gold = merger.refresh_gold, lambda dates: 1 / 0
     with pytest.raises(ZeroDivisionError):
@@ -67,9 +67,9 @@ def test_hourly_metrics_do_not_depend_on_micro_batches(spark, tmp_path):
     day = lambda n, d, t: ("f", n, d, "M-1", t, "temp", "1", None, None, None)
     lines = spark.createDataFrame([day(1, D1, "2025-03-01 08:00:00"), day(2, D2, "2025-03-04 09:00:00"), day(3, D2, "2025-03-01 10:00:00"),
                                    day(4, D2, "2025-02-20 10:00:00")], LINE_SCHEMA)
-    master, results = edge_landing(spark).master, []
+    landing, results = edge_landing(spark), []
     for name, batches in (("one", [[1, 2, 3, 4]]), ("more", [[1, 2], [3], [4]])):
-        step = sp.HourlyAggregator(spark, str(tmp_path / name), master)
+        step = sp.HourlyAggregator(spark, str(tmp_path / name), lambda: landing)
         for batch_id, numbers in enumerate(batches):
             step(lines.where(F.col("line_no").isin(numbers)), batch_id)
         results.append(sorted(map(tuple, sp.read_hourly_metrics_result(spark, str(tmp_path / name)).collect())))

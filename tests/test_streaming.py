@@ -26,7 +26,7 @@ def run_in_waves(spark, tmp_path, start):
 
 
 def test_silver_merge_and_daily_metrics(spark, tmp_path):
-    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_silver_merge(s, r, d.master, d.objects))
+    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_silver_merge(s, r, lambda: d))
     silver = {(r.device_id, r.event_timestamp.hour, r.metric_name): (r.metric_value, r.logical_date)
               for r in sp.read_silver_stream_result(spark, root).collect()}
     assert len(silver) == 6
@@ -42,7 +42,7 @@ def test_silver_merge_and_daily_metrics(spark, tmp_path):
 
 
 def test_quality_monitor_counts_each_line_once(spark, tmp_path):
-    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_quality_monitor(s, r, d.master))
+    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_quality_monitor(s, r, lambda: d))
     got = {r.landing_date: (r.valid_lines, r.rejected_lines, r.critical_null_lines, r.orphan_lines)
            for r in sp.read_quality_monitor_result(spark, root).collect()}
     assert got == {D1: (6, 2, 1, 1), D2: (2, 0, 0, 0)}
@@ -56,7 +56,7 @@ def test_bronze_ingest_is_exactly_once(spark, tmp_path):
 
 
 def test_hourly_metrics_drop_lines_behind_the_watermark(spark, tmp_path):
-    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_hourly_metrics(s, r, d.master))
+    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_hourly_metrics(s, r, lambda: d))
     got = {(r.device_id, r.metric_name, r.event_hour): r.readings
            for r in sp.read_hourly_metrics_result(spark, root).collect()}
     # Padded ids are grouped by their stripped id; nothing is 48 hours late here.
@@ -78,7 +78,7 @@ def test_hourly_metrics_count_a_late_line_as_dropped(spark, tmp_path):
     for n, day in enumerate((D1, D2)):
         landing.lines.where(F.col("landing_date") == day).coalesce(1).write.parquet(f"{src}/wave-{n}")
         stream = sp.read_line_stream(spark, f"{src}/*", landing.lines.schema, max_files_per_trigger=1)
-        sp.start_hourly_metrics(stream, root, landing.master).awaitTermination()
+        sp.start_hourly_metrics(stream, root, lambda: landing).awaitTermination()
     dropped = {r.landing_date: r.dropped_lines for r in sp.read_late_lines(spark, root).collect()}
     assert dropped == {D1: 0, D2: 1}
     hours = {r.event_hour for r in sp.read_hourly_metrics_result(spark, root).collect()}

@@ -41,7 +41,7 @@ from tidewater.functions.text import strip_ws
 from tidewater.operators.quality import critical_null, first_delivery, known_devices, orphan_flag
 from tidewater.plans.daily import JobSettings, TaskOutcome, gold_from_silver, run_log_frame, utcnow
 from tidewater.plans.warehouse import Warehouse, literal_in
-from tidewater.schemas import MASTER, SILVER_KEY, SILVER_SORT
+from tidewater.schemas import MASTER, SILVER_KEY
 from tidewater.sources.landing import csv_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -213,22 +213,21 @@ class Backfill:
         winners = self.wh.stage(merge_ops.day_winners(valid).select(
             "landing_date", "device_id", "event_ts", "metric_name", "value", "batch_id",
             "source_file", "line_no"), "winners")
+        self.wh.finish_silver()
         had_silver = self.wh.exists("silver")
         prior = self.wh.read("silver")
         first_write = winners.groupBy(*merge_ops.TYPED_KEY).agg(F.min("landing_date").alias("_first")) \
             .withColumnRenamed("event_ts", "event_timestamp")
-        carry = (prior.where(literal_in("logical_date", gated))
+        carry = (self.wh.silver_of(gated)
                       .join(first_write, list(SILVER_KEY), "left")
                       .where(F.col("_first").isNull() | (F.col("_first") > F.col("logical_date")))
                       .select("device_id", "metric_name", "logical_date", "metric_value"))
         self._carry = self.wh.stage(carry, "carry") if had_silver else None
         self._winners = winners
         final = merge_ops.to_silver(merge_ops.final_winners(winners), F.lit(utcnow()))
-        if had_silver:
-            merged = self.wh.stage(merge_ops.merge_silver(prior, final), "silver")
-        else:
-            merged = final
-        self.wh.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
+        merged = merge_ops.merge_silver(prior, self.wh.stage(final, "silver-batch")) if had_silver else final
+        self.wh.replace_silver(merged, winners.select(F.to_date("event_ts").alias("event_date"),
+                                                      F.col("landing_date").alias("logical_date")))
 
     def silver_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()

@@ -29,7 +29,7 @@ from tidewater.operators.master import join_master_as_of, load_device_master, ma
 from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import CRITICAL_COLUMNS, DEFAULT_THRESHOLD
 from tidewater.plans.warehouse import Warehouse
-from tidewater.schemas import GOLD, MASTER, RUN_LOG, SILVER_SORT
+from tidewater.schemas import GOLD, MASTER, RUN_LOG
 from tidewater.sources.landing import MASTER_PREFIX, TELEMETRY_PREFIX, batch_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -196,6 +196,7 @@ class DailyJob:
         else:
             master = self.landing.master.where(F.col("delivered_on") <= F.lit(d))
             classified = merge_ops.classify_typed(typed, master)
+        classified = self.wh.stage(classified, "classified")
         stats = classified.agg(
             F.count("*").alias("n"),
             F.count_if(F.col("reason") == "critical_null").alias("critical"),
@@ -221,17 +222,15 @@ class DailyJob:
             return self._outcome("load_silver", d, started), None
         rows = merge_ops.to_silver(merge_ops.day_winners(valid), F.lit(utcnow()))
         staged_rows = self.wh.stage(rows, "silver-batch")
-        if self.wh.exists("silver"):
-            merged = self.wh.stage(merge_ops.merge_silver(self.wh.read("silver"), staged_rows), "silver")
-        else:
-            merged = staged_rows
-        self.wh.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
+        self.wh.finish_silver()
+        self.wh.replace_silver(merge_ops.merge_silver(self.wh.read("silver"), staged_rows), staged_rows)
         return self._outcome("load_silver", d, started, processed=n), staged_rows
 
     def refresh_gold(self, date) -> TaskOutcome:
         """Replace gold's partition for the date from silver rows dated D; empty clears it."""
         d, started = as_date(date), utcnow()
-        rows = self.wh.read("silver").where(F.col("logical_date") == F.lit(d))
+        self.wh.finish_silver()
+        rows = self.wh.silver_of([d])
         gold = gold_from_silver(rows, master_versions(self.landing.master, self.landing.objects),
                                 F.lit(utcnow()))
         written = Observation("gold")

@@ -6,6 +6,10 @@ the partitions present in its rows. A merge that reads the table it rewrites
 first stages its result under ``_staging/`` (ignored by readers) and then
 overwrites from the staged copy, which also cuts the lineage and lets a lost
 executor recompute from stored files rather than from the whole plan.
+
+Small notes under ``_notes/`` spare whole-table reads and guard silver: the
+columns that bronze has gained, the event dates that hold each logical date's
+readings, and the staged copy of a silver overwrite that is still under way.
 """
 
 from __future__ import annotations
@@ -15,11 +19,18 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.schemas import TABLES
+from tidewater.schemas import SILVER, SILVER_SORT, TABLES
 from tidewater.sources.tables import LandingData, is_absent
 
 
+#: Notes beside the tables and their columns.
+BRONZE_COLUMNS = ("bronze_columns", "name string")
+SILVER_DAYS = ("silver_days", "event_date date, logical_date date")
+SILVER_PENDING = ("silver_pending", "path string")
+
+
 class Warehouse:
     """The bronze, silver, gold, run-log and quarantine tables under ``root``."""
 
@@ -39,24 +50,31 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table's rows; an absent table reads as empty with its schema.
 
-        Bronze gains columns over time, so its files are read with merged
-        schemas: rows written before a column arrived read NULL there.
+        Bronze gains columns over time: rows written before a column arrived
+        read NULL there.
         """
+        schema = self.bronze_schema() if table == "bronze" else self.schema(table)
+        return self._read_or_empty(self.path(table), schema)
+
+    def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
         try:
-            reader = self.spark.read
-            if table == "bronze":
-                reader = reader.option("mergeSchema", "true")
-            else:
-                reader = reader.schema(self.schema(table))
-            df = reader.parquet(self.path(table))
-            col = self.partition_column(table)
-            if table == "bronze" and col not in df.columns:
-                return self.spark.createDataFrame([], self.schema(table))
-            return df
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if not is_absent(error):
                 raise
-            return self.spark.createDataFrame([], self.schema(table))
+            return self.spark.createDataFrame([], schema)
+
+    def _notes(self, note: tuple[str, str]) -> DataFrame:
+        return self._read_or_empty(f"{self.root}/_notes/{note[0]}", note[1])
+
+    def _note(self, note: tuple[str, str], rows: list[tuple], mode: str) -> None:
+        self.spark.createDataFrame(rows, note[1]).coalesce(1).write.mode(mode).parquet(f"{self.root}/_notes/{note[0]}")
+
+    def bronze_schema(self) -> StructType:
+        """Bronze's base columns, then the text columns it has gained, then its partition column."""
+        *base, date = self.schema("bronze").fields
+        gained = sorted({r["name"] for r in self._notes(BRONZE_COLUMNS).collect()})
+        return StructType([*base, *[StructField(n, StringType()) for n in gained], date])
 
     def init(self) -> None:
         """Create every table that does not exist yet, empty with its schema; safe to repeat."""
@@ -95,6 +113,10 @@ class Warehouse:
         row-group statistics can skip data when later reads filter on those
         columns (silver is read by logical date, not by its partition column).
         """
+        if table == "bronze":
+            known = self.bronze_schema().fieldNames()
+            if new := [(c,) for c in df.columns if c not in known]:
+                self._note(BRONZE_COLUMNS, new, "append")
         col = self.partition_column(table)
         src = df.hint("rebalance", col) if cluster else df
         if sort_by:
@@ -102,6 +124,38 @@ class Warehouse:
         (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(col).parquet(self.path(table)))
 
+    def replace_silver(self, merged: DataFrame, readings: DataFrame) -> None:
+        """Overwrite the silver partitions in ``merged`` so that a stopped write can be finished.
+
+        ``readings`` holds at least the ``logical_date`` and ``event_date`` of
+        every row that is new in ``merged``. Where silver already holds rows,
+        the new partitions are staged and noted first: :meth:`finish_silver`
+        repeats the overwrite from there.
+        """
+        (readings.select("event_date", "logical_date").distinct().coalesce(1).write.mode("append")
+         .partitionBy("logical_date").parquet(f"{self.root}/_notes/{SILVER_DAYS[0]}"))
+        if not self.exists("silver"):
+            self.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
+            return
+        path = self._staging_path("silver")
+        merged.write.parquet(path)
+        self._note(SILVER_PENDING, [(path,)], "overwrite")
+        self.finish_silver()
+
+    def finish_silver(self) -> None:
+        """Complete the silver overwrite that is under way, if any; jobs that write silver start with this."""
+        pending = self._notes(SILVER_PENDING).first()
+        if pending:
+            staged = self.spark.read.schema(SILVER).parquet(pending["path"])
+            self.replace_partitions(staged, "silver", sort_by=SILVER_SORT)
+            self._note(SILVER_PENDING, [], "overwrite")
+
+    def silver_of(self, dates: list) -> DataFrame:
+        """Silver rows of the logical ``dates``, read only from the event dates that can hold them."""
+        days = self._notes(SILVER_DAYS).where(literal_in("logical_date", dates)).select("event_date").distinct().collect()
+        held = F.col("event_date").isNull() | literal_in("event_date", [r[0] for r in days if r[0]])
+        return self.read("silver").where(held & literal_in("logical_date", dates))
+
     def merge_source(self, df: DataFrame, table: str, tag: str) -> DataFrame:
         """``df`` ready to overwrite ``table``: staged when it may read the table itself."""
         return self.stage(df, tag) if self.exists(table) else df
@@ -126,9 +180,12 @@ class Warehouse:
             w = w.partitionBy(col)
         w.parquet(self.path(table))
 
+    def _staging_path(self, tag: str) -> str:
+        return f"{self.root}/_staging/{tag}-{uuid.uuid4().hex[:12]}"
+
     def stage(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` to a new staging folder and read it back."""
-        path = f"{self.root}/_staging/{tag}-{uuid.uuid4().hex[:12]}"
+        path = self._staging_path(tag)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

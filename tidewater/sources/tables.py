@@ -46,6 +46,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files of a table as a stream.
+
+    The braces make the path a pattern: a stream takes a table that is a single
+    file only by pattern.
+    """
+    table = read_table(spark, folder, name)
+    return spark.readStream.schema(table.schema).parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+
+
 def read_landing(spark: SparkSession, folder: str) -> LandingData:
     """Read the landing lines, the object listing and the master lines of a folder."""
     return LandingData(

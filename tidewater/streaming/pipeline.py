@@ -10,17 +10,21 @@ without losing or repeating lines:
 * the silver merge and the daily metrics use ``foreachBatch``; a merge keeps
   per key the line latest in (landing_date, source_file, line_no) order, so
   applying a micro-batch twice changes nothing;
-* the quality monitor is a streaming aggregation whose state lives in the
-  checkpoint;
-* the hourly metrics write their partial aggregates, late-line counts and
-  event-time high-water mark per micro-batch id, so a replayed batch
-  overwrites its own output.
+* the quality monitor and the hourly metrics write what each micro-batch adds
+  under its id, so a replayed batch overwrites its own output, and readers sum
+  the parts.
+
+Device lookups work as in the batch jobs: on distinct ids, never line by line,
+so a device that sends a large share of the lines costs nothing extra. They
+list the device master again for every micro-batch, so a long-running stream
+learns of new extracts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +35,15 @@ from tidewater.operators import bronze as bronze_ops
 from tidewater.operators.dedup import keep_last
 from tidewater.operators.master import join_master_as_of, master_versions
 from tidewater.operators.metrics import aggregate_readings
-from tidewater.operators.quality import known_devices, orphan_flag
+from tidewater.operators.merge import valid_typed
+from tidewater.operators.quality import quality_counts
 from tidewater.sources.landing import csv_lines
-from tidewater.sources.tables import is_absent
+from tidewater.sources.tables import LandingData, is_absent
 
 STREAM_SILVER_KEY = ("device_id", "event_timestamp", "metric_name")
 LATE_AFTER = dt.timedelta(hours=48)
+#: Lists the warehouse's inputs as they are now.
+ReadLanding = Callable[[], LandingData]
 
 
 def read_line_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,19 +63,16 @@ def _paths(root: str) -> dict[str, str]:
     return out
 
 
-def _master_start(master: DataFrame):
-    return master.agg(F.min("delivered_on")).first()[0]
+def _valid_lines(batch: DataFrame, master: DataFrame) -> DataFrame:
+    """Typed lines of a micro-batch that are well-formed, complete and from a known device."""
+    good = batch.where(bronze_ops.malformed_reason(batch).isNull())
+    return valid_typed(bronze_ops.typed_from_lines(good), master)
 
 
-def _classify_stream(lines: DataFrame, master: DataFrame) -> DataFrame:
-    """Add critical_null, stripped id and orphan flag (stream-static join with the master ids)."""
-    typed = bronze_ops.typed_from_lines(lines).drop("batch_id")
-    known = known_devices(master).withColumnRenamed("device_id", "_kid")
-    start = _master_start(master)
-    j = typed.join(known, typed["stripped_id"] == known["_kid"], "left")
-    flag = orphan_flag(F.col("landing_date"), F.col("known_since"),
-                       F.lit(start).cast("date"), F.col("critical_null"))
-    return j.withColumn("orphan", flag).drop("_kid", "known_since")
+def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch adds; the same batch delivered again replaces it."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 # -- bronze ingest ---------------------------------------------------------------------
@@ -110,12 +114,10 @@ MERGE_NOTE = "path string, report_dates array<date>"
 class SilverMerger:
     """``foreachBatch`` handler: merge a micro-batch into silver, then refresh touched gold dates."""
 
-    def __init__(self, spark: SparkSession, root: str, master: DataFrame, objects: DataFrame,
-                 with_gold: bool = True):
+    def __init__(self, spark: SparkSession, root: str, read_landing: ReadLanding, with_gold: bool = True):
         self.spark = spark
         self.p = _paths(root)
-        self.master = master
-        self.versions = master_versions(master, objects)
+        self.read_landing = read_landing
         self.with_gold = with_gold
 
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -163,10 +165,7 @@ class SilverMerger:
 
     def _plan(self, batch: DataFrame, batch_id: int) -> tuple[str, list]:
         """Stage the rewritten silver partitions; return their path and the report dates they change."""
-        reason = bronze_ops.malformed_reason(batch)
-        c = _classify_stream(batch.where(reason.isNull()), self.master)
-        valid = c.where(~F.col("critical_null") & ~F.col("orphan"))
-        incoming = keep_last(valid.select(
+        incoming = keep_last(_valid_lines(batch, self.read_landing().master).select(
             "device_id", F.col("event_ts").alias("event_timestamp"), "metric_name",
             F.col("value").alias("metric_value"), F.col("landing_date").alias("logical_date"),
             "source_file", "line_no", F.to_date("event_ts").alias("event_date")),
@@ -188,7 +187,8 @@ class SilverMerger:
         """Recompute the daily metrics of the given report dates only."""
         silver = self._read("silver", SILVER_STREAM_SCHEMA).where(F.col("logical_date").isin(dates))
         groups = aggregate_readings(silver, "logical_date")
-        gold = join_master_as_of(groups, self.versions, "report_date")
+        landing = self.read_landing()
+        gold = join_master_as_of(groups, master_versions(landing.master, landing.objects), "report_date")
         staged = self._stage(gold, "gold")
         present = {r[0] for r in staged.select("report_date").distinct().collect()}
         if present:
@@ -200,9 +200,9 @@ class SilverMerger:
                 empty.coalesce(1).write.mode("overwrite").parquet(f"{self.p['gold']}/report_date={d}")
 
 
-def start_silver_merge(lines: DataFrame, root: str, master: DataFrame, objects: DataFrame,
-                       with_gold: bool = True, trigger: dict | None = None) -> StreamingQuery:
-    merger = SilverMerger(lines.sparkSession, root, master, objects, with_gold)
+def start_silver_merge(lines: DataFrame, root: str, read_landing: ReadLanding, with_gold: bool = True,
+                       trigger: dict | None = None) -> StreamingQuery:
+    merger = SilverMerger(lines.sparkSession, root, read_landing, with_gold)
     return (lines.writeStream.foreachBatch(merger)
             .option("checkpointLocation", f"{_paths(root)['checkpoints']}/silver")
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -221,30 +221,25 @@ def read_gold_stream_result(spark: SparkSession, root: str) -> DataFrame:
 
 # -- quality monitor ---------------------------------------------------------------------
 
-def start_quality_monitor(lines: DataFrame, root: str, master: DataFrame,
+QUALITY_COUNTS = ("valid_lines", "rejected_lines", "critical_null_lines", "orphan_lines")
+
+
+def start_quality_monitor(lines: DataFrame, root: str, read_landing: ReadLanding,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Running valid/rejected counts per landing date; the counts live in checkpointed state."""
+    """Running valid and rejected counts per landing date."""
     p = _paths(root)
-    c = _classify_stream(lines, master)
-    counts = c.groupBy("landing_date").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("critical_null")).alias("critical_null_lines"),
-        F.count_if(F.col("orphan")).alias("orphan_lines"))
-    out = p["quality"]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _write_part(quality_counts(batch, read_landing().master), p["quality"], batch_id)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return (lines.writeStream.foreachBatch(count)
             .option("checkpointLocation", f"{p['checkpoints']}/quality")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_quality_monitor_result(spark: SparkSession, root: str) -> DataFrame:
-    q = spark.read.parquet(_paths(root)["quality"])
-    rejected = F.col("critical_null_lines") + F.col("orphan_lines")
-    return q.select("landing_date", (F.col("lines") - rejected).alias("valid_lines"), rejected.alias("rejected_lines"),
-                    "critical_null_lines", "orphan_lines")
+    parts = spark.read.parquet(_paths(root)["quality"])
+    return parts.groupBy("landing_date").agg(*[F.sum(c).cast("bigint").alias(c) for c in QUALITY_COUNTS])
 
 
 # -- hourly event metrics with a 48-hour lateness bound -------------------------------------
@@ -260,10 +255,10 @@ class HourlyAggregator:
     older than it are dropped and counted per date as a side output.
     """
 
-    def __init__(self, spark: SparkSession, root: str, master: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, read_landing: ReadLanding):
         self.spark = spark
         self.p = _paths(root)
-        self.master = master
+        self.read_landing = read_landing
 
     def _earlier_marks(self, batch_id: int) -> dict[dt.date, dt.datetime]:
         """Largest reading time per landing date over all earlier micro-batches."""
@@ -276,14 +271,8 @@ class HourlyAggregator:
         latest = marks.where(F.col("batch_id") < batch_id).groupBy("landing_date").agg(F.max("max_ts"))
         return dict(map(tuple, latest.collect()))
 
-    def _write(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.p[name]))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        reason = bronze_ops.malformed_reason(batch)
-        c = _classify_stream(batch.where(reason.isNull()), self.master)
-        lines = c.where(~F.col("critical_null") & ~F.col("orphan"))
+        lines = _valid_lines(batch, self.read_landing().master)
         per_date = sorted(lines.groupBy("landing_date").agg(F.max("event_ts").alias("m")).collect())
         seen = self._earlier_marks(batch_id)
         for r in per_date:
@@ -302,15 +291,15 @@ class HourlyAggregator:
             F.count("value").alias("values"), F.max("value").alias("max_value"),
             F.min("value").alias("min_value"))
         dropped = j.groupBy("landing_date").agg(F.count_if(late).alias("dropped_lines"))
-        self._write(parts.withColumn("batch_id", F.lit(batch_id)), "hourly_parts")
-        self._write(dropped.withColumn("batch_id", F.lit(batch_id)), "hourly_late")
-        self._write(self.spark.createDataFrame([(r["landing_date"], r["m"], batch_id) for r in per_date], HOURLY_MARK),
-                    "hourly_marks")
+        _write_part(parts, self.p["hourly_parts"], batch_id)
+        _write_part(dropped, self.p["hourly_late"], batch_id)
+        _write_part(self.spark.createDataFrame([(r["landing_date"], r["m"]) for r in per_date],
+                                               "landing_date date, max_ts timestamp_ntz"), self.p["hourly_marks"], batch_id)
 
 
-def start_hourly_metrics(lines: DataFrame, root: str, master: DataFrame,
+def start_hourly_metrics(lines: DataFrame, root: str, read_landing: ReadLanding,
                          trigger: dict | None = None) -> StreamingQuery:
-    agg = HourlyAggregator(lines.sparkSession, root, master)
+    agg = HourlyAggregator(lines.sparkSession, root, read_landing)
     return (lines.writeStream.foreachBatch(agg)
             .option("checkpointLocation", f"{_paths(root)['checkpoints']}/hourly")
             .trigger(**(trigger or {"availableNow": True})).start())
