@@ -108,10 +108,7 @@ def test_adaptive_limits_follow_the_source(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(200))
 
 
-def test_repeated_strings_are_cut(docs, nothing):
-    rows = repeats.remove_repeats(docs).collect()
-    assert len(rows) == len(sample_rows())
-    texts = [(r[1] or "").encode() for r in sample_rows()]
+def assert_repeats_are_cut(rows, texts):
     seen = collections.Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     for r in rows:
         data = (r["text"] or "").encode()
@@ -121,9 +118,29 @@ def test_repeated_strings_are_cut(docs, nothing):
                 cut[i:i + 400] = b"\1" * 400
         assert bytes(r["kept"]) == bytes(b for b, c in zip(data, cut) if not c)
         assert r["n_removed"] == sum(cut) and r["n_spans"] == len(re.findall(b"\1+", bytes(cut)))
+
+
+def test_repeated_strings_are_cut(docs, nothing):
+    rows = repeats.remove_repeats(docs).collect()
+    assert len(rows) == len(sample_rows())
+    assert_repeats_are_cut(rows, [(r[1] or "").encode() for r in sample_rows()])
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_a_word_unique_to_a_repetitive_text_stays(spark):
+    """Made-up texts that say one sentence 30 times, and copies in which one word is replaced."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    texts = []
+    for _ in range(20):
+        said = [" ".join(word() for _ in range(12)) + ". "] * 30
+        changed = [*said[:15], word() + said[15][7:], *said[16:]]
+        texts += ["".join(said), "".join(changed)]
+    rows = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    assert_repeats_are_cut(rows, [t.encode() for t in texts])
+
+
 def test_near_duplicate_groups(spark, docs, nothing):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == len(sample_rows())

@@ -11,9 +11,9 @@ and a bucket is left alone once its members are known to be equal or alone.
 To keep the shuffled data small, neighbouring positions travel as one run: all
 strings whose smallest q-gram pointer is the same. Equal strings have the same
 smallest pointer, so they are only ever found in runs of the same bucket.
-Runs with equal content are repeats as a whole. Where a bucket holds different
-contents, one run of each is split again with longer q-grams, down to single
-strings.
+Runs with equal content, summed up over all their strings, are repeats as a
+whole. Where a bucket holds different contents, one run of each is split again
+with longer q-grams, down to single strings.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def runs_of(text: bytes, start: int, count: int, gram: int) -> tuple[np.ndarray,
     anchors = smallest_within(grams, LENGTH - gram + 1)
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     last = np.concatenate([first[1:], [count]]) - 1
-    content = (mixed(strings[first] * _ODD2 + strings[last]) + (last - first).astype(np.uint64)
+    # Every string counts: in text that repeats itself a run is far longer than its two end strings.
+    content = (np.add.reduceat(mixed(strings), first) + (last - first).astype(np.uint64)
                if gram < LENGTH else np.zeros(len(first), np.uint64))
     ordered = np.sort(strings)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
