@@ -108,6 +108,15 @@ def test_adaptive_limits_follow_the_source(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(200))
 
 
+def test_many_bad_documents_do_not_lift_their_limit(spark):
+    """Made-up sources in which a tenth to almost half of the documents are full of symbols."""
+    prose = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+    share = {"s0": 0.12, "s1": 0.3, "s2": 0.45}
+    rows = [(1000 * n + i, prose(i) + " <<<<>>>>" * 8 * (i < 60 * bad), "en", s) for n, (s, bad) in enumerate(share.items()) for i in range(60)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows if "<" not in r[1]}
+
+
 def assert_repeats_are_cut(rows, texts):
     seen = collections.Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     for r in rows:

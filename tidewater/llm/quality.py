@@ -3,8 +3,10 @@
 Two fixed rules drop documents that hold next to nothing or mostly repeat
 themselves. All other limits are learnt: for each measure, a quantile sketch
 per language and source describes what is usual there, and a document is
-dropped when it lies far outside that range. Sketches merge, so a language and
-source with few documents borrows the merged sketch of the whole corpus.
+dropped when it lies far above that range. The range is taken from the half of
+the documents below the median, which bad ones with their high values do not
+reach until they are the majority. Sketches merge, so a language and source
+with few documents borrows from the merged sketch of the whole corpus.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ MAX_REPEATED_PERCENT = 20
 
 #: Measures with an adaptive upper limit, and the least spread that counts as usual for each.
 MEASURES = {"word_length": 3.0, "symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.15}
-#: A document may lie this many spreads (90th percentile less median) above the median.
+#: A document may lie this many spreads (median less 10th percentile) above the median.
 SPREADS = 4.0
-#: Languages and sources with fewer documents use the limits of the whole corpus.
+#: Languages and sources with fewer documents use the limits of the whole corpus; in the spread of
+#: the others the corpus counts as much as this many documents.
 MIN_GROUP = 50
 
 
@@ -81,9 +84,13 @@ def quality_limits(measured: DataFrame) -> DataFrame:
     corpus = groups.agg(*[F.kll_merge_agg_double(m).alias(f"{m}_corpus") for m in MEASURES])
 
     def limit(measure: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(measure)).otherwise(F.col(f"{measure}_corpus"))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.9))
-        return (middle + SPREADS * F.greatest(high - middle, F.lit(MEASURES[measure] / SPREADS))).alias(f"{measure}_limit")
+        (own, own_low), (common, common_low) = (
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.1)] for sketch in (measure, f"{measure}_corpus"))
+        large = F.col("n") >= MIN_GROUP
+        blended = (F.col("n") * (own - own_low) + MIN_GROUP * (common - common_low)) / (F.col("n") + MIN_GROUP)
+        spread = F.when(large, blended).otherwise(common - common_low)
+        return (F.when(large, own).otherwise(common)
+                + SPREADS * F.greatest(spread, F.lit(MEASURES[measure] / SPREADS))).alias(f"{measure}_limit")
 
     return groups.join(F.broadcast(corpus)).select(  # one row of four sketches
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m) for m in MEASURES])
