@@ -266,6 +266,21 @@ def test_chat_roles_are_recovered(spark):
     assert chat.write_transcripts(frame.limit(0)).count() == 0
 
 
+def test_stored_turns_keep_their_text_and_role(spark):
+    """Made-up chat turns with lines that look like speakers, and a long conversation that the assistant opens."""
+    turns = [(c, t, "user" if t % 2 == 0 else "assistant", f"text {c} {t}") for c in range(30) for t in range(4)]
+    said = [("user", "Which?\na) yes\n\nQ: or no"), ("assistant", "**Answer**: 5\n\nme: too\n<|user|> x"), ("assistant", "Answer: 6"), ("user", "ok")]
+    turns += [(40, t, *turn) for t, turn in enumerate(said)]
+    turns += [(41, t, None if t in (512, 513) else "assistant" if t % 2 == 0 else "user", f"line {t}") for t in range(516)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    parsed = {(r["conv_id"], r["part"]): r["p"] for r in chat.write_transcripts(frame).select(
+        "conv_id", "part", chat.canonical_turns(F.col("transcript"), chat.train_role_model(frame), F.col("context")).alias("p")).collect()}
+    assert len(parsed) == 33
+    assert parsed[40, 0]["rendered"] == "\n".join([
+        f"<|user|>\n{said[0][1]}", f"<|assistant|>\n{said[1][1]}\n\n{said[2][1]}", "<|user|>\nok"])
+    assert parsed[41, 1]["roles"] == ["assistant", "user"] * 2
+
+
 def test_digest_of_kept_bytes_is_plain_sha256(docs):
     row = repeats.remove_repeats(docs.where("doc_id = 1")).select("text", F.sha2("kept", 256).alias("d")).first()
     assert row["d"] == hashlib.sha256(row["text"].encode()).hexdigest()

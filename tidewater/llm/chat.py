@@ -6,6 +6,10 @@ states are the roles: a line's sign combines its speaker marker, its length
 and whether an empty line comes before it. Viterbi's algorithm finds the most
 likely roles, and each speaker's lines become one turn.
 
+Stored turns are written so that nothing in their text is taken for a speaker:
+each starts with its role, or an empty one, as ``<|role|>``, and its further
+lines start with ``LITERAL``. Such roles are certain.
+
 The model's probabilities are counted on turns whose role is known.
 """
 
@@ -14,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,20 +32,46 @@ SPEAKERS = {
     "user": "user", "human": "user", "question": "user", "q": "user", "me": "user", "customer": "user",
     "assistant": "assistant", "ai": "assistant", "bot": "assistant", "answer": "assistant", "a": "assistant", "agent": "assistant",
 }
-MARKER = re.compile(r"\s*(?:[#*\[<|(]+\s*)?(" + "|".join(sorted(SPEAKERS, key=len, reverse=True)) + r")(?:\s*[*\]>|)]+\s*:?|\s*:)[*\s]*", re.I)
+#: A marker at the start of a line; "a) yes" and "(a) yes" are items of a list.
+MARKER = re.compile(r"\s*(?!\(?[aq]\)(?!\s*:))(?:[#*\[<|(]+\s*)?(" + "|".join(sorted(SPEAKERS, key=len, reverse=True)) + r")(?:\s*[*\]>|)]+\s*:?|\s*:)[*\s]*", re.I)
+#: Start of a stored turn, and of each further line of its text.
+STORED, LITERAL = re.compile(r"<\|(" + "|".join(ROLES) + r"|)\|>"), "\x1f"
 LONG_LINE = 200
 #: Turns of a conversation that are read together; a longer one is parsed in parts of this many.
 PART_TURNS = 512
+#: Turns of the part before that are read again as context.
+CONTEXT_TURNS = 128
+
+
+class Sign(NamedTuple):
+    """What a line shows of its speaker."""
+
+    role: str  # named by a marker, or empty
+    certain: bool  # whether the role is a stored one
+    same: bool  # whether the line can only belong to the speaker before
+    long: bool
+    gap: bool  # whether an empty line comes before
+
 
+def read_line(line: str, gap: bool) -> tuple[Sign, str]:
+    """A line's sign and its text without markers."""
+    if line.startswith(LITERAL):
+        return Sign("", False, True, False, False), line[len(LITERAL):]
+    stored = STORED.match(line)
+    text = line[stored.end():] if stored else line
+    if stored and stored[1]:
+        return Sign(stored[1], True, False, len(text) > LONG_LINE, gap), text
+    found = MARKER.match(text)
+    return (Sign(SPEAKERS[found[1].lower()] if found else "", False, not line.strip(), len(text) > LONG_LINE, gap),
+            text[found.end():] if found else text)
 
-def line_signs(lines: list[str]) -> list[tuple[str, bool, bool]]:
-    """For each line: the role its marker names (or an empty string), whether it is long, whether a gap comes before it."""
-    signs, gap = [], True
+
+def read_lines(lines: list[str]) -> list[tuple[Sign, str]]:
+    read, gap = [], True
     for line in lines:
-        found = MARKER.match(line)
-        signs.append((SPEAKERS[found[1].lower()] if found else "", len(line) > LONG_LINE, gap))
-        gap = not line.strip()
-    return signs
+        read.append(read_line(line, gap))
+        gap = not line.startswith(LITERAL) and not line.strip()
+    return read
 
 
 class RoleModel:
@@ -54,19 +85,22 @@ class RoleModel:
         # Without a gap or marker the speaker goes on; with a gap the next turn may begin.
         stay = np.log(np.where(np.eye(3, dtype=bool), 0.98, 0.01))
         self.move = {True: turn, False: stay}
+        self.only = np.where(np.eye(3, dtype=bool), 0.0, -np.inf)
         size = {r: sum(long_turns.get((r, x), 0) for x in (False, True)) for r in ROLES}
         self.long = {x: np.array([share(long_turns.get((r, x), 0), size[r], 2) for r in ROLES]) for x in (False, True)}
         self.marker = {m: np.log([0.94 if m == r else 0.02 for r in ROLES]) for m in ROLES} | {"": np.zeros(3)}
 
-    def roles(self, signs: list[tuple[str, bool, bool]]) -> list[str]:
-        """The most likely role of every line, by Viterbi's algorithm."""
-        back, score = [], self.start
-        for i, (marker, long, gap) in enumerate(signs):
+    def roles(self, signs: list[Sign], begins: bool = True) -> list[str]:
+        """The most likely role of every line, by Viterbi's algorithm; ``begins``: the conversation starts here."""
+        back, score = [], self.start if begins else np.zeros(3)
+        for i, sign in enumerate(signs):
             if i:
-                paths = score[:, None] + self.move[gap or bool(marker)]
+                paths = score[:, None] + (self.only if sign.same else self.move[sign.gap or bool(sign.role)])
                 back.append(paths.argmax(axis=0))
                 score = paths.max(axis=0)
-            score = score + self.marker[marker] + (self.long[long] if gap else 0)
+            score = score + (self.only[ROLES.index(sign.role)] if sign.certain else self.marker[sign.role])
+            if sign.gap and not sign.same:
+                score = score + self.long[sign.long]
         state = int(score.argmax()) if signs else 0
         path = [state]
         for step in reversed(back):
@@ -75,14 +109,19 @@ class RoleModel:
         return [ROLES[s] for s in reversed(path)][:len(signs)]
 
 
-def parse_transcript(text: str, model: RoleModel) -> list[tuple[str, str]]:
-    """The turns of a transcript as ``(role, text)``; markers are taken off, neighbouring turns of a role joined."""
-    lines = text.split("\n")
+def parse_transcript(text: str, model: RoleModel, context: str | None = None) -> list[tuple[str, str]]:
+    """The turns of a transcript as ``(role, text)``; markers are taken off, neighbouring turns of a role joined.
+
+    ``context`` is what was said just before; it helps to find the roles and is not returned.
+    """
+    before = [] if context is None else [*context.split("\n"), ""]
+    read = read_lines(before + text.split("\n"))
+    roles = model.roles([sign for sign, _ in read], begins=context is None)
     turns: list[tuple[str, list[str]]] = []
-    for line, (marker, _, _), role in zip(lines, signs := line_signs(lines), model.roles(signs)):
+    for (_, line), role in list(zip(read, roles))[len(before):]:
         if not turns or turns[-1][0] != role:
             turns.append((role, []))
-        turns[-1][1].append(line[MARKER.match(line).end():] if marker else line)
+        turns[-1][1].append(line)
     joined = [(role, "\n".join(body).strip()) for role, body in turns]
     return [turn for turn in joined if turn[1]]
 
@@ -103,29 +142,42 @@ def train_role_model(turns: DataFrame) -> RoleModel:
 
 
 def write_transcripts(turns: DataFrame) -> DataFrame:
-    """Plain transcripts of stored turns: ``conv_id, part, transcript``.
+    """Transcripts of stored turns: ``conv_id, part, transcript, context``.
 
-    Turns stand in order with an empty line between them, and a marker where
-    the role is known. Rows that are equal in all columns count once; turns
-    without a number come first. A conversation has a part for every
-    ``PART_TURNS`` turn numbers.
+    Turns stand in order with an empty line between them. Rows that are equal
+    in all columns count once; turns without a number come first. A
+    conversation has a part for every ``PART_TURNS`` turn numbers; ``context``
+    holds the last turns of the part before, null if there are none.
     """
-    marked = F.concat(F.coalesce(F.concat(F.initcap("role"), F.lit(": ")), F.lit("")), F.coalesce("text", F.lit("")))
-    rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    return rows.groupBy("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part")).agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("turn", marked.alias("marked")))), lambda t: t["marked"]), "\n\n").alias("transcript"))
-
-
-def canonical_turns(transcript: Column, model: RoleModel) -> Column:
+    stored = F.try_element_at(F.create_map(*[F.lit(x) for pair in SPEAKERS.items() for x in pair]), F.lower("role"))
+    other = F.when(stored.isNull(), F.concat(F.initcap("role"), F.lit(": ")))
+    marked = F.concat(F.lit("<|"), F.coalesce(stored, F.lit("")), F.lit("|>"), F.coalesce(other, F.lit("")),
+                      F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit("\n" + LITERAL)))
+    number = F.coalesce("turn", F.lit(0))
+    own = F.floor(number / PART_TURNS)
+    parts = F.when(F.pmod(number, F.lit(PART_TURNS)) >= PART_TURNS - CONTEXT_TURNS, F.array(own, own + 1)).otherwise(F.array(own))
+    rows = turns.select("conv_id", "turn", "role", "text").distinct().select(
+        "conv_id", "turn", marked.alias("marked"), own.alias("own"), F.explode(parts).alias("part"))
+
+    def written(which: Column) -> Column:
+        return F.array_join(F.transform(F.sort_array(F.collect_list(F.when(which, F.struct("turn", "marked")))), lambda t: t["marked"]), "\n\n")
+
+    here = F.col("own") == F.col("part")
+    return rows.groupBy("conv_id", "part").agg(
+        written(here).alias("transcript"), F.when(F.count_if(~here) > 0, written(~here)).alias("context"),
+        F.count_if(here).alias("n_own")).where("n_own > 0").drop("n_own")
+
+
+def canonical_turns(transcript: Column, model: RoleModel, context: Column | None = None) -> Column:
     """Parsed turns of a transcript: ``roles``, and ``rendered`` with every turn as ``<|role|>`` and its text.
 
     A null or empty transcript has no turns and renders as empty text.
     """
     @F.pandas_udf("roles array<string>, rendered string")
-    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            parsed = [parse_transcript(t, model) for t in texts]
+    def parse(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, before in batches:
+            parsed = [parse_transcript(t, model, c if isinstance(c, str) else None) for t, c in zip(texts, before)]
             yield pd.DataFrame({"roles": [[r for r, _ in turns] for turns in parsed],
                                 "rendered": ["\n".join(f"<|{r}|>\n{t}" for r, t in turns) for turns in parsed]})
 
-    return parse(F.coalesce(transcript, F.lit("")))
+    return parse(F.coalesce(transcript, F.lit("")), F.lit(None).cast("string") if context is None else context)

@@ -99,5 +99,6 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as canonical turns, with roles recovered where a turn has none."""
     turns = read_table(spark, folder, "conversations")
-    parsed = write_transcripts(turns).withColumn("parsed", canonical_turns(F.col("transcript"), train_role_model(turns)))
+    parsed = write_transcripts(turns).withColumn("parsed", canonical_turns(
+        F.col("transcript"), train_role_model(turns), F.col("context")))
     return parsed.select("conv_id", "part", F.size("parsed.roles").alias("n_turns"), "parsed.roles", "parsed.rendered")
