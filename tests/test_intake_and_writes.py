@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -85,3 +86,15 @@ def test_readings_of_a_date_come_from_few_partitions(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "event_date" in plan.split("PartitionFilters:")[1].split("]")[0] and found.count() == wh.read("silver").count()
     assert "unit" in wh.read("bronze").columns
+
+
+def test_tables_older_than_their_notes_are_read_whole(spark, tmp_path):
+    landing = edge_landing(spark)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    DailyJob(wh, landing, LENIENT_GATE).run(D1)
+    shutil.copytree(wh.root, tmp_path / "old", ignore=shutil.ignore_patterns("_notes"))
+    old = Warehouse(spark, str(tmp_path / "old"))
+    DailyJob(old, landing, LENIENT_GATE).run(D2)
+    held = old.read("silver").where(f"logical_date = '{D1}'").count()
+    assert held > 0 and old.silver_of([D1]).count() == held
+    assert "unit" in wh.read("bronze").columns and set(wh.read("bronze").columns) <= set(old.read("bronze").columns)

@@ -10,11 +10,14 @@ executor recompute from stored files rather than from the whole plan.
 Small notes under ``_notes/`` spare whole-table reads and guard silver: the
 columns that bronze has gained, the event dates that hold each logical date's
 readings, and the staged copy of a silver overwrite that is still under way.
+The first two are completed once from the table itself, which may hold rows
+older than its notes.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,8 @@ from tidewater.sources.tables import LandingData, is_absent
 BRONZE_COLUMNS = ("bronze_columns", "name string")
 SILVER_DAYS = ("silver_days", "event_date date, logical_date date")
 SILVER_PENDING = ("silver_pending", "path string")
+#: Names of the notes that cover their whole table.
+COMPLETE = ("complete", "name string")
 
 
 class Warehouse:
@@ -37,6 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._completed: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{TABLES[table][0]}"
@@ -70,8 +76,36 @@ class Warehouse:
     def _note(self, note: tuple[str, str], rows: list[tuple], mode: str) -> None:
         self.spark.createDataFrame(rows, note[1]).coalesce(1).write.mode(mode).parquet(f"{self.root}/_notes/{note[0]}")
 
-    def bronze_schema(self) -> StructType:
+    def _complete(self, note: tuple[str, str], table: str, fill: Callable[[], None], writing: bool) -> None:
+        """Call ``fill`` once per warehouse, to note what ``table`` held before its notes were kept.
+
+        A table that is absent and not about to be written gets no notes.
+        """
+        if note[0] in self._completed:
+            return
+        if note[0] not in {r["name"] for r in self._notes(COMPLETE).collect()}:
+            if self.exists(table):
+                fill()
+            elif not writing:
+                return
+            self._note(COMPLETE, [(note[0],)], "append")
+        self._completed.add(note[0])
+
+    def _note_stored_columns(self) -> None:
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path("bronze")).columns
+        if gained := [(c,) for c in stored if c not in self.schema("bronze").fieldNames()]:
+            self._note(BRONZE_COLUMNS, gained, "append")
+
+    def _note_days(self, readings: DataFrame) -> None:
+        (readings.select("event_date", "logical_date").distinct().coalesce(1).write.mode("append")
+         .partitionBy("logical_date").parquet(f"{self.root}/_notes/{SILVER_DAYS[0]}"))
+
+    def _complete_days(self, writing: bool) -> None:
+        self._complete(SILVER_DAYS, "silver", lambda: self._note_days(self.read("silver")), writing)
+
+    def bronze_schema(self, writing: bool = False) -> StructType:
         """Bronze's base columns, then the text columns it has gained, then its partition column."""
+        self._complete(BRONZE_COLUMNS, "bronze", self._note_stored_columns, writing)
         *base, date = self.schema("bronze").fields
         gained = sorted({r["name"] for r in self._notes(BRONZE_COLUMNS).collect()})
         return StructType([*base, *[StructField(n, StringType()) for n in gained], date])
@@ -114,7 +148,7 @@ class Warehouse:
         columns (silver is read by logical date, not by its partition column).
         """
         if table == "bronze":
-            known = self.bronze_schema().fieldNames()
+            known = self.bronze_schema(writing=True).fieldNames()
             if new := [(c,) for c in df.columns if c not in known]:
                 self._note(BRONZE_COLUMNS, new, "append")
         col = self.partition_column(table)
@@ -132,8 +166,8 @@ class Warehouse:
         the new partitions are staged and noted first: :meth:`finish_silver`
         repeats the overwrite from there.
         """
-        (readings.select("event_date", "logical_date").distinct().coalesce(1).write.mode("append")
-         .partitionBy("logical_date").parquet(f"{self.root}/_notes/{SILVER_DAYS[0]}"))
+        self._complete_days(writing=True)
+        self._note_days(readings)
         if not self.exists("silver"):
             self.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
             return
@@ -152,6 +186,7 @@ class Warehouse:
 
     def silver_of(self, dates: list) -> DataFrame:
         """Silver rows of the logical ``dates``, read only from the event dates that can hold them."""
+        self._complete_days(writing=False)
         days = self._notes(SILVER_DAYS).where(literal_in("logical_date", dates)).select("event_date").distinct().collect()
         held = F.col("event_date").isNull() | literal_in("event_date", [r[0] for r in days if r[0]])
         return self.read("silver").where(held & literal_in("logical_date", dates))
