@@ -19,8 +19,11 @@ from tidewater.llm.pages import main_text
 from tidewater.llm.personal_data import KINDS, find_personal_data, span_list, train_span_model
 from tidewater.llm.quality import MEASURES, judge_documents, measure_documents, quality_limits
 from tidewater.llm.repeats import remove_repeats
+from tidewater.llm.ranking import rank_documents
 from tidewater.llm.sharding import assign_shards
+from tidewater.llm.shingle_join import group_similar
 from tidewater.llm.simhash import near_duplicates
+from tidewater.llm.spelling import group_variants
 from tidewater.llm.tokens import token_count
 
 
@@ -76,8 +79,8 @@ def list_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = find_personal_data(docs, train_span_model(spark))
-    counts = [F.size(F.filter("strict_spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
-              for n, kind in enumerate(KINDS)]
+    counts = [F.size(F.filter("strict_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("strict_spans")), 256).alias("base_sha256"),
                         span_list(F.col("all_spans")).alias("spans"))
 
@@ -102,3 +105,20 @@ def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     parsed = write_transcripts(turns).withColumn("parsed", canonical_turns(
         F.col("transcript"), train_role_model(turns), F.col("context")))
     return parsed.select("conv_id", "part", F.size("parsed.roles").alias("n_turns"), "parsed.roles", "parsed.rendered")
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with its frequency, near words and usual form."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return group_variants(docs).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under links of 0.8 similarity between sets of five-word shingles."""
+    return group_similar(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return rank_documents(docs, read_table(spark, folder, "benchmark"), k=10)
