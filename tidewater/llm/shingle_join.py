@@ -31,6 +31,8 @@ from tidewater.llm.simhash import connected
 
 #: Odd numbers that spread bits when multiplied modulo 2^64.
 FOLD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+#: Bits of a shingle's hash that place it in the order, below those that say how many documents hold it.
+KEY_BITS = 48
 #: The longest prefix extension, and the cost of comparing two sets in matches counted.
 EXTENSIONS = 6
 COMPARISON = 30
@@ -90,9 +92,10 @@ def needed(size: int, percent: int) -> int:
 
 
 def leading(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles that can be in the prefix, and how many lead the order; -1 if all shingles are the prefix."""
-    lead = shingles[shingles & 1 == 0]
-    return (lead, len(lead)) if len(lead) >= len(shingles) - needed(len(shingles), percent) + EXTENSIONS else (shingles, -1)
+    """Keys of the shingles that can be in the prefix, and how many lead the order; -1 if all shingles are the prefix."""
+    keys = (shingles >> (64 - KEY_BITS)) & ((1 << KEY_BITS) - 1)
+    lead = keys[keys & 1 == 0]
+    return (lead, len(lead)) if len(lead) >= len(keys) - needed(len(keys), percent) + EXTENSIONS else (keys, -1)
 
 
 def count_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -118,20 +121,21 @@ def offered_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return for_each_set(docs, width, rows, "shingle long, set_id long, size int, lead int")
 
 
-def prefix_choice(size: int, lead: int, held: np.ndarray, percent: int) -> tuple[int, int]:
+def prefix_choice(size: int, lead: int, places: np.ndarray, percent: int) -> tuple[int, int]:
     """How many of a set's repeated shingles form its prefix, and how many of them a similar set shares.
 
-    ``held`` counts the documents of those shingles, fewest first. The set's
-    other leading shingles are its own and come before them.
+    ``places`` are their places in the order, rare ones first. The set's other
+    leading shingles are its own and come before them.
     """
     if lead < 0:
-        return len(held), 1
+        return len(places), 1
+    held = 2.0 ** (places >> KEY_BITS)
     costs = {}
     for shared in range(1, EXTENSIONS + 1):
         length = min(len(held), size - needed(size, percent) + shared - (lead - len(held)))
         if length < shared:
             return 0, shared  # nothing similar can exist
-        matches = float(held[:length].sum() - length)
+        matches = held[:length].sum()
         costs[matches + COMPARISON * matches / shared, length] = shared
     (_, length), shared = min(costs.items())
     return length, shared
@@ -140,17 +144,17 @@ def prefix_choice(size: int, lead: int, held: np.ndarray, percent: int) -> tuple
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``set_id, size, shared, shingle`` for every prefix shingle that other documents hold too."""
     repeated = offered_shingles(docs, width, percent).join(count_sets(docs, width, percent), "shingle")
-    sets = repeated.groupBy("set_id", "size", "lead").agg(F.sort_array(F.collect_set(F.struct("held", "shingle"))).alias("repeated"))
+    place = F.shiftleft(F.floor(F.log2("held")), KEY_BITS) + F.col("shingle")
+    sets = repeated.groupBy("set_id", "size", "lead").agg(F.sort_array(F.collect_set(place)).alias("places"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen = [prefix_choice(*row, percent) for row in zip(batch["size"], batch["lead"], batch["held"])]
+            chosen = [prefix_choice(*row, percent) for row in zip(batch["size"], batch["lead"], batch["places"])]
             yield batch[["set_id", "size"]].assign(
                 shared=[shared for _, shared in chosen],
-                prefix=[shingles[:length] for (length, _), shingles in zip(chosen, batch["shingles"])])
+                prefix=[places[:length] & ((1 << KEY_BITS) - 1) for (length, _), places in zip(chosen, batch["places"])])
 
-    chosen = sets.select("set_id", "size", "lead", F.col("repeated.held").alias("held"), F.col("repeated.shingle").alias("shingles")) \
-        .mapInPandas(choose, "set_id long, size int, shared int, prefix array<long>")
+    chosen = sets.mapInPandas(choose, "set_id long, size int, shared int, prefix array<long>")
     return chosen.select("set_id", "size", "shared", F.explode("prefix").alias("shingle"))
 
 
@@ -166,15 +170,17 @@ def candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 def whole_sets(docs: DataFrame, marks: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """All shingles of the sets in ``members``, taken from one document each."""
-    chosen = staged(marks.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "compared-sets")
+    first = marks.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    chosen = staged(first.select("first_id"), "compared-documents")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": batch["text"].map(shingler)})
+            sets = [found for found in map(shingler, batch["text"]) if len(found)]
+            yield pd.DataFrame({"set_id": np.array([set_id(found) for found in sets], dtype=np.int64), "shingles": sets})
 
-    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select("set_id", "text")
-    return texts.mapInPandas(shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select(whole_text().alias("text"))
+    return texts.mapInPandas(shingles, "set_id long, shingles array<long>")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
