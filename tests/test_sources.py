@@ -87,7 +87,7 @@ def test_odd_csv_texts(spark):
     assert got == [
         ("quoted.csv", 1, 'x, "y"\nz', "2"), ("quoted.csv", 2, None, "3"),
         ("short and long.csv", 1, None, "1"), ("short and long.csv", 2, " k ", "2"), ("short and long.csv", 3, None, None),
-        ("stray quotes.csv", 1, '5" pipe', '"open'),
+        ("stray quotes.csv", 1, '5" pipe', "open"),  # as Python's csv module reads it
     ]
 
 
@@ -130,3 +130,23 @@ def test_warehouse_init_is_repeatable(spark, tmp_path):
     wh.init()
     wh.init()
     assert wh.read("gold").count() == 0 and wh.exists("runs") and "event_date" in wh.read("silver").columns
+
+
+def test_parts_of_a_file_number_their_lines_together(spark, tmp_path):
+    root = str(tmp_path / "store")
+    # Made-up files: one long enough for several parts, one with Windows line ends and quoted commas.
+    write(root, "landing/telemetry/2025-03-01/long.csv", "metric_value,device_id\n" + "".join(
+        f"{i},\"M, {i}\"\n" + "\n" * (i % 50 == 0) for i in range(1, 4001)))
+    write(root, "landing/telemetry/2025-03-02/b+c d.csv", "device_id,event_timestamp,metric_name,metric_value,x\r\nM-1,t,\"a \"\"b\"\"\",,7\r\n\r\nM-2\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        parts = spark.read.text(f"{root}/landing", recursiveFileLookup=True).select("_metadata.file_block_start").distinct().count()
+        landing = read_landing_root(spark, root)
+        got = {(r.source_file.rsplit("/", 1)[-1], r.line_no): (r.device_id, r.metric_name, r.metric_value, r.x) for r in landing.lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("long.csv", i): (f"M, {i}", None, str(i), None) for i in range(1, 4001)}
+    assert parts > 5 and got == want | {("b+c d.csv", 1): ("M-1", 'a "b"', None, "7"), ("b+c d.csv", 2): ("M-2", None, None, None)}
+    whole = read_landing_root(spark, root, line_breaks=True)
+    assert {tuple(r) for r in whole.lines.collect()} == {tuple(r) for r in landing.lines.collect()}
