@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ from tidewater.operators.landing import objects_per_date
 from tidewater.operators.master import load_device_master, master_versions
 from tidewater.functions.text import strip_ws
 from tidewater.operators.quality import critical_null, first_delivery, known_devices, orphan_flag
-from tidewater.plans.daily import JobSettings, TaskOutcome, gold_from_silver, run_log_frame, utcnow
+from tidewater.plans.daily import (
+    UNEXPECTED, JobSettings, TaskOutcome, gold_from_silver, length_error, run_log_frame, too_long, unexpected, utcnow,
+)
 from tidewater.plans.warehouse import Warehouse, literal_in
 from tidewater.schemas import MASTER, SILVER_KEY
 from tidewater.sources.landing import csv_lines, telemetry_csv_objects
@@ -108,7 +112,7 @@ class Backfill:
         # then the orphan lookup on those groups only.
         grouped = lines.groupBy("landing_date", strip_ws("device_id").alias("stripped_id"),
                                 critical_null(lines, self.settings.critical_columns).alias("critical_null")) \
-            .agg(F.count("*").alias("n"), F.count_if(reason.isNotNull()).alias("bad"))
+            .agg(F.count("*").alias("n"), F.count_if(reason.isNotNull()).alias("bad"), F.count_if(too_long()).alias("long"))
         known = known_devices(self.landing.master).withColumnRenamed("device_id", "_kid")
         orphan = orphan_flag(F.col("landing_date"), F.col("known_since"), first_delivery(self.landing.master),
                              F.col("critical_null"))
@@ -118,12 +122,13 @@ class Backfill:
             F.sum("bad").cast("bigint").alias("malformed"),
             F.sum(F.when(F.col("critical_null"), F.col("n")).otherwise(0)).cast("bigint").alias("critical"),
             F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("n")).otherwise(0))
-             .cast("bigint").alias("valid_lines"))
+             .cast("bigint").alias("valid_lines"),
+            F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("long")).otherwise(0)).cast("bigint").alias("long_lines"))
         stats = stats.withColumn("rejected_lines", F.col("lines") - F.col("valid_lines"))
         return (dates.join(objs, "logical_date", "left").join(master_rows, "logical_date", "left")
                      .join(stats, "logical_date", "left")
                      .fillna(0, ["csv_objects", "master_rows", "lines", "malformed", "critical",
-                                 "valid_lines", "rejected_lines"]))
+                                 "valid_lines", "rejected_lines", "long_lines"]))
 
     def make_plan(self) -> list[dict]:
         """Collect the per-date table (one row per date) and decide each task's verdict."""
@@ -136,6 +141,7 @@ class Backfill:
             p["bronze_run"] = p["extract_ok"] and p["master_ok"]
             p["bronze_ok"] = p["bronze_run"] and p["malformed"] == 0
             p["gate_ok"] = p["bronze_ok"] and p["lines"] > 0 and p["critical"] / p["lines"] <= thr
+            p["silver_ok"] = p["gate_ok"] and not (self.settings.check_lengths and p["long_lines"])
             plan.append(p)
         self.plan = plan
         return plan
@@ -203,7 +209,7 @@ class Backfill:
 
     def write_silver(self) -> None:
         """Deduplicate the gated dates' valid lines and merge them into stored silver."""
-        gated = self.dates("gate_ok")
+        gated = self.dates("silver_ok")
         if not gated:
             self._winners = None
             return
@@ -246,12 +252,13 @@ class Backfill:
                                        f"quality: null ratio {ratio:.4f} above {thr} on {d}"))
             else:
                 out.append(TaskOutcome("validate_dq", d, started, done, p["valid_lines"], p["rejected_lines"]))
-                out.append(TaskOutcome("load_silver", d, started, done, p["valid_lines"]))
+                out.append(TaskOutcome("load_silver", d, started, done, p["valid_lines"]) if p["silver_ok"] else TaskOutcome(
+                    "load_silver", d, started, done, 0, 0, "FAILED", length_error(p["long_lines"], d)))
         return out
 
     def write_gold(self) -> dict:
         """Rebuild gold for every gated date; returns gold rows per date."""
-        gated = self.dates("gate_ok")
+        gated = self.dates("silver_ok")
         if not gated:
             return {}
         parts = []
@@ -279,7 +286,17 @@ class Backfill:
 
     def gold_outcomes(self, started: dt.datetime, counts: dict) -> list[TaskOutcome]:
         done = utcnow()
-        return [TaskOutcome("refresh_gold", d, started, done, counts.get(d, 0)) for d in self.dates("gate_ok")]
+        return [TaskOutcome("refresh_gold", d, started, done, counts.get(d, 0)) for d in self.dates("silver_ok")]
+
+    @contextmanager
+    def logged(self, task: str, flag: str) -> Iterator[dt.datetime]:
+        """Log an error of a stage as FAILED for every date that it was working on, then let it stop the backfill."""
+        started = utcnow()
+        try:
+            yield started
+        except Exception as error:
+            self.log_outcomes([TaskOutcome(task, d, started, utcnow(), 0, 0, "FAILED", unexpected(error)) for d in self.dates(flag)])
+            raise
 
     def run(self) -> list[TaskOutcome]:
         """Plan, then bronze, silver and gold; run-log rows follow the writes they describe.
@@ -290,16 +307,17 @@ class Backfill:
         """
         t = utcnow()
         self.make_plan()
-        self.write_master()
+        with self.logged("load_master_data", "master_ok"):
+            self.write_master()
         first = self.start_outcomes(t)
-        t = utcnow()
-        self.write_bronze()
+        with self.logged("load_bronze", "bronze_ok") as t:
+            self.write_bronze()
         self.log_outcomes(first + self.bronze_outcomes(t))
-        t = utcnow()
-        self.write_silver()
+        with self.logged("load_silver", "silver_ok") as t:
+            self.write_silver()
         quality = self.silver_outcomes(t)
-        t = utcnow()
-        counts = self.write_gold()
+        with self.logged("refresh_gold", "silver_ok") as t:
+            counts = self.write_gold()
         self.log_outcomes(quality + self.gold_outcomes(t, counts))
         return self.outcomes
 
@@ -324,12 +342,12 @@ def backfill(warehouse: Warehouse, landing: LandingData, start, end,
 
 
 def finished_dates(warehouse: Warehouse, dag_id: str, start, end) -> list[dt.date]:
-    """Dates whose run log shows a final outcome: gold refreshed, or a task failed."""
+    """Dates whose run log shows a final outcome: gold refreshed, or a task failed on the date's own data."""
     s, e = check_range(start, end)
     runs = warehouse.read("runs").where((F.col("dag_id") == dag_id)
                                         & F.col("logical_date").between(F.lit(s), F.lit(e)))
     done = runs.where(((F.col("task_id") == "refresh_gold") & (F.col("status") == "SUCCESS"))
-                      | (F.col("status") == "FAILED"))
+                      | ((F.col("status") == "FAILED") & ~F.coalesce(F.startswith("error_message", F.lit(UNEXPECTED)), F.lit(False))))
     return sorted(r[0] for r in done.select("logical_date").distinct().collect())
 
 

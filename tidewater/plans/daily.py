@@ -6,7 +6,8 @@ failed task stops the later tasks of the date: no CSV object fails extract, a
 malformed field fails the strict bronze load, and the null-ratio gate fails
 quality, leaving bronze loaded but silver and gold untouched. With no valid
 line silver is skipped and gold still runs. Running a date again changes no
-row except batch ids and audit times.
+row except batch ids and audit times. Any other error, such as a full disk, is
+logged as a FAILED task with its message before it stops the job.
 
 Only counts, dates and a few header strings reach the Python process; every
 row stays in Spark.
@@ -16,7 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from tidewater.operators.master import join_master_as_of, load_device_master, ma
 from tidewater.operators.metrics import aggregate_readings
 from tidewater.operators.quality import CRITICAL_COLUMNS, DEFAULT_THRESHOLD
 from tidewater.plans.warehouse import Warehouse
-from tidewater.schemas import GOLD, MASTER, RUN_LOG
+from tidewater.schemas import GOLD, LENGTHS, MASTER, RUN_LOG
 from tidewater.sources.landing import MASTER_PREFIX, TELEMETRY_PREFIX, batch_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -38,12 +41,17 @@ TASKS = ("extract_s3", "load_master_data", "load_bronze", "validate_dq", "load_s
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Settings of the daily job; the prefixes are those of the objects it reads."""
+    """Settings of the daily job; the prefixes are those of the objects it reads.
+
+    With ``check_lengths`` a date whose valid lines break silver's declared
+    lengths fails before anything of it reaches silver.
+    """
 
     dag_id: str = "device_telemetry_daily"
     threshold: float = DEFAULT_THRESHOLD
     critical_columns: tuple = CRITICAL_COLUMNS
     lenient: bool = False
+    check_lengths: bool = False
     landing_prefix: str = TELEMETRY_PREFIX
     master_prefix: str = MASTER_PREFIX
 
@@ -65,6 +73,38 @@ class TaskOutcome:
         return self.status == "SUCCESS"
 
 
+#: Start of the message of a task that an unexpected error stopped; such a date is not finished.
+UNEXPECTED = "unexpected: "
+
+
+def unexpected(error: Exception) -> str:
+    return f"{UNEXPECTED}{type(error).__name__}: {error}"
+
+
+def logs_errors(task: str) -> Callable:
+    """Log an error that escapes a task as its FAILED outcome, then let it stop the job."""
+    def wrap(run: Callable) -> Callable:
+        @wraps(run)
+        def logged(job: DailyJob, date, *args, **kwargs):
+            started = utcnow()
+            try:
+                return run(job, date, *args, **kwargs)
+            except Exception as error:
+                job._outcome(task, as_date(date), started, error=unexpected(error))
+                raise
+        return logged
+    return wrap
+
+
+def too_long(device_id: str = "device_id", metric_name: str = "metric_name") -> F.Column:
+    """Whether a line breaks silver's declared lengths."""
+    return F.coalesce((F.char_length(device_id) > LENGTHS["device_id"]) | (F.char_length(metric_name) > LENGTHS["metric_name"]), F.lit(False))
+
+
+def length_error(n: int, d: dt.date) -> str:
+    return f"silver: {n} valid line(s) over the declared length on {d}"
+
+
 def utcnow() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -106,6 +146,7 @@ class DailyJob:
 
     # -- tasks -----------------------------------------------------------------------
 
+    @logs_errors("extract_s3")
     def extract(self, date) -> tuple[TaskOutcome, DataFrame]:
         """List the date's CSV objects; no object fails the task."""
         d, started = as_date(date), utcnow()
@@ -116,6 +157,7 @@ class DailyJob:
                                  error=f"extract: 0 csv objects under {self.settings.landing_prefix}{d}/"), objects
         return self._outcome("extract_s3", d, started, processed=n), objects
 
+    @logs_errors("load_master_data")
     def load_master(self, date) -> TaskOutcome:
         """Upsert every extract delivered up to the date into the current device table."""
         d, started = as_date(date), utcnow()
@@ -141,6 +183,7 @@ class DailyJob:
         values = [r[0] for r in headers if r[0] is not None]
         return values or None
 
+    @logs_errors("load_bronze")
     def load_bronze(self, date, lenient: bool | None = None) -> TaskOutcome:
         """Replace bronze's partition for the date with the batch, typed, with lineage."""
         d, started = as_date(date), utcnow()
@@ -183,6 +226,7 @@ class DailyJob:
         master = self.landing.master.where(F.col("delivered_on") <= F.lit(d))
         return merge_ops.classify_typed(bronze_ops.typed_from_bronze(rows, self.settings.critical_columns), master)
 
+    @logs_errors("validate_dq")
     def validate(self, date, typed: DataFrame | None = None) -> tuple[TaskOutcome, DataFrame | None]:
         """Null-ratio gate and orphan check; on success the classified lines are kept.
 
@@ -212,20 +256,25 @@ class DailyJob:
         self._valid = classified.where(F.col("status") == "valid")
         return self._outcome("validate_dq", d, started, processed=valid, rejected=n - valid), classified
 
+    @logs_errors("load_silver")
     def upsert_silver(self, date) -> tuple[TaskOutcome, DataFrame | None]:
         """Merge the date's valid lines into silver; skipped when none is valid."""
         d, started = as_date(date), utcnow()
         valid = self._valid if self._valid is not None else \
             self.classify(d).where(F.col("status") == "valid")
-        n = valid.count()
+        counts = valid.agg(F.count("*").alias("n"), F.count_if(too_long()).alias("long")).first()
+        n = counts["n"]
         if n == 0:
             return self._outcome("load_silver", d, started), None
+        if self.settings.check_lengths and counts["long"]:
+            return self._outcome("load_silver", d, started, error=length_error(counts["long"], d)), None
         rows = merge_ops.to_silver(merge_ops.day_winners(valid), F.lit(utcnow()))
         staged_rows = self.wh.stage(rows, "silver-batch")
         self.wh.finish_silver()
         self.wh.replace_silver(merge_ops.merge_silver(self.wh.read("silver"), staged_rows), staged_rows)
         return self._outcome("load_silver", d, started, processed=n), staged_rows
 
+    @logs_errors("refresh_gold")
     def refresh_gold(self, date) -> TaskOutcome:
         """Replace gold's partition for the date from silver rows dated D; empty clears it."""
         d, started = as_date(date), utcnow()
@@ -253,8 +302,8 @@ class DailyJob:
         gate, _ = self.validate(d)
         if not gate.ok:
             return self.outcomes
-        self.upsert_silver(d)
-        self.refresh_gold(d)
+        if self.upsert_silver(d)[0].ok:
+            self.refresh_gold(d)
         return self.outcomes
 
 

@@ -23,6 +23,7 @@ from tidewater.operators import history
 from tidewater.plans import repair
 from tidewater.plans.backfill import Backfill, backfill, backfill_plan_frame
 from tidewater.plans.daily import DailyJob, JobSettings
+from tidewater.plans.named_tables import publish, table_summary
 from tidewater.plans.warehouse import Warehouse
 from tidewater.schemas import SILVER
 from tidewater.session import new_work_dir
@@ -429,6 +430,14 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
                                       "event_timestamp", "metric_name", "metric_value", "reason")
 
 
+def build_named_warehouse(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Fill a warehouse for the range, publish its tables by name and count their rows."""
+    wh = new_warehouse(spark)
+    backfill(wh, read_landing(spark, folder), start, end, JobSettings(check_lengths=True))
+    publish(wh)
+    return table_summary(wh)
+
+
 # -- Stored CSV objects ---------------------------------------------------------------
 
 def csv_landing_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

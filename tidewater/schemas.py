@@ -69,9 +69,20 @@ QUARANTINE = _schema(
     ("reason", StringType()), ("batch_id", StringType()), ("landing_date", DateType()),
 )
 
+#: Device extracts as delivered; the daily job merges them straight into silver, so this table stays empty.
+MASTER_LINES = _schema(
+    ("device_id", StringType()), ("device_type", StringType()), ("location", StringType()),
+    ("owner_id", StringType()), ("active", StringType()), ("source_file", StringType()),
+    ("ingested_at", TimestampNTZType()), ("logical_date", DateType()), ("batch_id", StringType()),
+)
+
+#: The longest texts that silver's columns take, in characters.
+LENGTHS = {"device_id": 100, "metric_name": 200}
+
 TABLES = {
     "bronze": ("bronze/device_telemetry", BRONZE_BASE, "logical_date"),
     "silver": ("silver/device_telemetry", SILVER, "event_date"),
+    "master_lines": ("bronze/master_devices", MASTER_LINES, None),
     "master": ("silver/master_devices", MASTER, None),
     "gold": ("gold/daily_device_metrics", GOLD, "report_date"),
     "runs": ("observability/pipeline_runs", RUN_LOG, "logical_date"),
