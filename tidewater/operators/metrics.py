@@ -9,7 +9,7 @@ of the non-NULL values rounded half up to 14 places (Spark's ``avg`` on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import round_half_up, strip_ws
@@ -108,6 +108,32 @@ def bronze_rows_per_date(bronze: DataFrame) -> DataFrame:
                   .orderBy(F.col("logical_date").desc()))
 
 
+def sensor_drift(metrics: DataFrame, least: int = 10) -> DataFrame:
+    """How each device's metric drifts: the median slope over all pairs of its days (Theil and Sen's estimator).
+
+    A wild day spoils only the pairs it is in, and these are too few to move
+    the median. ``rising_share`` is the share of pairs that rise, level ones
+    counting half. Series of fewer than ``least`` days are left out.
+    """
+    series = metrics.where("avg_value is not null").groupBy("device_id", "metric_name").agg(
+        F.sort_array(F.collect_list(F.struct("report_date", "avg_value"))).alias("points")).where(F.size("points") >= least)
+
+    def pair(early: Column, late: Column) -> Column:
+        rise = late["avg_value"].cast("double") - early["avg_value"].cast("double")
+        return F.struct((rise / F.datediff(late["report_date"], early["report_date"])).alias("slope"),
+                        F.when(late["avg_value"] > early["avg_value"], 1.0).when(late["avg_value"] == early["avg_value"], 0.5).otherwise(0.0).alias("rising"))
+
+    pairs = F.flatten(F.transform("points", lambda late, i: F.transform(F.slice("points", 1, i), lambda early: pair(early, late))))
+    measured = series.select("device_id", "metric_name", "points", pairs.alias("pairs")).select(
+        "device_id", "metric_name", "points", F.sort_array("pairs.slope").alias("slopes"),
+        F.aggregate("pairs.rising", F.lit(0.0), lambda total, share: total + share).alias("rising"))
+    n = F.size("slopes")
+    middle = (F.get("slopes", F.floor((n - 1) / 2).cast("int")) + F.get("slopes", F.floor(n / 2).cast("int"))) / 2
+    return measured.select(
+        "device_id", "metric_name", F.size("points").cast("bigint").alias("days"), F.get("points.report_date", F.lit(0)).alias("first_date"),
+        F.element_at("points.report_date", -1).alias("last_date"), F.round(middle, 9).alias("slope_per_day"), (F.col("rising") / n).alias("rising_share"))
+
+
 def metric_anomalies(metrics: DataFrame, days: int = 14, least: int = 5, limit: float = 3.0) -> DataFrame:
     """Daily averages that lie over ``limit`` standard deviations from the device's own recent days.
 

@@ -22,6 +22,7 @@ from tidewater.operators.reconciliation import reconcile_layers
 from tidewater.operators import history
 from tidewater.plans import repair
 from tidewater.plans.backfill import Backfill, backfill, backfill_plan_frame
+from tidewater.plans import comparison
 from tidewater.plans.daily import DailyJob, JobSettings
 from tidewater.plans.named_tables import publish, table_summary
 from tidewater.plans.warehouse import Warehouse
@@ -445,13 +446,23 @@ def csv_landing_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return compare_objects(read_table(spark, folder, CONTENT_TABLE), read_table(spark, folder, LINES_TABLE))
 
 
-def csv_backfill(spark: SparkSession, folder: str, start: str = "2025-03-10", end: str = DEFAULT_END,
-                 settings: JobSettings = JobSettings()) -> DataFrame:
-    """The gold table after a backfill that reads telemetry and device master from the stored CSV objects."""
+def _csv_backfilled(spark, folder, start, end, settings: JobSettings) -> Warehouse:
     wh = new_warehouse(spark)
     d = landing_from_objects(read_table(spark, folder, CONTENT_TABLE), settings.landing_prefix, settings.master_prefix)
     backfill(wh, wh.stage_landing(d), start, end, settings)
-    return wh.read("gold").select(*GOLD_OUT)
+    return wh
+
+
+def csv_backfill(spark: SparkSession, folder: str, start: str = "2025-03-10", end: str = DEFAULT_END,
+                 settings: JobSettings = JobSettings()) -> DataFrame:
+    """The gold table after a backfill that reads telemetry and device master from the stored CSV objects."""
+    return _csv_backfilled(spark, folder, start, end, settings).read("gold").select(*GOLD_OUT)
+
+
+def compare_warehouses(spark: SparkSession, folder: str, start: str = "2025-03-10", end: str = DEFAULT_END) -> DataFrame:
+    """Partitions that differ between a warehouse as first loaded and one filled from the corrected objects."""
+    before, _ = _backfilled(spark, folder, start, end)
+    return comparison.compare_warehouses(before, _csv_backfilled(spark, folder, start, end, JobSettings()))
 
 
 def reload_corrected_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,3 +508,13 @@ def layer_reconciliation(spark: SparkSession, folder: str, start: str = DEFAULT_
 def metric_anomalies(spark: SparkSession, folder: str, days: int = 14, least: int = 5, limit: float = 3.0) -> DataFrame:
     """Daily device averages that depart sharply from the device's own recent days."""
     return metrics.metric_anomalies(daily_device_metrics(spark, folder), days, least, limit)
+
+
+def gold_source_objects(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """The landing objects whose lines every gold figure of a backfill counts."""
+    return repair.gold_source_objects(read_landing(spark, folder), start, end)
+
+
+def sensor_drift(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """How each device's metric drifts over the weeks, robust to single wild days."""
+    return metrics.sensor_drift(daily_device_metrics(spark, folder), least)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import new_work_dir
 from tidewater.sources.landing import csv_lines
-from tidewater.sources.tables import LINES_TABLE, read_landing, stream_table
-from tidewater.streaming import pipeline
+from tidewater.sources.tables import LINES_TABLE, RUN_LOG_TABLE, read_landing, stream_table
+from tidewater.streaming import deadlines, pipeline
 
 
 def _run(spark: SparkSession, folder: str, start: Callable) -> str:
@@ -55,3 +55,10 @@ def stream_hourly_event_metrics(spark: SparkSession, folder: str) -> DataFrame:
     root = _run(spark, folder, lambda lines, root: pipeline.start_hourly_metrics(
         lines, root, lambda: read_landing(spark, folder)))
     return pipeline.read_hourly_metrics_result(spark, root)
+
+
+def stream_deadline_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for every daily run that was not finished by 06:00, with its open tasks."""
+    root = new_work_dir(spark, "stream")
+    deadlines.start_deadline_alerts(stream_table(spark, folder, RUN_LOG_TABLE), root).awaitTermination()
+    return deadlines.read_deadline_alerts(spark, root)
