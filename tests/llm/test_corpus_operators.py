@@ -70,13 +70,34 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
-def test_drawn_documents_hold_the_taken_words(docs):
-    mixed = mixing.mix_documents(docs.where("doc_id < 100").dropDuplicates(["doc_id"]), block_words=50)
-    want = {r["doc_id"]: r["taken"] for r in mixed.collect() if r["taken"]}
+def test_drawn_documents_are_whole_and_near_the_target(docs):
+    some = docs.where("doc_id < 100").dropDuplicates(["doc_id"]).withColumns({"copy": F.lit("c"), "taken": F.lit("t"), "mix": F.lit("m")})
+    mixed = mixing.mix_documents(some, block_words=50).collect()
+    text, drawn = {r["doc_id"]: r["text"] for r in mixed}, mixing.draw_mix(some, block_words=50)
+    assert drawn.columns == some.columns
     got = collections.Counter()
-    for r in mixing.draw_documents(mixed).collect():
-        got[r["doc_id"]] += len(WORD.findall(r["text"]))
-    assert got == want
+    for r in drawn.collect():
+        assert (r["text"], r["size"], r["copy"], r["taken"], r["mix"]) == (text[r["doc_id"]], "y", "c", "t", "m")
+        got[r["doc_id"]] += 1
+    cut = collections.Counter()
+    for r in mixed:
+        assert abs(got[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2
+        cut[r["source"]] += r["taken"] % r["size"] > 0
+    assert max(cut.values()) <= 1
+    assert mixing.draw_mix(some.limit(0)).count() == 0
+
+
+def test_schedule_points_are_exact_far_out(spark):
+    """Points of slots beyond ten billion still lie exactly one step apart, so a small source is not missed."""
+    bits, start = 36, 40_000_000_000
+    points = [r[0] for r in spark.range(start, start + 64).select(mixing.spread_point(F.col("id"), bits)).collect()]
+    assert points == [int(format(k, f"0{bits}b")[::-1], 2) / 2 ** bits for k in range(start, start + 64)]
+
+
+def test_small_sources_get_all_their_blocks(spark):
+    targets = spark.createDataFrame([(1, 3.0), (2, 99_990.0), (3, 7.0), (4, 0.0)], "source_rank long, target double")
+    words = {r[0]: r[1] for r in mixing.mix_schedule(targets, 10).groupBy("source_rank").sum("words").collect()}
+    assert words == {1: 3, 2: 99_990, 3: 7}
 
 
 def plain_counts(text):
@@ -117,6 +138,15 @@ def test_many_bad_documents_do_not_lift_their_limit(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows if "<" not in r[1]}
 
 
+def test_limits_move_smoothly_with_the_size_of_a_source(spark):
+    """Made-up sources of 49 to 51 documents beside a large one: no jump between their limits."""
+    sizes = {"a": 49, "b": 50, "c": 51, "large": 900}
+    rows = [("en", s, False, 5.0 if s == "large" else 9.0, 0.0, 0.0, 0.0) for s, n in sizes.items() for _ in range(n)]
+    limits = quality.quality_limits(spark.createDataFrame(rows, ["lang", "source", "base_failed", *quality.MEASURES]))
+    of = {r["limit_source"]: r["word_length_limit"] for r in limits.collect()}
+    assert of["a"] < of["b"] < of["c"] < of["a"] + 0.1
+
+
 def assert_repeats_are_cut(rows, texts):
     seen = collections.Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
     for r in rows:
@@ -186,6 +216,33 @@ def test_benchmark_passages_survive_replaced_words(spark, docs, nothing):
     assert decontamination.find_overlaps(nothing, benchmark).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    """Made-up items of four to ten words: found word for word, from nine words on also with one word replaced."""
+    names = [f"expression{i}" for i in range(10)]
+    items = {n: " ".join(names[:n]) for n in (4, 8, 9, 10)} | {2: "of the"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = {1: "So: " + items[4] + " it is", 2: "x " + items[8], 3: items[9] + ".", 4: items[10].replace("expression3", "word"),
+             5: " ".join(names[4:9]), 6: "of the many", 7: items[8].replace("expression3", "word"), 8: None}
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in texts.items()], "doc_id long, text string, shift long, hit_id long")
+    found = collections.defaultdict(set)
+    for r in decontamination.find_overlaps(docs, benchmark).collect():
+        found[r["doc_id"]].add(r["item_id"])
+    assert found == {1: {4}, 2: {4, 8}, 3: {4, 8, 9, 10}, 4: {9, 10}}
+    assert sorted(r["doc_id"] for r in decontamination.remove_overlaps(docs, benchmark).collect()) == [5, 6, 7, 8]
+
+
+def test_extra_columns_survive(spark):
+    """Columns named like the ones that operators work with come out unchanged."""
+    extra = ("shift", "cuts", "cut", "copy", "words", "score", "n")
+    docs = spark.createDataFrame([(i, f"text {i} " + "some words and more " * i, "en", "s", *extra) for i in range(8)],
+                                 ["doc_id", "text", "lang", "source", *extra])
+    benchmark = spark.createDataFrame([(1, "not in there at all, a sentence of ten words")], "item_id long, text string")
+    for result in (quality.keep_good_documents(docs), simhash.keep_one_of_each(docs), decontamination.remove_overlaps(docs, benchmark),
+                   mixing.draw_mix(docs), sharding.assign_shards(docs), repeats.remove_repeats(docs)):
+        rows = result.select(*extra).distinct().collect()
+        assert [tuple(r) for r in rows] in ([extra], [])
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
@@ -252,6 +309,23 @@ def test_main_text_of_pages(spark):
     assert got[:4] == [want, "", "", want]
 
 
+@pytest.mark.parametrize("extra", [
+    "<div class=ad>Buy this. {}</div>", "<aside><p>By the way. {}</p></aside>", "<aside>Aside.</aside>",
+    "<section class=comments><p>First!</p><p>{}</p></section>", "<div id=comments><div><p>{}</p></div></div>"])
+def test_parts_beside_the_text_stay_out_of_an_article(extra):
+    """Made-up pages with adverts, asides and comments inside the article."""
+    prose = "A sentence of the article tells more about its subject. " * 3
+    page = f"<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{prose}</p>{extra.format(prose)}<p>End.</p></article></body>"
+    assert pages.main_text_of(page, pages.ContentModel()) == f"Title\n\n{prose.strip()}\n\nEnd."
+
+
+@pytest.mark.parametrize("page", ["{}", "<body>{}</body>", "<body><nav><a href=x>Home</a></nav>{}<footer>us</footer></body>",
+                                  "<body><div><div>{}</div></div></body>"])
+def test_text_without_blocks_is_kept(page):
+    prose = "A page may hold its text without any paragraph. " * 3
+    assert pages.main_text_of(page.format(prose), pages.ContentModel()) == prose.strip()
+
+
 def test_chat_roles_are_recovered(spark):
     """Made-up chat turns; some have lost their role."""
     turns = [(c, t, "user" if t % 2 == 0 else "assistant", f"text {c} {t}") for c in range(30) for t in range(4)]

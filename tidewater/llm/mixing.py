@@ -2,10 +2,10 @@
 
 Every source gets a word target. Its documents, in shuffled order, form one
 long stream that is cut into blocks of equal word count. A low-discrepancy
-schedule decides the order in which the mix draws from the sources: point
-``frac(k * golden ratio)`` falls into one source's share of the unit interval,
-and the source's n-th point takes its n-th block, starting over when the
-stream is used up.
+schedule decides the order in which the mix draws from the sources: the k-th
+van der Corput point falls into one source's share of the unit interval, and
+the source's n-th point takes its n-th block, starting over when the stream is
+used up.
 """
 
 from __future__ import annotations
@@ -15,15 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WORD, staged, whole_text, words
+from tidewater.llm.common import WORD, free_name, staged, whole_text, words
 
-GOLDEN = 0.6180339887498949
 #: The stream of a source is put together from this many hash ranges, each ordered by itself.
 STREAM_PARTS = 4096
 #: Cells or slots that are joined and ranked together.
 STRETCH = 1024
-#: Golden-ratio points made per scheduled block; three per block reach even the smallest share.
-POINTS_PER_BLOCK = 3
+
+
+def spread_point(slot: Column, bits: int) -> Column:
+    """The slot's van der Corput point: its lowest ``bits`` bits in reverse order, as a binary fraction.
+
+    The first ``2 ** bits`` points lie at equal distances, and up to 53 bits each is exact.
+    """
+    reverse = F.reverse(F.lpad(F.bin(slot), bits, "0"))
+    return F.conv(reverse, 2, 10).cast("double") / F.lit(float(2 ** bits))
 
 
 def word_count(text: Column) -> Column:
@@ -73,8 +79,10 @@ def mix_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     # stretch of cells, so a large source's points spread over many join keys.
     shares = shares.withColumn("cells", F.explode(F.sequence(
         F.floor((F.col("upto") - F.col("blocks")) / STRETCH), F.floor((F.col("upto") - 1) / STRETCH))))
-    cell = F.floor(F.pmod((F.col("id") + 1) * GOLDEN, F.lit(1.0)) * total)
-    points = targets.sparkSession.range(total * POINTS_PER_BLOCK).select(F.col("id").alias("slot"), cell.alias("cell"))
+    # At least two evenly spaced points for each cell reach even the smallest share.
+    bits = int(2 * total).bit_length()
+    cell = F.floor(spread_point(F.col("id"), bits) * total)
+    points = targets.sparkSession.range(2 ** bits if total else 0).select(F.col("id").alias("slot"), cell.alias("cell"))
     dealt = points.withColumn("cells", F.floor(F.col("cell") / STRETCH)).join(shares, "cells").where(
         "cell >= upto - blocks and cell < upto").withColumn("stretch", F.floor(F.col("slot") / STRETCH))
 
@@ -90,18 +98,8 @@ def mix_schedule(targets: DataFrame, block_words: int) -> DataFrame:
         F.least(F.lit(block_words), F.col("wanted") - block * block_words).alias("words"))
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
-                  block_words: int = 2000) -> DataFrame:
-    """Say for each document how many of its words the mix takes.
-
-    Adds ``size`` (words; null text: 0), ``source_size``, ``target`` (words the
-    mix wants from the document's source) and ``taken`` (words it takes from
-    the document, repeats counted, at most ``most`` times ``size``). Columns of
-    these names are replaced. Needs ``doc_id``, ``text`` and ``source``; a null
-    source is a source of its own. Rows that are equal in all three share their
-    words evenly, rounded down. No rows give no rows.
-    """
-    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
+def with_mix(docs: DataFrame, mix: str, weights: Sequence[float], share: float, most: int, block_words: int) -> DataFrame:
+    """Add the column ``mix``, a struct of ``size, source_size, target, taken``; see ``mix_documents``."""
     text_hash = F.xxhash64("text")
     sized = staged(docs.select("doc_id", "source", text_hash.alias("text_hash"), word_count(whole_text()).alias("size"))
                    .groupBy("doc_id", "source", "text_hash", "size").agg(F.count("*").alias("copies"))
@@ -136,9 +134,41 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
         *[F.col(c).alias(f"mix_{c}") for c in ("doc_id", "source", "text_hash", "size", "source_size", "target")],
         F.floor(F.coalesce("drawn", F.lit(0)) / F.col("copies")).alias("mix_taken"))
     drawn = staged(drawn, "mix-drawn")
+    parts = F.struct(*[drawn[f"mix_{c}"].alias(c) for c in ("size", "source_size", "target", "taken")])
     return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["mix_doc_id"]) & docs["source"].eqNullSafe(drawn["mix_source"])
                      & (F.xxhash64(docs["text"]) == drawn["mix_text_hash"])).select(
-        *[docs[c] for c in kept], *[F.col(f"mix_{c}").alias(c) for c in ("size", "source_size", "target", "taken")])
+        *[docs[c] for c in docs.columns], parts.alias(mix))
+
+
+def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+                  block_words: int = 2000) -> DataFrame:
+    """Say for each document how many of its words the mix takes.
+
+    Adds ``size`` (words; null text: 0), ``source_size``, ``target`` (words the
+    mix wants from the document's source) and ``taken`` (words it takes from
+    the document, repeats counted, at most ``most`` times ``size``). Columns of
+    these names are replaced. Needs ``doc_id``, ``text`` and ``source``; a null
+    source is a source of its own. Rows that are equal in all three share their
+    words evenly, rounded down. No rows give no rows.
+    """
+    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
+    mix = free_name(docs, "mix")
+    return with_mix(docs, mix, weights, share, most, block_words).select(*kept, f"{mix}.*")
+
+
+def draw_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+             block_words: int = 2000) -> DataFrame:
+    """Carry out a mix: each document whole, as often as the mix takes it, all columns unchanged.
+
+    The mix may end inside a document. That one counts as taken if at least
+    half of its words are, so a source misses its target by at most half a
+    document; rows that are equal in id, source and text are rounded alike.
+    Documents without words are left out.
+    """
+    mix = free_name(docs, "mix")
+    times = F.round(F.col(f"{mix}.taken") / F.col(f"{mix}.size")).cast("int")
+    return with_mix(docs, mix, weights, share, most, block_words).where(F.col(f"{mix}.taken") > 0).withColumn(
+        mix, F.explode(F.array_repeat(F.lit(1), times))).drop(mix)
 
 
 def draw_documents(mixed: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("head title script style noscript template textarea select button svg iframe object".split())
 #: An opening tag of these ends an open element of the same kind (a paragraph ends at any block).
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
+#: Blocks that stand beside the main text, those that divide a page, and those that hold text themselves.
+SIDE, PARTS = frozenset("aside footer form header nav".split()), frozenset("article body div html main section".split())
+PROSE = frozenset("#text blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 GOOD_NAME = re.compile(r"article|content|entry|main|post|story|body", re.I)
 BAD_NAME = re.compile(
     r"\bads?\b|advert|banner|breadcrumb|comment|cookie|consent|footer|form|header|login|menu|\bnav|newsletter|notice|popup"
@@ -49,6 +52,16 @@ class Node:
                          (("size", size), ("links", 2 * link_chars > len(text))))
 
 
+def bonds_of(nodes: list[Node]) -> list[str]:
+    """What ties each node to its parent; every kind has potentials of its own."""
+    beside, bonds = [], []
+    for i, node in enumerate(nodes):
+        parent = nodes[node.parent]
+        bonds.append("side" if i and beside[node.parent] else "prose" if node.tag in PROSE and parent.tag in PARTS else "part")
+        beside.append(bonds[i] == "side" or node.tag in SIDE or ("name", "bad") in node.features)
+    return bonds
+
+
 class PageTree(HTMLParser):
     """Nodes of a page in page order; a parent always comes before its children."""
 
@@ -119,18 +132,30 @@ class PageTree(HTMLParser):
                 self.link_chars += len(data)
 
 
-def labelled_pages() -> Iterator[tuple[str, str]]:
-    """Made-up pages with their labels: in the label page every content element has the attribute ``role=content``."""
+def labelled_pages() -> Iterator[list[tuple[str, bool]]]:
+    """Made-up pages as pieces of markup, each with whether its elements and text are content.
+
+    Adverts, asides and comments stand beside the article or inside it, and
+    some pages have their text directly in the body.
+    """
     long, short = "Some sentences of plain prose, one after the other, tell what the page is about. " * 3, "A short line."
     link = '<a href="/x">Another page</a>'
-    bodies = ("article", "main", 'div class="post-content"', 'section id="story"')
+    bodies = ("article", "main", 'div class="post-content"', 'section id="story"', "div")
     menus = (f"<nav><ul><li>{link}</li><li>{link}</li><li>{link}</li></ul></nav>", f'<div class="menu"><p>{link}</p><p>{link}</p></div>')
     extras = (f'<div class="ad">{long}</div>', f"<aside><p>{short}</p><p>{link}</p></aside>", f'<div id="cookie-notice"><p>{long}</p></div>',
-              f"<form><p>{short}</p></form>", f'<section class="comments"><p>{long}</p><p>{short}</p></section>', f'<div class="sidebar"><ul><li>{link}</li></ul></div>')
+              f"<form><p>{short}</p></form>", f'<section class="comments"><p>{long}</p><p>{short}</p></section>', f'<div class="sidebar"><ul><li>{link}</li></ul></div>',
+              f"<aside><p>{long}</p></aside>")
     foot = f"<footer>{short} {link}</footer>", f'<div class="footer"><p>{long}</p></div>'
+    start = f"<h1>{short}</h1><p>{long}</p><p>{short}</p><ul><li>{short}</li></ul>"
+    rest = f"<p>{long} {link}</p><blockquote>{long}</blockquote><p>{short}</p>"
     for body, menu, extra, end in itertools.product(bodies, menus, extras, foot):
-        text = f"<h1>{short}</h1><p>{long}</p><p>{short}</p><ul><li>{short}</li></ul><p>{long} {link}</p><blockquote>{long}</blockquote>"
-        yield f"<body><header><p>{short}</p></header>{menu}{extra}", f"<{body}>{text}</{body.split()[0]}>{end}</body>"
+        head = [("<body>", False), (f"<header><p>{short}</p></header>{menu}", False)]
+        yield [*head, (extra, False), (f"<{body}>{start}{rest}</{body.split()[0]}>", True), (end, False)]
+        yield [*head, (f"<{body}>{start}", True), (extra, False), (f"{rest}</{body.split()[0]}>", True), (end, False)]
+        yield [("<body><div>", False), head[1], (f"<{body}>{start}{rest}</{body.split()[0]}>", True), (f"{extra}</div>{end}", False)]
+    for menu, extra, end in itertools.product(menus, extras, foot):
+        yield [("<body>", False), (menu, False), (f"{long}<br>{long}", True), (extra, False), (long, True), (end, False)]
+        yield [("<body>", False), (menu, False), (start, True), (extra, False), (rest, True), (end, False)]
 
 
 class ContentModel:
@@ -138,19 +163,21 @@ class ContentModel:
 
     def __init__(self) -> None:
         own, pairs, totals = Counter(), Counter(), Counter()
-        for before, rest in labelled_pages():
-            nodes = PageTree(before + rest).nodes
-            first = len(PageTree(before).nodes)
-            state = [False] * len(nodes)
-            for i, node in enumerate(nodes):
-                state[i] = i == first or (i > first and state[node.parent])
+        for pieces in labelled_pages():
+            page, state = "", [False]
+            for piece, content in pieces:
+                page += piece
+                nodes = PageTree(page).nodes
+                state += [content] * (len(nodes) - len(state))
+            for i, (node, bond) in enumerate(zip(nodes, bonds_of(nodes))):
                 for feature in node.features:
                     own[feature, state[i]] += 1
                     totals[feature[0], state[i]] += 1
                 if i:
-                    pairs[state[node.parent], state[i]] += 1
+                    pairs[bond, state[node.parent], state[i]] += 1
         self.own = {f: tuple(math.log((own[f, s] + 0.5) / (totals[f[0], s] + 5)) for s in (False, True)) for f, _ in own}
-        self.pairs = [[(pairs[p, c] + 0.5) / (pairs[p, False] + pairs[p, True] + 1) for c in (False, True)] for p in (False, True)]
+        self.pairs = {bond: [[(pairs[bond, p, c] + 0.5) / (pairs[bond, p, False] + pairs[bond, p, True] + 1)
+                              for c in (False, True)] for p in (False, True)] for bond in ("side", "prose", "part")}
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability that each node is content."""
@@ -160,9 +187,10 @@ class ContentModel:
             odds = max(-40.0, min(40.0, sum(b - a for a, b in logs)))
             belief[1] = 1 / (1 + math.exp(-odds))
             belief[0] = 1 - belief[1] + 1e-18
-        (bb, bc), (cb, cc) = self.pairs
+        bonds = [self.pairs[bond] for bond in bonds_of(nodes)]
         sent = [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
+            (bb, bc), (cb, cc) = bonds[i]
             b, c = up[i]
             sent[i] = bb * b + bc * c, cb * b + cc * c
             parent = up[nodes[i].parent]
@@ -172,6 +200,7 @@ class ContentModel:
         result = [0.0] * len(nodes)
         for i, node in enumerate(nodes):
             if i:
+                (bb, bc), (cb, cc) = bonds[i]
                 # What the parent knows without this child.
                 b, c = (1 - result[node.parent]) / sent[i][0], result[node.parent] / sent[i][1]
                 down[i] = b * bb + c * cb, b * bc + c * cc

@@ -5,8 +5,9 @@ themselves. All other limits are learnt: for each measure, a quantile sketch
 per language and source describes what is usual there, and a document is
 dropped when it lies far above that range. The range is taken from the half of
 the documents below the median, which bad ones with their high values do not
-reach until they are the majority. Sketches merge, so a language and source
-with few documents borrows from the merged sketch of the whole corpus.
+reach until they are the majority. Sketches merge, so every language and source
+borrows from the merged sketch of the whole corpus, the more the fewer
+documents it has.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ MAX_REPEATED_PERCENT = 20
 MEASURES = {"word_length": 3.0, "symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.15}
 #: A document may lie this many spreads (median less 10th percentile) above the median.
 SPREADS = 4.0
-#: Languages and sources with fewer documents use the limits of the whole corpus; in the spread of
-#: the others the corpus counts as much as this many documents.
-MIN_GROUP = 50
+#: In the limits of a language and source, the whole corpus counts as much as this many documents.
+CORPUS_WEIGHT = 50
 
 
 def repeated_words(found: Column) -> Column:
@@ -55,7 +55,10 @@ def repeated_words(found: Column) -> Column:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Add word, symbol, line and repetition counts to each document; a null text counts as empty."""
+    """Add word, symbol, line and repetition counts to each document; a null text counts as empty.
+
+    Columns of the same names are replaced.
+    """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counted = docs.withColumns({"measured_words": words(text), "measured_lines": lines})
@@ -86,11 +89,12 @@ def quality_limits(measured: DataFrame) -> DataFrame:
     def limit(measure: str) -> Column:
         (own, own_low), (common, common_low) = (
             [F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.1)] for sketch in (measure, f"{measure}_corpus"))
-        large = F.col("n") >= MIN_GROUP
-        blended = (F.col("n") * (own - own_low) + MIN_GROUP * (common - common_low)) / (F.col("n") + MIN_GROUP)
-        spread = F.when(large, blended).otherwise(common - common_low)
-        return (F.when(large, own).otherwise(common)
-                + SPREADS * F.greatest(spread, F.lit(MEASURES[measure] / SPREADS))).alias(f"{measure}_limit")
+
+        def blended(of_group: Column, of_corpus: Column) -> Column:
+            return (F.col("n") * of_group + CORPUS_WEIGHT * of_corpus) / (F.col("n") + CORPUS_WEIGHT)
+
+        spread = blended(own - own_low, common - common_low)
+        return (blended(own, common) + SPREADS * F.greatest(spread, F.lit(MEASURES[measure] / SPREADS))).alias(f"{measure}_limit")
 
     return groups.join(F.broadcast(corpus)).select(  # one row of four sketches
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m) for m in MEASURES])

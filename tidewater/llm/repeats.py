@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import staged, whole_text
+from tidewater.llm.common import free_name, staged, whole_text
 
 LENGTH = 400
 #: Bytes of the q-grams that bucket the runs, from the first round to the last.
@@ -168,5 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((b"".join([*kept, data[at:]]), n_removed, n_spans))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(F.col("cut_id")) & (F.xxhash64(docs["text"]) == F.col("cut_hash")), "left")
-    return joined.select(*[docs[c] for c in columns], cut(whole_text(), "cuts").alias("cut")).select(*columns, "cut.*")
+    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["cut_id"]) & (F.xxhash64(docs["text"]) == removed["cut_hash"]), "left")
+    name = free_name(docs, "cut")
+    return joined.select(*[docs[c] for c in columns], cut(F.coalesce(docs["text"], F.lit("")), removed["cuts"]).alias(name)).select(
+        *columns, f"{name}.*")
