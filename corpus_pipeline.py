@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.common import read_table, staged
 from tidewater.llm.decontamination import remove_overlaps
-from tidewater.llm.mixing import draw_documents, mix_documents
+from tidewater.llm.mixing import draw_mix
 from tidewater.llm.quality import keep_good_documents
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.simhash import keep_one_of_each
@@ -34,8 +34,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that the sources reach their target weights."""
-    return draw_documents(mix_documents(docs))
+    """Repeat or leave out whole documents so that the sources reach their target weights."""
+    return draw_mix(docs)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
