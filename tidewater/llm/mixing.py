@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WORD, free_name, staged, whole_text, words
+from tidewater.llm.common import WORD, free_name, staged, whole_text
 
 #: The stream of a source is put together from this many hash ranges, each ordered by itself.
 STREAM_PARTS = 4096
@@ -169,20 +169,3 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     times = F.round(F.col(f"{mix}.taken") / F.col(f"{mix}.size")).cast("int")
     return with_mix(docs, mix, weights, share, most, block_words).where(F.col(f"{mix}.taken") > 0).withColumn(
         mix, F.explode(F.array_repeat(F.lit(1), times))).drop(mix)
-
-
-def draw_documents(mixed: DataFrame) -> DataFrame:
-    """Carry out a mix: repeat or cut each document so that its ``taken`` words remain.
-
-    A document appears once for each full time it is taken and once more with
-    its first ``taken % size`` words, if there are any. ``n_chars``, where the
-    table has it, follows the text.
-    """
-    full = F.floor(F.col("taken") / F.col("size"))
-    copies = mixed.where("taken > 0").withColumn("copy", F.explode(F.sequence(
-        F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-    cut = F.array_join(F.slice(words(whole_text()), F.lit(1), (F.col("taken") % F.col("size")).cast("int")), " ")
-    drawn = copies.withColumn("text", F.when(F.col("copy") <= full, F.col("text")).otherwise(cut))
-    if "n_chars" in mixed.columns:
-        drawn = drawn.withColumn("n_chars", F.length("text").cast(mixed.schema["n_chars"].dataType))
-    return drawn.drop("copy", "size", "source_size", "target", "taken")
