@@ -20,7 +20,7 @@ from tidewater.operators.bronze import typed_from_lines
 from tidewater.operators.master import master_versions
 from tidewater.operators.reconciliation import reconcile_layers
 from tidewater.operators import history
-from tidewater.plans import repair
+from tidewater.plans import late_repairs, repair
 from tidewater.plans.backfill import Backfill, backfill, backfill_plan_frame
 from tidewater.plans import comparison
 from tidewater.plans.daily import DailyJob, JobSettings
@@ -471,6 +471,19 @@ def reload_corrected_dates(spark: SparkSession, folder: str) -> DataFrame:
     return repair.reload_corrected_dates(wh, d, read_table(spark, folder, CONTENT_TABLE)).select(*GOLD_OUT)
 
 
+def purge_withdrawn_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that the corrected CSV objects no longer hold, with their date and value before and after the purge."""
+    wh, d = _backfilled(spark, folder)
+    rerun = repair.rerun_corrected_dates(wh, d, read_table(spark, folder, CONTENT_TABLE))
+    return late_repairs.purge_withdrawn_readings(wh, d, [date for date, succeeded in rerun.items() if succeeded])
+
+
+def replay_late_devices(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Gold of the dates that gain readings once late devices are known, after a backfill of the range."""
+    wh, d = _backfilled(spark, folder, start, end)
+    return late_repairs.replay_late_devices(wh, d, start, end).select(*GOLD_OUT[:-3], "recovered_count", "device_type", "location")
+
+
 # -- Added jobs ------------------------------------------------------------------------
 
 def device_master_history(spark: SparkSession, folder: str) -> DataFrame:
