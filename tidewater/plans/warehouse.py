@@ -32,6 +32,8 @@ from tidewater.sources.tables import LandingData, is_absent
 BRONZE_COLUMNS = ("bronze_columns", "name string")
 SILVER_DAYS = ("silver_days", "event_date date, logical_date date")
 SILVER_PENDING = ("silver_pending", "path string")
+#: Columns with Parquet Bloom filters: a search for an absent value skips the row groups without reading them.
+LOOKUPS = {"silver": ("device_id",)}
 #: Names of the notes that cover their whole table.
 COMPLETE = ("complete", "name string")
 
@@ -155,7 +157,9 @@ class Warehouse:
         src = df.hint("rebalance", col) if cluster else df
         if sort_by:
             src = src.sortWithinPartitions(col, *sort_by)
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in LOOKUPS.get(table, ())}
         (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
             .partitionBy(col).parquet(self.path(table)))
 
     def replace_silver(self, merged: DataFrame, readings: DataFrame) -> None:
