@@ -289,6 +289,18 @@ def test_personal_data(spark, span_model):
     assert "4111 1111" not in shown and "[phone]" in shown and shown.endswith("end")
 
 
+def test_personal_data_in_other_forms(spark, span_model):
+    """Made-up data without its usual marks is found where the words around it tell, and look-alikes are left alone."""
+    wanted = [("call me on ", "020 7946 0958"), ("my phone is ", "0049 30 123456"), ("write to ", "ann07 at mail dot org"),
+              ("from host ", "2001:db8::1f"), ("fax: ", "01632 960123")]
+    others = ["order 020 7946 0958", "on 2025-03-12 08:15", "it took 12345678 steps", "std::vector and a::b", "look at example.com now",
+              "we met at noon. Then we left", "the hotel 12345678", "version 10.12.3456.7", ":: 12:30:45 ::"]
+    texts = [f"Some words, {before}{value} and the rest" for before, value in wanted] + others
+    found = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["all_spans"]] for r in personal_data.find_personal_data(
+        spark.createDataFrame([(t,) for t in texts], "text string"), span_model).collect()}
+    assert [found[t] for t in texts] == [[value] for _, value in wanted] + [[] for _ in others]
+
+
 def test_span_model_on_fresh_examples(spark, span_model):
     """Held-out accuracy: examples with numbers the training never used."""
     fresh = personal_data.example_texts(spark, 4000).where("id >= 2000").select(

@@ -2,10 +2,12 @@
 
 Strict patterns with checks (address parts, Luhn, digit counts) find the data
 in its usual form; those spans always stay. Loose patterns then propose
-further, overlapping spans: card numbers standing side by side, phone numbers
-without a country code, addresses written out with "(at)". Boosted trees score
-each proposal by its format and by the words around it, and a threshold per
-kind, calibrated on held-out examples, selects the ones to redact.
+further, overlapping spans: card numbers standing side by side, any other run
+of 7 to 12 digits with separators, addresses written out with "at" and "dot",
+IPv6 in full or shortened. Boosted trees score each proposal by its format and
+by the words before it, and a threshold per kind, calibrated on held-out
+examples, selects the ones to redact. A plain number is only taken for a phone
+number where the words before it say so.
 
 All steps are expressions over one row, so no text leaves its task.
 """
@@ -34,16 +36,21 @@ STRICT = {
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 VALID_IP = rf"^{_PART}(?:\.{_PART}){{3}}$"
+_HEX = "[0-9A-Fa-f]{1,4}"
+_HEX_RUN = rf"(?:{_HEX}(?::{_HEX})*+)?"
 LOOSE = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[] ?at ?[)\]] ?[\w-]{1,63}(?: ?(?:[(\[] ?dot ?[)\]]|\.) ?[\w-]{1,63}){1,8}",
-    "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])",
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[(\[] ?at ?[)\]] ?[\w-]{1,63}(?: ?(?:[(\[] ?dot ?[)\]]|\.) ?[\w-]{1,63}){1,8}"
+             r"| at [\w-]{1,63}(?:(?: dot |\.)[\w-]{1,63}){1,8})",
+    "ip": rf"(?<![\w:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?=:*[0-9A-Fa-f])(?!(?:[0-9A-Fa-f]*:){{8}}){_HEX_RUN}::{_HEX_RUN})(?![\w:])",
     "card": r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-])",
-    "phone": r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+    "phone": r"(?<![\w+.:/-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,11}(?![\w:/-]|[ .]?[0-9])",
 }
 CONTEXT = 32
-CUES = r"(?i)(?:mail|contact|write|phone|tel|call|fax|mobile|cell|card|visa|credit|pay|ip|host|server|address|client)\W*(?:\w+\W+){0,2}$"
-OTHER_CUES = r"(?i)(?:order|version|isbn|invoice|part|item|ref|sku|serial|build|ticket|hash|id|no|nr|look|meet)\W*(?:\w+\W+){0,2}$"
-FEATURES = ("kind", "digits", "letters", "marks", "groups", "luhn", "cue", "other_cue", "figures_near")
+CUES = (r"(?i)\b(?:e-?mail|contact|write|phone|telephone|tel|call|fax|mobile|cell|card|visa|credit|pay|ip|host|server|address|client)s?\b"
+        r"\W*(?:\w+\W+){0,2}$")
+OTHER_CUES = (r"(?i)\b(?:order|version|isbn|invoice|part|item|ref|sku|serial|build|ticket|hash|id|no|nr|look|meet)s?\b"
+              r"\W*(?:\w+\W+){0,2}$")
+FEATURES = ("kind", "digits", "letters", "marks", "groups", "spelled", "luhn", "cue", "other_cue", "figures_near")
 #: Share of selected spans that have to be right among the held-out examples of their kind.
 PRECISION = 0.98
 
@@ -111,6 +118,7 @@ def proposals(text: Column) -> Column:
             F.regexp_count(s["value"], F.lit(r"\p{L}")).alias("letters"),
             F.regexp_count(s["value"], F.lit(r"[^\p{L}0-9]")).alias("marks"),
             F.regexp_count(s["value"], F.lit("[0-9]+")).alias("groups"),
+            F.regexp_count(s["value"], F.lit(r"[(\[] ?at| dot ")).alias("spelled"),
             passes_luhn(digits(s["value"])).cast("int").alias("luhn"),
             s["before"].rlike(CUES).cast("int").alias("cue"),
             s["before"].rlike(OTHER_CUES).cast("int").alias("other_cue"),
@@ -127,8 +135,11 @@ def example_texts(spark: SparkSession, rows: int) -> DataFrame:
     def figures(n: int, salt: int) -> Column:
         return F.lpad(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10 ** n)).cast("string"), n, "0")
 
+    def one_of(salt: int, *options: Column) -> Column:
+        return F.element_at(F.array(*options), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
+
     def pick(salt: int, *options: str) -> Column:
-        return F.element_at(F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
+        return one_of(salt, *map(F.lit, options))
 
     def check_digit(number: Column) -> Column:
         return F.array_max(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.when(
@@ -142,12 +153,21 @@ def example_texts(spark: SparkSession, rows: int) -> DataFrame:
     body = F.concat(F.lit("4"), figures(14, 1))
     card = grouped(F.when(person, F.concat(body, check_digit(body))).otherwise(
         F.concat(body, F.pmod(check_digit(body).cast("int") + 1 + F.pmod(F.xxhash64("id", F.lit(2)), F.lit(9)), F.lit(10)).cast("string"))))
-    phone = F.concat(F.lit("("), figures(3, 3), F.lit(") "), figures(3, 4), F.lit("-"), figures(4, 5))
-    code = F.concat_ws("-", figures(3, 3), figures(3, 4), figures(4, 5))
-    address = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.lower(F.substring(F.hex(F.xxhash64("id", i)), 1, 4))), ":")
-    counter = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.lpad(F.pmod(F.xxhash64("id", i), F.lit(60)).cast("string"), 2, "0")), ":")
-    mail = F.concat(pick(6, "ann", "li.wei", "jo_k"), figures(2, 7), F.lit(" (at) "), pick(8, "mail", "post", "web"), F.lit(" (dot) "), pick(9, "org", "net"))
-    place = F.concat(pick(6, "us", "look", "meet"), F.lit(" (at) "), pick(8, "noon", "home", "ten"), F.lit(". "), pick(9, "Then", "We"))
+    # Numbers that only the words before them tell apart are examples of both labels.
+    plain = (F.concat(F.lit("0"), figures(2, 3), F.lit(" "), figures(4, 4), F.lit(" "), figures(4, 5)),
+             F.concat(F.lit("00"), figures(2, 3), F.lit(" "), figures(2, 4), F.lit(" "), figures(6, 5)),
+             F.concat(F.lit("0"), figures(4, 3), F.lit(" "), figures(6, 4)), figures(8, 5))
+    phone = one_of(12, F.concat(F.lit("("), figures(3, 3), F.lit(") "), figures(3, 4), F.lit("-"), figures(4, 5)), *plain)
+    code = one_of(12, F.concat_ws("-", figures(3, 3), figures(3, 4), figures(4, 5)), F.concat(F.lit("2025-03-1"), figures(1, 3)), *plain)
+    part = lambda i: F.lower(F.substring(F.hex(F.xxhash64("id", i)), 1, 4))
+    address = one_of(13, F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), part), ":"),
+                     F.concat(F.lit("2001:db8::"), part(F.lit(1))), F.concat(F.lit("fe80::"), part(F.lit(1)), F.lit(":"), part(F.lit(2))))
+    counter = one_of(13, F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.lpad(F.pmod(F.xxhash64("id", i), F.lit(60)).cast("string"), 2, "0")), ":"),
+                     F.concat(pick(6, "a", "abc", "fed"), F.lit("::"), pick(8, "b", "add", "face")))
+    person_name, domain, ending = F.concat(pick(6, "ann", "li.wei", "jo_k"), figures(2, 7)), pick(8, "mail", "post", "web"), pick(9, "org", "net")
+    mail = one_of(14, F.concat(person_name, F.lit(" (at) "), domain, F.lit(" (dot) "), ending), F.concat(person_name, F.lit(" at "), domain, F.lit(" dot "), ending))
+    place = one_of(14, F.concat(pick(6, "us", "look", "meet"), F.lit(" (at) "), pick(8, "noon", "home", "ten"), F.lit(". "), pick(9, "Then", "We")),
+                   F.concat(pick(6, "us", "look", "shop"), F.lit(" at "), domain, F.lit("."), ending))
     value = F.element_at(F.array(F.when(person, mail).otherwise(place), F.when(person, address).otherwise(counter), card,
                                  F.when(person, phone).otherwise(code)), (F.col("id") % 4 + 1).cast("int"))
     before = F.when(person, pick(10, "call me on ", "my card is ", "contact ", "from host ", "and then the ", "it was by the ")).otherwise(
