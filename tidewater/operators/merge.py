@@ -18,6 +18,8 @@ from tidewater.operators.quality import first_delivery, known_devices, orphan_fl
 from tidewater.schemas import SILVER, SILVER_KEY
 
 TYPED_KEY = ("device_id", "event_ts", "metric_name")
+#: Lines that one task deduplicates; they fit into its memory.
+ROWS_PER_PART = 250_000
 
 
 def orphan_pairs(typed: DataFrame, master: DataFrame) -> DataFrame:
@@ -39,6 +41,30 @@ def classify_typed(typed: DataFrame, master: DataFrame) -> DataFrame:
              .drop("_orphan"))
 
 
+def unknown_devices(typed: DataFrame, master: DataFrame) -> DataFrame:
+    """Devices that sent lines before the master knew them: few rows, whatever the number of lines."""
+    sent = typed.where(~F.col("critical_null")).groupBy("stripped_id").agg(F.min("landing_date").alias("_sent"))
+    known = known_devices(master).withColumnRenamed("device_id", "_known_id")
+    j = sent.join(known, sent["stripped_id"] == known["_known_id"], "left")
+    return j.where(F.col("known_since").isNull() | (F.col("known_since") > F.col("_sent"))).select(
+        F.col("stripped_id").alias("_unknown_id"), "known_since", first_delivery(master).alias("_master_start"))
+
+
+def _orphaned(typed: DataFrame, unknown: DataFrame) -> Column:
+    return (typed["stripped_id"] == unknown["_unknown_id"]) & orphan_flag(
+        typed["landing_date"], unknown["known_since"], unknown["_master_start"])
+
+
+def known_lines(typed: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Typed lines that are neither critical-null nor orphan, given the :func:`unknown_devices` among them."""
+    return typed.where(~F.col("critical_null")).join(unknown, _orphaned(typed, unknown), "left_anti")
+
+
+def orphan_lines(typed: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Typed lines rejected only because their device was one of the ``unknown`` on their date."""
+    return typed.where(~F.col("critical_null")).join(unknown, _orphaned(typed, unknown), "left_semi")
+
+
 def valid_typed(typed: DataFrame, master: DataFrame) -> DataFrame:
     """Typed lines that are neither critical-null nor orphan."""
     ok = typed.where(~F.col("critical_null"))
@@ -92,6 +118,22 @@ def final_winners(winners: DataFrame) -> DataFrame:
     return keep_last(winners, list(TYPED_KEY), ("landing_date", *ARRIVAL_ORDER))
 
 
+def range_winners(valid: DataFrame, lines: int, days: int) -> DataFrame:
+    """The winners of every day (:func:`day_winners`), those that are also :func:`final_winners` marked ``current``.
+
+    One shuffle serves both and brings the rows of an event date together, as
+    silver stores them; ``lines`` and ``days`` tell into how many parts.
+    """
+    slices = F.lit(max(1, -(-lines // (ROWS_PER_PART * max(1, days)))))
+    place = ["event_date", "_slice"]
+    spread = valid.select("landing_date", *TYPED_KEY, "value", *ARRIVAL_ORDER, F.to_date("event_ts").alias("event_date"),
+                          F.pmod(F.hash(*TYPED_KEY), slices).alias("_slice")).repartition(-(-lines // ROWS_PER_PART) or 1, *place)
+    w = Window.partitionBy(*place, *TYPED_KEY).orderBy(*[F.col(c).desc() for c in ("landing_date", *ARRIVAL_ORDER)])
+    ranked = spread.withColumns({"_later": F.lag("landing_date").over(w), "current": F.row_number().over(w) == 1})
+    return ranked.where(F.col("current") | (F.col("_later") != F.col("landing_date"))).select(
+        "landing_date", *TYPED_KEY, "value", "event_date", "current")
+
+
 def moved_keys(winners: DataFrame) -> DataFrame:
     """Each time a day's winner replaces a key held by an earlier date."""
     w = Window.partitionBy(*TYPED_KEY).orderBy("landing_date")

@@ -191,7 +191,8 @@ class Backfill:
         extras = bronze_ops.extra_columns(lines, [h for h in headers if h] or None)
         rows = bronze_ops.to_bronze(lines, extras, stable_uuid(self.token, F.col("landing_date")),
                                     F.lit(utcnow()))
-        self.wh.replace_partitions(rows, "bronze", cluster=False)
+        with self.wh.small_reads():
+            self.wh.replace_partitions(rows, "bronze", cluster=False)
 
     def bronze_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()
@@ -215,10 +216,10 @@ class Backfill:
             return
         rows = self.wh.read("bronze").where(literal_in("logical_date", gated))
         typed = bronze_ops.typed_from_bronze(rows, self.settings.critical_columns)
-        valid = merge_ops.valid_typed(typed, self.landing.master)
-        winners = self.wh.stage(merge_ops.day_winners(valid).select(
-            "landing_date", "device_id", "event_ts", "metric_name", "value", "batch_id",
-            "source_file", "line_no"), "winners")
+        # Stored first, the few unknown devices can be sent to the lines instead of shuffling these.
+        unknown = self.wh.stage(merge_ops.unknown_devices(typed, self.landing.master), "unknown-devices")
+        n = sum(p["valid_lines"] for p in self.plan if p["silver_ok"])
+        winners = self.wh.stage(merge_ops.range_winners(merge_ops.known_lines(typed, unknown), n, len(gated)), "winners")
         self.wh.finish_silver()
         had_silver = self.wh.exists("silver")
         prior = self.wh.read("silver")
@@ -230,10 +231,11 @@ class Backfill:
                       .select("device_id", "metric_name", "logical_date", "metric_value"))
         self._carry = self.wh.stage(carry, "carry") if had_silver else None
         self._winners = winners
-        final = merge_ops.to_silver(merge_ops.final_winners(winners), F.lit(utcnow()))
+        final = merge_ops.to_silver(winners.where("current"), F.lit(utcnow()), stable_uuid(self.token, F.col("landing_date")))
         merged = merge_ops.merge_silver(prior, self.wh.stage(final, "silver-batch")) if had_silver else final
-        self.wh.replace_silver(merged, winners.select(F.to_date("event_ts").alias("event_date"),
-                                                      F.col("landing_date").alias("logical_date")))
+        with self.wh.small_reads():
+            self.wh.replace_silver(merged, winners.select("event_date", F.col("landing_date").alias("logical_date")),
+                                   cluster=had_silver)
 
     def silver_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()
@@ -273,12 +275,14 @@ class Backfill:
             readings = readings.unionByName(extra)
         gold = gold_from_silver(readings, master_versions(self.landing.master, self.landing.objects),
                                 F.lit(utcnow()))
-        # Counts come from the new rows, not the table: a date whose new result
-        # is empty must be cleared even if it held rows before.
-        staged = self.wh.stage(gold, "gold")
-        counts = {r[0]: r[1] for r in staged.groupBy("report_date").count().collect()}
-        if counts:
-            self.wh.replace_partitions(staged, "gold")
+        # The dates come from the new readings, not the table: a date whose new
+        # result is empty must be cleared even if it held rows before.
+        present = [r[0] for r in readings.select("logical_date").distinct().collect()]
+        counts = {}
+        if present:
+            self.wh.replace_partitions(gold, "gold")
+            stored = self.wh.read("gold").where(literal_in("report_date", present))
+            counts = {r[0]: r[1] for r in stored.groupBy("report_date").count().collect()}
         empty = [d for d in gated if d not in counts]
         if empty:
             self.wh.clear_partitions("gold", empty)

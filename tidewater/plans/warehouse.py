@@ -17,7 +17,8 @@ older than its notes.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ SILVER_DAYS = ("silver_days", "event_date date, logical_date date")
 SILVER_PENDING = ("silver_pending", "path string")
 #: Columns with Parquet Bloom filters: a search for an absent value skips the row groups without reading them.
 LOOKUPS = {"silver": ("device_id",)}
+#: Most stored bytes that one task reads where it sorts what it reads: the rows then fit into memory.
+SORTED_READ = "16m"
 #: Names of the notes that cover their whole table.
 COMPLETE = ("complete", "name string")
 
@@ -137,6 +140,17 @@ class Warehouse:
                 raise
             return False
 
+    @contextmanager
+    def small_reads(self) -> Iterator[None]:
+        """Read tables in small parts, so that tasks which sort what they read spill nothing to disk."""
+        name = "spark.sql.files.maxPartitionBytes"
+        before = self.spark.conf.get(name)
+        self.spark.conf.set(name, SORTED_READ)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(name, before)
+
     def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True,
                            sort_by: tuple = ()) -> None:
         """Overwrite exactly the partitions that ``df`` has rows for.
@@ -162,18 +176,19 @@ class Warehouse:
             .options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
             .partitionBy(col).parquet(self.path(table)))
 
-    def replace_silver(self, merged: DataFrame, readings: DataFrame) -> None:
+    def replace_silver(self, merged: DataFrame, readings: DataFrame, cluster: bool = True) -> None:
         """Overwrite the silver partitions in ``merged`` so that a stopped write can be finished.
 
         ``readings`` holds at least the ``logical_date`` and ``event_date`` of
         every row that is new in ``merged``. Where silver already holds rows,
         the new partitions are staged and noted first: :meth:`finish_silver`
-        repeats the overwrite from there.
+        repeats the overwrite from there. ``cluster`` is that of
+        :meth:`replace_partitions`.
         """
         self._complete_days(writing=True)
         self._note_days(readings)
         if not self.exists("silver"):
-            self.replace_partitions(merged, "silver", sort_by=SILVER_SORT)
+            self.replace_partitions(merged, "silver", cluster, SILVER_SORT)
             return
         path = self._staging_path("silver")
         merged.write.parquet(path)
