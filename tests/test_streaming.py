@@ -83,3 +83,9 @@ def test_hourly_metrics_count_a_late_line_as_dropped(spark, tmp_path):
     assert dropped == {D1: 0, D2: 1}
     hours = {r.event_hour for r in sp.read_hourly_metrics_result(spark, root).collect()}
     assert dt.datetime(2025, 2, 26, 21) not in hours
+
+
+def test_a_merge_into_empty_silver_stores_its_rows_once(spark, tmp_path):
+    root = run_in_waves(spark, tmp_path, lambda s, r, d: sp.start_silver_merge(s, r, lambda: d, with_gold=False))
+    staged = sorted(p.name.rsplit("-", 1)[0] for p in (tmp_path / root / "staging").iterdir())
+    assert staged == ["merged-1", "silver-0", "silver-1", "unknown-0", "unknown-1"]

@@ -35,7 +35,7 @@ from tidewater.operators import bronze as bronze_ops
 from tidewater.operators.dedup import keep_last
 from tidewater.operators.master import join_master_as_of, master_versions
 from tidewater.operators.metrics import aggregate_readings
-from tidewater.operators.merge import valid_typed
+from tidewater.operators.merge import known_lines, unknown_devices, valid_typed
 from tidewater.operators.quality import quality_counts
 from tidewater.sources.landing import csv_lines
 from tidewater.sources.tables import LandingData, is_absent
@@ -63,10 +63,13 @@ def _paths(root: str) -> dict[str, str]:
     return out
 
 
+def _typed_lines(batch: DataFrame) -> DataFrame:
+    return bronze_ops.typed_from_lines(batch.where(bronze_ops.malformed_reason(batch).isNull()))
+
+
 def _valid_lines(batch: DataFrame, master: DataFrame) -> DataFrame:
     """Typed lines of a micro-batch that are well-formed, complete and from a known device."""
-    good = batch.where(bronze_ops.malformed_reason(batch).isNull())
-    return valid_typed(bronze_ops.typed_from_lines(good), master)
+    return valid_typed(_typed_lines(batch), master)
 
 
 def _write_part(df: DataFrame, path: str, batch_id: int) -> None:
@@ -165,21 +168,28 @@ class SilverMerger:
 
     def _plan(self, batch: DataFrame, batch_id: int) -> tuple[str, list]:
         """Stage the rewritten silver partitions; return their path and the report dates they change."""
-        incoming = keep_last(_valid_lines(batch, self.read_landing().master).select(
+        typed = _typed_lines(batch)
+        # Stored first, the few unknown devices can be sent to the lines instead of shuffling these.
+        unknown = self._stage(unknown_devices(typed, self.read_landing().master), f"unknown-{batch_id}")
+        incoming = keep_last(known_lines(typed, unknown).select(
             "device_id", F.col("event_ts").alias("event_timestamp"), "metric_name",
             F.col("value").alias("metric_value"), F.col("landing_date").alias("logical_date"),
             "source_file", "line_no", F.to_date("event_ts").alias("event_date")),
             list(STREAM_SILVER_KEY), ("logical_date", "source_file", "line_no"))
-        incoming = self._stage(incoming, f"incoming-{batch_id}")
+        path = f"{self.p['staging']}/silver-{batch_id}-{uuid.uuid4().hex[:12]}"
+        incoming.write.parquet(path)
+        incoming = self.spark.read.schema(incoming.schema).parquet(path)
         touched = sorted(r[0] for r in incoming.select("event_date").distinct().collect())
         existing = self._read("silver", SILVER_STREAM_SCHEMA).where(F.col("event_date").isin(touched))
+        if existing.isEmpty():  # nothing to merge with: the incoming rows are the new partitions
+            return path, [r[0] for r in incoming.select("logical_date").distinct().collect()]
         replaced_dates = (existing.join(incoming.select(*STREAM_SILVER_KEY), list(STREAM_SILVER_KEY), "left_semi")
                           .select("logical_date"))
         report_dates = [r[0] for r in incoming.select("logical_date").union(replaced_dates)
                         .distinct().collect()]
         merged = keep_last(existing.unionByName(incoming), list(STREAM_SILVER_KEY),
                            ("logical_date", "source_file", "line_no"))
-        path = f"{self.p['staging']}/silver-{batch_id}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.p['staging']}/merged-{batch_id}-{uuid.uuid4().hex[:12]}"
         merged.select(*incoming.columns).write.parquet(path)
         return path, report_dates
 
