@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tidewater.operators.merge import day_winners, final_winners, known_lines, range_winners, unknown_devices, valid_typed
+from tidewater.operators.merge import (
+    classify_typed, day_winners, final_winners, known_lines, orphan_lines, range_winners, unknown_devices, valid_typed,
+)
 
 TYPED = ("source_file string, line_no bigint, landing_date date, device_id string, event_ts timestamp_ntz, "
          "metric_name string, value decimal(38,10), batch_id string, critical_null boolean, stripped_id string")
@@ -39,3 +41,11 @@ def test_lines_of_unknown_devices_are_found_by_device(spark):
     kept = known_lines(typed, unknown_devices(typed, master)).collect()
     assert sorted(map(str, kept)) == sorted(map(str, valid_typed(typed, master).select(typed.columns).collect()))
     assert {r.device_id for r in kept} == {"A", "B", "LATE", None} and len(kept) == 9
+
+
+def test_orphan_lines_are_those_that_the_quality_check_rejects(spark):
+    typed = typed_lines(spark)
+    master = spark.createDataFrame([("A", D1), ("B", D1), ("LATE", D2)], "device_id string, delivered_on date")
+    found = orphan_lines(typed, unknown_devices(typed, master)).collect()
+    expected = classify_typed(typed, master).where("reason = 'orphan'").select(typed.columns).collect()
+    assert sorted(map(str, found)) == sorted(map(str, expected)) and len(found) == 2
