@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidewater.functions import text
+from tidewater.operators.quality import critical_null
 
 
 def test_blank_and_strip_cover_unicode_white_space(spark):
@@ -49,3 +50,19 @@ def test_impossible_calendar_dates_are_rejected(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(text.parse_timestamp("s")).collect()]
     assert got[:5] == [None, dt.datetime(2024, 2, 29, 10), None, None, dt.datetime(2025, 12, 31, 23, 59, 59)]
+
+
+def test_typed_columns_are_not_turned_into_text_to_find_blanks(spark):
+    noon = dt.datetime(2025, 3, 1, 12)
+    rows = [("é", noon, "t"), ("\x7f", noon, "t"), ("\u3000", noon, "t"), ("A", None, "t"), ("~", noon, " \t")]
+    df = spark.createDataFrame(rows, "device_id string, event_timestamp timestamp_ntz, metric_name string")
+    found = df.select(critical_null(df).alias("c"))
+    assert [r.c for r in found.collect()] == [False, False, True, True, True]
+    assert "cast(event_timestamp" not in found._jdf.queryExecution().toString()
+
+
+def test_line_ends_around_fields_are_white_space(spark):
+    # Made-up fields with line ends that a text source may leave behind.
+    df = spark.createDataFrame([("2025-03-01 00:00:00\n", "1.5\x85"), ("\r2025-03-01 00:00:00", "\u20281.5")], "t string, v string")
+    got = df.select(text.parse_timestamp("t"), text.parse_decimal("v"), text.timestamp_malformed("t"), text.value_malformed("v")).collect()
+    assert [tuple(r) for r in got] == [(dt.datetime(2025, 3, 1), Decimal("1.5"), False, False)] * 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 # White space stripped from fields: the Unicode White_Space characters plus the
 # ASCII separator controls U+001C..U+001F (the set Python's str.strip() removes).
@@ -22,10 +22,13 @@ WHITE_SPACE_CHARS = (
 
 # Layout of a reading time: 'yyyy-MM-dd HH:mm:ss' with a 24-hour clock.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # A plain decimal: optional sign, digits, optional point followed by digits.
-_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+_DECIMAL_PATTERN = r"\A[+-]?\d+(\.\d+)?\z"
+
+# Plain text that neither starts nor ends with white space, as almost every field is.
+_TRIMMED_PATTERN = r"\A[!-~](?:[ -~]*[!-~])?\z"
 
 VALUE_TYPE = DecimalType(38, 10)
 
@@ -37,16 +40,18 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding Unicode white space (tabs included); NULL stays NULL.
 
-    ``trim`` with an explicit character set is a plain code-point loop, much
-    cheaper per row than a Unicode regular expression.
+    ``trim`` looks every character up in the set of white space, so only text
+    that may need it goes through it.
     """
-    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
+    c = _col(c)
+    return F.when(c.rlike(_TRIMMED_PATTERN), c).otherwise(F.trim(c, F.lit(WHITE_SPACE_CHARS)))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the field is NULL, empty or only white space. Never NULL."""
     c = _col(c)
-    return c.isNull() | (strip_ws(c) == F.lit(""))
+    starts_visibly = (c >= F.lit("!")) & (c < F.lit("\x7f"))
+    return c.isNull() | F.when(starts_visibly, False).otherwise(strip_ws(c) == F.lit(""))
 
 
 def empty_to_null(c: Column | str) -> Column:
@@ -55,6 +60,13 @@ def empty_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+def _typed(c: Column | str, pattern: str, kind: DataType | str) -> Column:
+    """Cast text that matches the pattern as it is or once trimmed; any other is NULL."""
+    c = _col(c)
+    t = strip_ws(c)
+    return F.when(c.rlike(pattern), c.try_cast(kind)).when(t.rlike(pattern), t.try_cast(kind))
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Strictly type a reading time as TIMESTAMP_NTZ after trimming.
 
@@ -63,24 +75,23 @@ def parse_timestamp(c: Column | str) -> Column:
     The pattern check guards the conversion, so it never raises under ANSI
     mode and does not depend on the session time zone.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+    return _typed(c, _TIMESTAMP_PATTERN, "timestamp_ntz")
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Type a reading value as decimal(38,10) after trimming; NULL unless plain."""
-    t = strip_ws(c)
-    return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast(VALUE_TYPE))
+    return _typed(c, _DECIMAL_PATTERN, VALUE_TYPE)
 
 
 def timestamp_malformed(c: Column | str) -> Column:
     """A non-blank reading time that cannot be typed."""
-    return ~is_blank(c) & parse_timestamp(c).isNull()
+    return F.when(parse_timestamp(c).isNotNull(), False).otherwise(~is_blank(c))
 
 
 def value_malformed(c: Column | str) -> Column:
     """A non-blank reading value that is not a plain decimal."""
-    return ~is_blank(c) & ~strip_ws(c).rlike(_DECIMAL_PATTERN)
+    c = _col(c)
+    return F.when(c.rlike(_DECIMAL_PATTERN), False).otherwise(~is_blank(c) & ~strip_ws(c).rlike(_DECIMAL_PATTERN))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

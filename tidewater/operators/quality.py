@@ -28,8 +28,9 @@ DEFAULT_THRESHOLD = 0.05
 
 
 def critical_null(df: DataFrame, columns=CRITICAL_COLUMNS) -> Column:
-    """True when any critical column is absent, NULL or blank."""
-    flags = [is_blank(F.col(c).cast("string")) if c in df.columns else F.lit(True) for c in columns]
+    """True when any critical column is absent, NULL or blank; only text can be blank."""
+    kinds = dict(df.dtypes)
+    flags = [F.lit(True) if c not in kinds else is_blank(c) if kinds[c] == "string" else F.col(c).isNull() for c in columns]
     out = flags[0]
     for f in flags[1:]:
         out = out | f

@@ -51,10 +51,9 @@ from tidewater.sources.tables import LandingData
 
 
 def stable_uuid(token: str, date_col: Column) -> Column:
-    """A UUID-formatted id derived from a run token and a date (same on every task retry)."""
-    h = F.md5(F.concat(F.lit(token + "/"), date_col.cast("string")))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    """A UUID-formatted id of a run's token (32 hex digits) and the number of a date's day (same on every task retry)."""
+    run = "-".join((token[:8], token[8:12], token[12:16], token[16:20], ""))
+    return F.concat(F.lit(run), F.lpad(F.lower(F.hex(F.unix_date(date_col) + F.lit(1 << 40))), 12, "0"))
 
 
 class Backfill:
