@@ -106,6 +106,17 @@ def test_comparing_objects_with_loaded_lines(spark):
     assert got == [(a, 3, 4, 2, 1, 0, 1), (b, 0, 0, 0, 0, 0, 0)]
 
 
+def test_only_lines_of_unlike_objects_are_paired(spark):
+    a, b = "landing/telemetry/2025-03-01/a.csv", "landing/telemetry/2025-03-01/b.csv"
+    objects = spark.createDataFrame([(a, "d,m\nx,\n,y\n"), (b, "d,m\nx,1\n")], "path string, content string")
+    lines = spark.createDataFrame([(a, 1, "x", None), (a, 2, "", "y"), (b, 1, "1", "x")],
+                                  "source_file string, line_no bigint, d string, m string")
+    compared = compare_objects(objects, lines)
+    assert sorted(tuple(r) for r in compared.collect()) == [(a, 2, 2, 2, 0, 0, 0), (b, 1, 1, 0, 1, 0, 0)]
+    stored = next(f for f in compared.inputFiles() if "compared-objects" in f).rsplit("/", 1)[0]
+    assert {tuple(r) for r in spark.read.parquet(stored).collect()} == {(a, 2), (b, None)}
+
+
 def test_daily_job_from_csv_files(spark, tmp_path):
     root = str(tmp_path / "store")
     # Made-up files under prefixes of their own.
