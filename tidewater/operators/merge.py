@@ -10,6 +10,8 @@ a reading re-sent on a later date moves to that date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,17 +120,27 @@ def final_winners(winners: DataFrame) -> DataFrame:
     return keep_last(winners, list(TYPED_KEY), ("landing_date", *ARRIVAL_ORDER))
 
 
+def _by_day(rows: DataFrame, time: str, key: Sequence[str], n: int, days: int) -> DataFrame:
+    """``n`` rows of ``days`` dates brought together by event date and, within large dates, by a slice of the keys."""
+    slices = F.lit(max(1, -(-n // (ROWS_PER_PART * max(1, days)))))
+    place = {"event_date": F.to_date(time), "_slice": F.pmod(F.hash(*key), slices)}
+    # Worked out again after the shuffle, the place of a row is not shuffled with it.
+    return rows.repartition(-(-n // ROWS_PER_PART) or 1, *place.values()).withColumns(place)
+
+
+def latest_by_day(rows: DataFrame, time: str, key: Sequence[str], order: Sequence[str], n: int, days: int) -> DataFrame:
+    """One row per key, the last one in ``order``, with its ``event_date`` and beside the other rows of that date."""
+    return keep_last(_by_day(rows, time, key, n, days), ["event_date", "_slice", *key], order).drop("_slice")
+
+
 def range_winners(valid: DataFrame, lines: int, days: int) -> DataFrame:
     """The winners of every day (:func:`day_winners`), those that are also :func:`final_winners` marked ``current``.
 
     One shuffle serves both and brings the rows of an event date together, as
     silver stores them; ``lines`` and ``days`` tell into how many parts.
     """
-    slices = F.lit(max(1, -(-lines // (ROWS_PER_PART * max(1, days)))))
-    place = ["event_date", "_slice"]
-    spread = valid.select("landing_date", *TYPED_KEY, "value", *ARRIVAL_ORDER, F.to_date("event_ts").alias("event_date"),
-                          F.pmod(F.hash(*TYPED_KEY), slices).alias("_slice")).repartition(-(-lines // ROWS_PER_PART) or 1, *place)
-    w = Window.partitionBy(*place, *TYPED_KEY).orderBy(*[F.col(c).desc() for c in ("landing_date", *ARRIVAL_ORDER)])
+    spread = _by_day(valid.select("landing_date", *TYPED_KEY, "value", *ARRIVAL_ORDER), "event_ts", TYPED_KEY, lines, days)
+    w = Window.partitionBy("event_date", "_slice", *TYPED_KEY).orderBy(*[F.col(c).desc() for c in ("landing_date", *ARRIVAL_ORDER)])
     ranked = spread.withColumns({"_later": F.lag("landing_date").over(w), "current": F.row_number().over(w) == 1})
     return ranked.where(F.col("current") | (F.col("_later") != F.col("landing_date"))).select(
         "landing_date", *TYPED_KEY, "value", "event_date", "current")

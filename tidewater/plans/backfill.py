@@ -42,9 +42,9 @@ from tidewater.operators.master import load_device_master, master_versions
 from tidewater.functions.text import strip_ws
 from tidewater.operators.quality import critical_null, first_delivery, known_devices, orphan_flag
 from tidewater.plans.daily import (
-    UNEXPECTED, JobSettings, TaskOutcome, gold_from_silver, length_error, run_log_frame, too_long, unexpected, utcnow,
+    UNEXPECTED, JobSettings, TaskOutcome, gold_by_device, length_error, run_log_frame, too_long, unexpected, utcnow,
 )
-from tidewater.plans.warehouse import Warehouse, literal_in
+from tidewater.plans.warehouse import Warehouse, literal_in, small_reads
 from tidewater.schemas import MASTER, SILVER_KEY
 from tidewater.sources.landing import csv_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
@@ -107,6 +107,7 @@ class Backfill:
                        .select(F.col("d").alias("logical_date"), "master_rows"))
         lines = self._range_lines()
         reason = bronze_ops.malformed_reason(lines)
+        busy = F.when(F.col("n") > merge_ops.ROWS_PER_PART, F.col("stripped_id"))
         # One pass over the lines: counts per (date, stripped id, critical),
         # then the orphan lookup on those groups only.
         grouped = lines.groupBy("landing_date", strip_ws("device_id").alias("stripped_id"),
@@ -122,7 +123,8 @@ class Backfill:
             F.sum(F.when(F.col("critical_null"), F.col("n")).otherwise(0)).cast("bigint").alias("critical"),
             F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("n")).otherwise(0))
              .cast("bigint").alias("valid_lines"),
-            F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("long")).otherwise(0)).cast("bigint").alias("long_lines"))
+            F.sum(F.when(~F.col("critical_null") & ~F.col("orphan"), F.col("long")).otherwise(0)).cast("bigint").alias("long_lines"),
+            F.collect_set(busy).alias("busy_devices"))
         stats = stats.withColumn("rejected_lines", F.col("lines") - F.col("valid_lines"))
         return (dates.join(objs, "logical_date", "left").join(master_rows, "logical_date", "left")
                      .join(stats, "logical_date", "left")
@@ -190,7 +192,7 @@ class Backfill:
         extras = bronze_ops.extra_columns(lines, [h for h in headers if h] or None)
         rows = bronze_ops.to_bronze(lines, extras, stable_uuid(self.token, F.col("landing_date")),
                                     F.lit(utcnow()))
-        with self.wh.small_reads():
+        with small_reads(self.spark):
             self.wh.replace_partitions(rows, "bronze", cluster=False)
 
     def bronze_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
@@ -232,7 +234,7 @@ class Backfill:
         self._winners = winners
         final = merge_ops.to_silver(winners.where("current"), F.lit(utcnow()), stable_uuid(self.token, F.col("landing_date")))
         merged = merge_ops.merge_silver(prior, self.wh.stage(final, "silver-batch")) if had_silver else final
-        with self.wh.small_reads():
+        with small_reads(self.spark):
             self.wh.replace_silver(merged, winners.select("event_date", F.col("landing_date").alias("logical_date")),
                                    cluster=had_silver)
 
@@ -272,8 +274,8 @@ class Backfill:
         readings = parts[0]
         for extra in parts[1:]:
             readings = readings.unionByName(extra)
-        gold = gold_from_silver(readings, master_versions(self.landing.master, self.landing.objects),
-                                F.lit(utcnow()))
+        busy = {d for p in self.plan for d in p["busy_devices"] or ()}
+        gold = gold_by_device(readings, master_versions(self.landing.master, self.landing.objects), F.lit(utcnow()), busy)
         # The dates come from the new readings, not the table: a date whose new
         # result is empty must be cleared even if it held rows before.
         present = [r[0] for r in readings.select("logical_date").distinct().collect()]

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import wraps
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import as_date
+from tidewater.functions.text import strip_ws
 from tidewater.operators import bronze as bronze_ops
 from tidewater.operators import merge as merge_ops
 from tidewater.operators.landing import extract_objects
@@ -314,3 +315,16 @@ def gold_from_silver(silver_rows: DataFrame, versions: DataFrame, refreshed_at)
     return enriched.select(*[c for c in GOLD.fieldNames() if c != "refreshed_at"],
                            refreshed_at.cast("timestamp_ntz").alias("refreshed_at")) \
                    .select(*GOLD.fieldNames())
+
+
+def gold_by_device(silver_rows: DataFrame, versions: DataFrame, refreshed_at, busy: Collection[str] = ()) -> DataFrame:
+    """The rows of :func:`gold_from_silver` for many dates, with one shuffle by device for the stats and the master.
+
+    The ``busy`` devices (ids without surrounding white space) have too many
+    readings for one task; their stats are combined before they are shuffled.
+    """
+    if not busy:
+        return gold_from_silver(silver_rows.repartition("device_id"), versions, refreshed_at)
+    many = F.coalesce(strip_ws("device_id").isin(list(busy)), F.lit(False))
+    return gold_from_silver(silver_rows.where(~many).repartition("device_id"), versions, refreshed_at).union(
+        gold_from_silver(silver_rows.where(many), versions, refreshed_at))

@@ -37,10 +37,24 @@ SILVER_PENDING = ("silver_pending", "path string")
 LOOKUPS = {"silver": ("device_id",)}
 #: Most stored bytes that one task reads where it sorts what it reads: the rows then fit into memory.
 SORTED_READ = "16m"
+#: Tables and staged rows are stored and read back in full: this codec makes them a third smaller than Spark's default.
+PACKED = {"compression": "zstd"}
 #: Names of the notes that cover their whole table.
 COMPLETE = ("complete", "name string")
 
 
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Read tables in small parts, so that tasks which sort what they read spill nothing to disk."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, SORTED_READ)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Warehouse:
     """The bronze, silver, gold, run-log and quarantine tables under ``root``."""
 
@@ -140,17 +154,6 @@ class Warehouse:
                 raise
             return False
 
-    @contextmanager
-    def small_reads(self) -> Iterator[None]:
-        """Read tables in small parts, so that tasks which sort what they read spill nothing to disk."""
-        name = "spark.sql.files.maxPartitionBytes"
-        before = self.spark.conf.get(name)
-        self.spark.conf.set(name, SORTED_READ)
-        try:
-            yield
-        finally:
-            self.spark.conf.set(name, before)
-
     def replace_partitions(self, df: DataFrame, table: str, cluster: bool = True,
                            sort_by: tuple = ()) -> None:
         """Overwrite exactly the partitions that ``df`` has rows for.
@@ -173,7 +176,7 @@ class Warehouse:
             src = src.sortWithinPartitions(col, *sort_by)
         filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in LOOKUPS.get(table, ())}
         (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
+            .options(**PACKED, **filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
             .partitionBy(col).parquet(self.path(table)))
 
     def replace_silver(self, merged: DataFrame, readings: DataFrame, cluster: bool = True) -> None:
@@ -191,7 +194,7 @@ class Warehouse:
             self.replace_partitions(merged, "silver", cluster, SILVER_SORT)
             return
         path = self._staging_path("silver")
-        merged.write.parquet(path)
+        merged.write.options(**PACKED).parquet(path)
         self._note(SILVER_PENDING, [(path,)], "overwrite")
         self.finish_silver()
 
@@ -240,7 +243,7 @@ class Warehouse:
     def stage(self, df: DataFrame, tag: str) -> DataFrame:
         """Write ``df`` to a new staging folder and read it back."""
         path = self._staging_path(tag)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**PACKED).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def stage_landing(self, landing: LandingData) -> LandingData:
