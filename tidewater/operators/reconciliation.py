@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.bronze import typed_from_bronze
-from tidewater.operators.merge import TYPED_KEY, classify_typed
+from tidewater.operators.merge import TYPED_KEY, known_lines, unknown_devices
+from tidewater.session import new_work_dir
 
 COUNTS = ("bronze_rows", "held_rows", "rejected_rows", "repeated_rows", "moved_rows", "silver_rows", "gold_readings")
 
@@ -18,18 +19,24 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame, runs
     are rejected, repeated (a later line of the date has the same key), moved
     (a later date took the key over) or in silver. Silver and gold are counted
     in their own tables, so a row whose counts don't add up shows a fault.
+
+    The few unknown devices are stored in the shared work folder, so that they
+    can be sent to the rows; then one shuffle brings the rows of a key together.
     """
     passed = runs.where("task_id = 'validate_dq' and status = 'SUCCESS'").select(F.col("logical_date").alias("landing_date"))
     typed = typed_from_bronze(bronze).join(passed, "landing_date", "left_semi")
-    # One row per date and key before keys meet across dates, so a key that repeats a lot stays small.
-    keys = classify_typed(typed, master).groupBy("landing_date", *TYPED_KEY, "status").agg(F.count("*").alias("n"))
-    last = F.max("landing_date").over(Window.partitionBy(*TYPED_KEY, "status"))
-    valid = F.col("status") == "valid"
-    fates = keys.withColumn("moved", valid & (last > F.col("landing_date"))).groupBy(
-        F.col("landing_date").alias("logical_date")).agg(
-        F.sum(F.when(~valid, F.col("n")).otherwise(0)).alias("rejected_rows"),
-        F.sum(F.when(valid, F.col("n") - 1).otherwise(0)).alias("repeated_rows"),
-        F.count_if("moved").alias("moved_rows"))
+    path = new_work_dir(typed.sparkSession, "unknown-devices")
+    found = unknown_devices(typed, master)
+    found.write.parquet(path)
+    valid = known_lines(typed, typed.sparkSession.read.schema(found.schema).parquet(path)).select("landing_date", *TYPED_KEY)
+    # One row per date and key before keys are compared across dates, so a key that repeats a lot stays small there.
+    keys = valid.repartition(*TYPED_KEY).groupBy("landing_date", *TYPED_KEY).agg(F.count("*").alias("n"))
+    last = F.max("landing_date").over(Window.partitionBy(*TYPED_KEY))
+    kept = keys.withColumn("moved", last > F.col("landing_date")).groupBy("landing_date").agg(
+        F.sum("n").alias("valid_rows"), F.sum(F.col("n") - 1).alias("repeated_rows"), F.count_if("moved").alias("moved_rows"))
+    fates = typed.groupBy("landing_date").agg(F.count("*").alias("n")).join(kept, "landing_date", "left").select(
+        F.col("landing_date").alias("logical_date"), (F.col("n") - F.coalesce("valid_rows", F.lit(0))).alias("rejected_rows"),
+        "repeated_rows", "moved_rows")
     held = F.when(F.col("rejected_rows").isNull(), F.col("bronze_rows"))
     return (bronze.groupBy("logical_date").agg(F.count("*").alias("bronze_rows"))
             .join(fates, "logical_date", "left")
