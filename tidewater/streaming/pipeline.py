@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import bronze as bronze_ops
-from tidewater.operators.dedup import keep_last
 from tidewater.operators.master import join_master_as_of, master_versions
 from tidewater.operators.metrics import aggregate_readings
-from tidewater.operators.merge import known_lines, unknown_devices, valid_typed
+from tidewater.operators.merge import known_lines, latest_by_day, unknown_devices, valid_typed
 from tidewater.operators.quality import quality_counts
+from tidewater.plans.warehouse import PACKED, small_reads
 from tidewater.sources.landing import csv_lines
 from tidewater.sources.tables import LandingData, is_absent
 
@@ -133,9 +133,13 @@ class SilverMerger:
 
     def _stage(self, df: DataFrame, tag: str) -> DataFrame:
         path = f"{self.p['staging']}/{tag}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        df.write.options(**PACKED).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _latest(self, rows: DataFrame, n: int, days: int) -> DataFrame:
+        """Per key the row that arrived last, laid out by event date as silver stores them."""
+        return latest_by_day(rows, "event_timestamp", STREAM_SILVER_KEY, ("logical_date", "source_file", "line_no"), n, days)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Plan the merge and note it down, then carry it out.
 
@@ -160,9 +164,10 @@ class SilverMerger:
         if staged.take(1):
             # Rows sorted by logical date inside each file let the gold refresh,
             # which reads by logical date, skip row groups.
-            (staged.hint("rebalance", "event_date").sortWithinPartitions("event_date", "logical_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date").parquet(self.p["silver"]))
+            with small_reads(self.spark):
+                (staged.sortWithinPartitions("event_date", "logical_date")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**PACKED)
+                 .partitionBy("event_date").parquet(self.p["silver"]))
         if self.with_gold and report_dates:
             self.refresh_gold(report_dates)
 
@@ -171,13 +176,13 @@ class SilverMerger:
         typed = _typed_lines(batch)
         # Stored first, the few unknown devices can be sent to the lines instead of shuffling these.
         unknown = self._stage(unknown_devices(typed, self.read_landing().master), f"unknown-{batch_id}")
-        incoming = keep_last(known_lines(typed, unknown).select(
+        size = typed.agg(F.count("*"), F.count_distinct("landing_date")).first()
+        incoming = self._latest(known_lines(typed, unknown).select(
             "device_id", F.col("event_ts").alias("event_timestamp"), "metric_name",
             F.col("value").alias("metric_value"), F.col("landing_date").alias("logical_date"),
-            "source_file", "line_no", F.to_date("event_ts").alias("event_date")),
-            list(STREAM_SILVER_KEY), ("logical_date", "source_file", "line_no"))
+            "source_file", "line_no"), *size)
         path = f"{self.p['staging']}/silver-{batch_id}-{uuid.uuid4().hex[:12]}"
-        incoming.write.parquet(path)
+        incoming.write.options(**PACKED).parquet(path)
         incoming = self.spark.read.schema(incoming.schema).parquet(path)
         touched = sorted(r[0] for r in incoming.select("event_date").distinct().collect())
         existing = self._read("silver", SILVER_STREAM_SCHEMA).where(F.col("event_date").isin(touched))
@@ -187,26 +192,25 @@ class SilverMerger:
                           .select("logical_date"))
         report_dates = [r[0] for r in incoming.select("logical_date").union(replaced_dates)
                         .distinct().collect()]
-        merged = keep_last(existing.unionByName(incoming), list(STREAM_SILVER_KEY),
-                           ("logical_date", "source_file", "line_no"))
+        both = existing.unionByName(incoming)
+        merged = self._latest(both.drop("event_date"), both.count(), len(touched))
         path = f"{self.p['staging']}/merged-{batch_id}-{uuid.uuid4().hex[:12]}"
-        merged.select(*incoming.columns).write.parquet(path)
+        merged.select(*incoming.columns).write.options(**PACKED).parquet(path)
         return path, report_dates
 
     def refresh_gold(self, dates: list) -> None:
         """Recompute the daily metrics of the given report dates only."""
         silver = self._read("silver", SILVER_STREAM_SCHEMA).where(F.col("logical_date").isin(dates))
-        groups = aggregate_readings(silver, "logical_date")
         landing = self.read_landing()
+        groups = aggregate_readings(silver, "logical_date")
         gold = join_master_as_of(groups, master_versions(landing.master, landing.objects), "report_date")
-        staged = self._stage(gold, "gold")
-        present = {r[0] for r in staged.select("report_date").distinct().collect()}
+        present = {r[0] for r in silver.select("logical_date").distinct().collect()}
         if present:
-            (staged.hint("rebalance", "report_date").write.mode("overwrite")
+            (gold.hint("rebalance", "report_date").write.mode("overwrite").options(**PACKED)
              .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(self.p["gold"]))
         for d in dates:
             if d not in present:
-                empty = staged.limit(0).drop("report_date")
+                empty = self.spark.createDataFrame([], gold.schema).drop("report_date")
                 empty.coalesce(1).write.mode("overwrite").parquet(f"{self.p['gold']}/report_date={d}")
 
 
