@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tidewater.operators.merge import (
-    classify_typed, day_winners, final_winners, known_lines, orphan_lines, range_winners, unknown_devices, valid_typed,
+    classify_typed, day_winners, final_winners, known_lines, merge_silver, orphan_lines, range_winners, to_silver, unknown_devices,
+    valid_typed,
 )
+from tidewater.schemas import SILVER
 
 TYPED = ("source_file string, line_no bigint, landing_date date, device_id string, event_ts timestamp_ntz, "
          "metric_name string, value decimal(38,10), batch_id string, critical_null boolean, stripped_id string")
@@ -35,6 +39,24 @@ def test_one_shuffle_finds_the_winners_of_every_day_and_of_the_range(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_stored_rows_join_the_shuffle_of_the_lines(spark):
+    typed = typed_lines(spark)
+    # Made-up silver rows whose keys come again on an earlier date, only on later ones, or not at all.
+    noon, morning = dt.datetime(2025, 3, 1, 12), dt.datetime(2025, 3, 1, 6)
+    rows = [("A", noon, "t", D2, "brought-again"), ("B", noon, None, D2, "moves-later"), ("C", noon, "t", D2, "stays"), ("C", morning, "t", D1, "other-date")]
+    stored = spark.createDataFrame([(d, at, m, Decimal("0.1234567891"), day, batch, noon, D1) for d, at, m, day, batch in rows], SILVER)
+    found = range_winners(typed, 11, 3, stored, [D2, D3])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    columns = [c for c in SILVER.fieldNames() if c != "processed_at"]
+    batch = F.lit("new")
+    silver = to_silver(found.where("current"), F.lit(noon), batch, stored=True).select(columns)
+    expected = merge_silver(stored, to_silver(final_winners(typed), F.lit(noon), batch), [D1]).select(columns)
+    assert sorted(map(str, silver.collect())) == sorted(map(str, expected.where("event_date is not null").collect() + silver.where("event_date is null").collect()))
+    assert {r.batch_id for r in found.where("stored and counted").collect()} == {"moves-later", "stays"}
+    assert found.where("not stored and not counted").isEmpty()
+    assert found.where("not stored").count() == day_winners(typed).count()
+
+
 def test_lines_of_unknown_devices_are_found_by_device(spark):
     typed = typed_lines(spark)
     master = spark.createDataFrame([("A", D1), ("B", D1), ("LATE", D2)], "device_id string, delivered_on date")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.decimals import compactly
 from tidewater.operators.dedup import ARRIVAL_ORDER, keep_last
 from tidewater.operators.quality import first_delivery, known_devices, orphan_flag
 from tidewater.schemas import SILVER, SILVER_KEY
@@ -78,8 +79,14 @@ def day_winners(valid: DataFrame) -> DataFrame:
     return keep_last(valid, ["landing_date", *TYPED_KEY], ARRIVAL_ORDER)
 
 
-def to_silver(winners: DataFrame, processed_at: Column, batch_id: Column | None = None) -> DataFrame:
-    """Silver rows from deduplicated typed lines; the landing date becomes the logical date."""
+def to_silver(winners: DataFrame, processed_at: Column, batch_id: Column | None = None, stored: bool = False) -> DataFrame:
+    """Silver rows from deduplicated typed lines; the landing date becomes the logical date.
+
+    With ``stored`` some winners are silver rows already and keep their batch and time.
+    """
+    if stored:
+        batch_id = F.when(F.col("stored"), F.col("batch_id")).otherwise(batch_id)
+        processed_at = F.when(F.col("stored"), F.col("processed_at")).otherwise(processed_at.cast("timestamp_ntz"))
     return winners.select(
         "device_id", F.col("event_ts").alias("event_timestamp"), "metric_name",
         F.col("value").alias("metric_value"),
@@ -133,17 +140,33 @@ def latest_by_day(rows: DataFrame, time: str, key: Sequence[str], order: Sequenc
     return keep_last(_by_day(rows, time, key, n, days), ["event_date", "_slice", *key], order).drop("_slice")
 
 
-def range_winners(valid: DataFrame, lines: int, days: int) -> DataFrame:
+def range_winners(valid: DataFrame, lines: int, days: int, stored: DataFrame | None = None, dates: Sequence = ()) -> DataFrame:
     """The winners of every day (:func:`day_winners`), those that are also :func:`final_winners` marked ``current``.
 
     One shuffle serves both and brings the rows of an event date together, as
     silver stores them; ``lines`` and ``days`` tell into how many parts.
+
+    ``stored`` silver rows join that shuffle. One is ``current`` if no line
+    brings its key. It is ``counted`` if it belongs to one of the ``dates`` and
+    no line brought its key up to then, so that it is still part of that date;
+    winners always are. Stored rows that are neither are left out.
     """
-    spread = _by_day(valid.select("landing_date", *TYPED_KEY, "value", *ARRIVAL_ORDER), "event_ts", TYPED_KEY, lines, days)
-    w = Window.partitionBy("event_date", "_slice", *TYPED_KEY).orderBy(*[F.col(c).desc() for c in ("landing_date", *ARRIVAL_ORDER)])
+    rows = valid.select("landing_date", *TYPED_KEY, "value", *ARRIVAL_ORDER, F.lit(False).alias("stored"))
+    kept = []
+    if stored is not None:
+        kept = ["batch_id", "processed_at"]
+        rows = rows.unionByName(stored.select(
+            F.col("logical_date").alias("landing_date"), "device_id", F.col("event_timestamp").alias("event_ts"), "metric_name",
+            F.col("metric_value").alias("value"), F.lit(True).alias("stored"), *kept), allowMissingColumns=True)
+    spread = compactly(rows, "value", lambda sent: _by_day(sent, "event_ts", TYPED_KEY, lines, days))
+    # Lines come before the stored row of their key, the latest first: the row before a stored one is the key's first line.
+    w = Window.partitionBy("event_date", "_slice", *TYPED_KEY).orderBy("stored", *[F.col(c).desc() for c in ("landing_date", *ARRIVAL_ORDER)])
     ranked = spread.withColumns({"_later": F.lag("landing_date").over(w), "current": F.row_number().over(w) == 1})
-    return ranked.where(F.col("current") | (F.col("_later") != F.col("landing_date"))).select(
-        "landing_date", *TYPED_KEY, "value", "event_date", "current")
+    own = F.col("landing_date").isin(list(dates)) if dates else F.lit(False)
+    counted = F.col("current") | F.when(F.col("stored"), F.col("_later") > F.col("landing_date")).otherwise(F.col("_later") != F.col("landing_date"))
+    counted = counted & (~F.col("stored") | own)
+    return ranked.withColumn("counted", counted).where(F.col("current") | F.col("counted")).select(
+        "landing_date", *TYPED_KEY, "value", "event_date", "current", "counted", "stored", *kept)
 
 
 def moved_keys(winners: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ from tidewater.plans.daily import (
     UNEXPECTED, JobSettings, TaskOutcome, gold_by_device, length_error, run_log_frame, too_long, unexpected, utcnow,
 )
 from tidewater.plans.warehouse import Warehouse, literal_in, small_reads
-from tidewater.schemas import MASTER, SILVER_KEY
+from tidewater.schemas import MASTER
 from tidewater.sources.landing import csv_lines, telemetry_csv_objects
 from tidewater.sources.tables import LandingData
 
@@ -71,7 +71,6 @@ class Backfill:
         self.plan: list[dict] | None = None
         self.outcomes: list[TaskOutcome] = []
         self._winners: DataFrame | None = None
-        self._carry: DataFrame | None = None
 
     @classmethod
     def planner(cls, landing: LandingData, start, end, settings: JobSettings | None = None) -> "Backfill":
@@ -210,7 +209,7 @@ class Backfill:
         return out
 
     def write_silver(self) -> None:
-        """Deduplicate the gated dates' valid lines and merge them into stored silver."""
+        """Deduplicate the gated dates' valid lines and merge them into stored silver, both after one shuffle."""
         gated = self.dates("silver_ok")
         if not gated:
             self._winners = None
@@ -219,24 +218,20 @@ class Backfill:
         typed = bronze_ops.typed_from_bronze(rows, self.settings.critical_columns)
         # Stored first, the few unknown devices can be sent to the lines instead of shuffling these.
         unknown = self.wh.stage(merge_ops.unknown_devices(typed, self.landing.master), "unknown-devices")
+        valid = merge_ops.known_lines(typed, unknown)
         n = sum(p["valid_lines"] for p in self.plan if p["silver_ok"])
-        winners = self.wh.stage(merge_ops.range_winners(merge_ops.known_lines(typed, unknown), n, len(gated)), "winners")
         self.wh.finish_silver()
         had_silver = self.wh.exists("silver")
-        prior = self.wh.read("silver")
-        first_write = winners.groupBy(*merge_ops.TYPED_KEY).agg(F.min("landing_date").alias("_first")) \
-            .withColumnRenamed("event_ts", "event_timestamp")
-        carry = (self.wh.silver_of(gated)
-                      .join(first_write, list(SILVER_KEY), "left")
-                      .where(F.col("_first").isNull() | (F.col("_first") > F.col("logical_date")))
-                      .select("device_id", "metric_name", "logical_date", "metric_value"))
-        self._carry = self.wh.stage(carry, "carry") if had_silver else None
-        self._winners = winners
-        final = merge_ops.to_silver(winners.where("current"), F.lit(utcnow()), stable_uuid(self.token, F.col("landing_date")))
-        merged = merge_ops.merge_silver(prior, self.wh.stage(final, "silver-batch")) if had_silver else final
+        if had_silver:
+            written = [r[0] for r in valid.select(F.to_date("event_ts")).distinct().collect()]
+            stored = self.wh.silver_on(written, gated)
+            winners = merge_ops.range_winners(valid, n + stored.count(), max(len(gated), len(written)), stored, gated)
+        else:
+            winners = merge_ops.range_winners(valid, n, len(gated))
+        self._winners = winners = self.wh.stage(winners, "winners")
+        final = merge_ops.to_silver(winners.where("current"), F.lit(utcnow()), stable_uuid(self.token, F.col("landing_date")), had_silver)
         with small_reads(self.spark):
-            self.wh.replace_silver(merged, winners.select("event_date", F.col("landing_date").alias("logical_date")),
-                                   cluster=had_silver)
+            self.wh.replace_silver(final, winners.select("event_date", F.col("landing_date").alias("logical_date")), cluster=False)
 
     def silver_outcomes(self, started: dt.datetime) -> list[TaskOutcome]:
         done = utcnow()
@@ -264,16 +259,8 @@ class Backfill:
         gated = self.dates("silver_ok")
         if not gated:
             return {}
-        parts = []
-        if self._winners is not None:
-            parts.append(self._winners.select("device_id", "metric_name",
-                                              F.col("landing_date").alias("logical_date"),
-                                              F.col("value").alias("metric_value")))
-        if self._carry is not None:
-            parts.append(self._carry)
-        readings = parts[0]
-        for extra in parts[1:]:
-            readings = readings.unionByName(extra)
+        readings = self._winners.where("counted").select(
+            "device_id", "metric_name", F.col("landing_date").alias("logical_date"), F.col("value").alias("metric_value"))
         busy = {d for p in self.plan for d in p["busy_devices"] or ()}
         gold = gold_by_device(readings, master_versions(self.landing.master, self.landing.objects), F.lit(utcnow()), busy)
         # The dates come from the new readings, not the table: a date whose new

@@ -185,8 +185,8 @@ class Warehouse:
         ``readings`` holds at least the ``logical_date`` and ``event_date`` of
         every row that is new in ``merged``. Where silver already holds rows,
         the new partitions are staged and noted first: :meth:`finish_silver`
-        repeats the overwrite from there. ``cluster`` is that of
-        :meth:`replace_partitions`.
+        repeats the overwrite from there, without another shuffle. ``cluster``
+        is that of :meth:`replace_partitions`.
         """
         self._complete_days(writing=True)
         self._note_days(readings)
@@ -194,7 +194,7 @@ class Warehouse:
             self.replace_partitions(merged, "silver", cluster, SILVER_SORT)
             return
         path = self._staging_path("silver")
-        merged.write.options(**PACKED).parquet(path)
+        (merged.hint("rebalance", "event_date") if cluster else merged).write.options(**PACKED).parquet(path)
         self._note(SILVER_PENDING, [(path,)], "overwrite")
         self.finish_silver()
 
@@ -203,15 +203,20 @@ class Warehouse:
         pending = self._notes(SILVER_PENDING).first()
         if pending:
             staged = self.spark.read.schema(SILVER).parquet(pending["path"])
-            self.replace_partitions(staged, "silver", sort_by=SILVER_SORT)
+            with small_reads(self.spark):
+                self.replace_partitions(staged, "silver", cluster=False, sort_by=SILVER_SORT)
             self._note(SILVER_PENDING, [], "overwrite")
 
+    def silver_on(self, event_dates: list, logical_dates: list) -> DataFrame:
+        """Whole event dates of silver: those named and all that can hold rows of the ``logical_dates``."""
+        self._complete_days(writing=False)
+        noted = self._notes(SILVER_DAYS).where(literal_in("logical_date", logical_dates)).select("event_date").distinct().collect()
+        days = {*event_dates, *[r[0] for r in noted]} - {None}
+        return self.read("silver").where(F.col("event_date").isNull() | literal_in("event_date", days))
+
     def silver_of(self, dates: list) -> DataFrame:
         """Silver rows of the logical ``dates``, read only from the event dates that can hold them."""
-        self._complete_days(writing=False)
-        days = self._notes(SILVER_DAYS).where(literal_in("logical_date", dates)).select("event_date").distinct().collect()
-        held = F.col("event_date").isNull() | literal_in("event_date", [r[0] for r in days if r[0]])
-        return self.read("silver").where(held & literal_in("logical_date", dates))
+        return self.silver_on([], dates).where(literal_in("logical_date", dates))
 
     def merge_source(self, df: DataFrame, table: str, tag: str) -> DataFrame:
         """``df`` ready to overwrite ``table``: staged when it may read the table itself."""
