@@ -67,3 +67,13 @@ def test_latest_rows_arrive_laid_out_by_event_date(spark):
         found = latest_by_day(rows, "event_timestamp", key, order, n, 2)
         assert shuffles(found) == 1
         assert sorted(map(str, found.drop("event_date").collect())) == sorted(map(str, keep_last(rows, key, order).collect()))
+
+
+def test_readings_are_shuffled_as_short_numbers_unless_that_loses_digits(spark, large_master):
+    # Made-up values: short ones, one with ten decimal places, one with 20 digits before the point, and none.
+    values = [Decimal("21.5"), Decimal("-0.0001"), Decimal("0.1234567891"), Decimal("9" * 20), None]
+    rows = spark.createDataFrame([("A", str(i), DAYS[0], v) for i, v in enumerate(values)],
+                                 "device_id string, metric_name string, logical_date date, metric_value decimal(38,10)")
+    gold = gold_by_device(rows, spark.createDataFrame([], VERSIONS), F.lit(dt.datetime(2025, 4, 1)))
+    assert {r.metric_name: r.max_value for r in gold.collect()} == {str(i): v for i, v in enumerate(values)}
+    assert "decimal(18,4)" in gold._jdf.queryExecution().executedPlan().toString()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import as_date
+from tidewater.functions.decimals import compactly
 from tidewater.functions.text import strip_ws
 from tidewater.operators import bronze as bronze_ops
 from tidewater.operators import merge as merge_ops
@@ -317,6 +318,12 @@ def gold_from_silver(silver_rows: DataFrame, versions: DataFrame, refreshed_at)
                    .select(*GOLD.fieldNames())
 
 
+def _beside_device(readings: DataFrame) -> DataFrame:
+    """The columns that gold needs, with the readings of a device in one task."""
+    rows = readings.select("device_id", "metric_name", "logical_date", "metric_value")
+    return compactly(rows, "metric_value", lambda sent: sent.repartition("device_id"))
+
+
 def gold_by_device(silver_rows: DataFrame, versions: DataFrame, refreshed_at, busy: Collection[str] = ()) -> DataFrame:
     """The rows of :func:`gold_from_silver` for many dates, with one shuffle by device for the stats and the master.
 
@@ -324,7 +331,7 @@ def gold_by_device(silver_rows: DataFrame, versions: DataFrame, refreshed_at, bu
     readings for one task; their stats are combined before they are shuffled.
     """
     if not busy:
-        return gold_from_silver(silver_rows.repartition("device_id"), versions, refreshed_at)
+        return gold_from_silver(_beside_device(silver_rows), versions, refreshed_at)
     many = F.coalesce(strip_ws("device_id").isin(list(busy)), F.lit(False))
-    return gold_from_silver(silver_rows.where(~many).repartition("device_id"), versions, refreshed_at).union(
+    return gold_from_silver(_beside_device(silver_rows.where(~many)), versions, refreshed_at).union(
         gold_from_silver(silver_rows.where(many), versions, refreshed_at))
