@@ -10,8 +10,8 @@ date. Instead the range is planned at once:
    dynamic partition overwrite.
 3. Silver: the valid lines of every date whose gate passed are deduplicated
    per date and key (stored once, reused below), merged across dates so the
-   latest date wins, and merged into stored silver; only touched event-date
-   partitions are rewritten.
+   latest date wins, and merged into stored silver; only event dates of
+   the lines and of the range's stored readings are rewritten.
 4. Gold: for each gated date D, silver *as of D* is D's own winners plus any
    stored row dated D whose key no earlier date of the range rewrote, so the
    result equals date-by-date runs, including stale earlier dates (a reading
